@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cotravel, feed, flyers, itineraries, quality, traffic
+from contrail.plans import cotravel, feed, flyers, itineraries, models, network, quality, traffic
 from contrail.sources import feed as fd
 from contrail.sources.tables import read_bookings, read_feed_lines, read_passengers
 
@@ -271,3 +271,34 @@ def flights_together_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_run_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.longest_run_csv(_f(spark, tables_dir))
+
+
+# --- networks, estimates and models --------------------------------------------
+
+
+def travel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.travel_groups(_b(spark, tables_dir), _p(spark, tables_dir))
+
+
+def co_travel_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.co_travel_pagerank(_b(spark, tables_dir), _p(spark, tables_dir))
+
+
+def route_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.route_reachability(_b(spark, tables_dir))
+
+
+def approx_heavy_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.approx_heavy_flyers(_b(spark, tables_dir))
+
+
+def approx_similar_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.approx_similar_passengers(_b(spark, tables_dir))
+
+
+def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.passenger_segments(_b(spark, tables_dir), _p(spark, tables_dir))
+
+
+def booking_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.booking_volume_forecast(_b(spark, tables_dir))
