@@ -1,0 +1,58 @@
+"""Epoch-versioned tables written from ``foreachBatch``.
+
+A micro-batch may run twice after a restart (its output written, its commit
+not yet recorded). Every table written from a batch therefore goes to its
+own folder ``<base>/epoch=<batch id>``, and a folder whose write already
+completed (it holds ``_SUCCESS``) is not written again. Replaying a batch
+changes nothing, and readers see whole batches only.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def epoch_path(base: str, epoch: int) -> str:
+    return os.path.join(base, f"epoch={epoch}")
+
+
+def write_epoch(df: DataFrame, base: str, epoch: int) -> None:
+    """Write one batch's table unless that batch's write already completed."""
+    path = epoch_path(base, epoch)
+    if _fs_exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
+def read_epochs(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """All completed batches of a table, with their ``epoch`` column; an empty
+    table when nothing has been written yet."""
+    if not _fs_exists(spark, base):
+        return spark.createDataFrame([], f"{schema}, epoch bigint")
+    return spark.read.schema(f"{schema}, epoch bigint").parquet(base)
+
+
+def latest_per_key(spark: SparkSession, base: str, schema: str, keys: list[str]) -> DataFrame:
+    """For tables holding changed rows per batch: the newest row per key."""
+    rows = read_epochs(spark, base, schema)
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    values = [c for c in cols if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("epoch", *values)).alias("_n"))
+    return newest.select(*keys, *[F.col(f"_n.{v}").alias(v) for v in values])
+
+
+def latest_epoch(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """For tables rewritten whole by each batch: the newest batch's rows."""
+    rows = read_epochs(spark, base, schema)
+    last = rows.agg(F.max("epoch")).first()[0]
+    return rows.where(F.col("epoch") == F.lit(last)).drop("epoch")
