@@ -176,7 +176,10 @@ def island_runs(
     ``home`` may be a literal or a column of ``rows`` (a per-key home).
     """
     present = rows.where(F.col(key).isNotNull())
-    present = present.where(F.coalesce(*[F.col(c).isNotNull() for c in codes]))
+    any_code = F.lit(False)
+    for c in codes:
+        any_code = any_code | F.col(c).isNotNull()
+    present = present.where(any_code)
     row_summary = empty_summary()
     for c in codes:
         row_summary = combine_summaries(row_summary, code_summary(F.col(c), home))
