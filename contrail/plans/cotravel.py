@@ -159,38 +159,44 @@ def flight_representatives(bookings: DataFrame) -> DataFrame:
 
 
 def _pairs_with_representatives(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
-    pairs = expand_pairs(registered_bookings(bookings, passengers))
-    reps = flight_representatives(bookings).withColumnRenamed("flightId", "_f")
-    return pairs.join(reps, pairs["flightId"].eqNullSafe(reps["_f"]), "inner").drop("_f")
+    """Registered pairs per shared flight, each carrying the flight's
+    representative row ``rep`` (attached per manifest, before expansion)."""
+    return expand_pairs(registered_bookings(bookings, passengers), attrs=flight_representatives(bookings))
 
 
 def flown_together(bookings: DataFrame, passengers: DataFrame, more_than: int = 3) -> DataFrame:
     """Pairs of registered passengers sharing more than ``more_than`` flights,
     with the count and the earliest and latest valid date of the flights'
     representative rows."""
-    rows = _pairs_with_representatives(bookings, passengers)
-    d = readable_date(F.col("rep.date"))
+    rows = _pairs_with_representatives(bookings, passengers).select(
+        P1, P2, readable_date(F.col("rep.date")).alias("d")
+    )
     return (
-        rows.groupBy(P1, P2)
-        .agg(row_count().cast("int").alias("numberOfFlightsTogether"), F.min(d).alias("From"), F.max(d).alias("To"))
+        rows.repartition(P1, P2)
+        .groupBy(P1, P2)
+        .agg(row_count().cast("int").alias("numberOfFlightsTogether"), F.min("d").alias("From"), F.max("d").alias("To"))
         .where(F.col("numberOfFlightsTogether") > more_than)
     )
 
 
 def flown_together_detail(bookings: DataFrame, passengers: DataFrame, more_than: int = 3) -> DataFrame:
     """One row per qualifying pair and shared flight: the pair's count and
-    the flight's representative route and (valid) date."""
-    rows = _pairs_with_representatives(bookings, passengers)
-    counts = (
-        rows.groupBy(P1, P2)
-        .agg(row_count().cast("int").alias("numberOfFlightsTogether"))
-        .where(F.col("numberOfFlightsTogether") > more_than)
-    )
-    return rows.join(counts, [P1, P2], "inner").select(
+    the flight's representative route and (valid) date.
+
+    The pair rows are shuffled once by the pair; the counts are computed on
+    that partitioning and joined back to it, so the large side is not
+    shuffled again.
+    """
+    rows = _pairs_with_representatives(bookings, passengers).select(
         P1,
         P2,
-        "numberOfFlightsTogether",
         F.col("rep.from").alias("From"),
         F.col("rep.to").alias("To"),
         readable_date(F.col("rep.date")).alias("Date"),
+    ).repartition(P1, P2)
+    counts = (
+        rows.groupBy(P1, P2)
+        .agg(row_count().cast("int").alias("numberOfFlightsTogether"))
+        .where(F.col("numberOfFlightsTogether") > more_than)
     )
+    return rows.join(counts, [P1, P2], "inner").select(P1, P2, "numberOfFlightsTogether", "From", "To", "Date")

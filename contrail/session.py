@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", app: str = "contrail") -> SparkSession:
+def local_session(cores: int | str = "*", app: str = "contrail", shuffle_partitions: int = 8) -> SparkSession:
     """A local session tuned for small data: few shuffle partitions,
-    adaptive execution, UTC, no web UI."""
+    adaptive execution (which coalesces small partitions), UTC, no web UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "16g")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
