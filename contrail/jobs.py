@@ -14,6 +14,7 @@ import argparse
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from contrail import queries
 from contrail.sources import sinks
@@ -59,7 +60,7 @@ def run(spark: SparkSession, report: str, tables_dir: str, output_dir: str) -> l
     elif kind == "parts":
         sinks.write_csv(df, path, labels)
     elif kind == "report":
-        sinks.write_report(df, path, labels)
+        sinks.write_report(df, path, labels, [F.desc("longestRun"), F.asc("passengerId")])
     else:
         df.write.mode("overwrite").parquet(path)
     return sinks.preview(df, n)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,16 +37,19 @@ def write_csv(df: DataFrame, path: str, labels: Sequence[str] | None = None) ->
     _labelled(df, labels).write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_report(df: DataFrame, path: str, labels: Sequence[str]) -> None:
-    """An ordered report in one file: a header line, then one line per row,
-    fields separated by ', ' (the CSV writer takes one-character separators
-    only, so lines are formatted as text). ``df`` must already be in report
-    order; the header's partition comes first and ``coalesce(1)`` keeps the
-    partitions in order."""
+def write_report(df: DataFrame, path: str, labels: Sequence[str], order: Sequence[Column]) -> None:
+    """An ordered report in one file: a header line, then one line per row in
+    ``order``, fields separated by ', ' (the CSV writer takes one-character
+    separators only, so lines are formatted as text).
+
+    Rows are numbered in ``order`` (the header is number 0) and sorted by that
+    number before the single-file write; meant for bounded reports such as a
+    top 100."""
     spark = df.sparkSession
-    head = spark.createDataFrame([(", ".join(labels),)], "value string")
-    body = df.select(F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("value"))
-    head.unionByName(body).coalesce(1).write.mode("overwrite").text(path)
+    head = spark.createDataFrame([(0, ", ".join(labels))], "_r long, value string")
+    text = F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    body = df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("_r"), text.alias("value"))
+    head.unionByName(body).orderBy("_r").coalesce(1).select("value").write.mode("overwrite").text(path)
 
 
 def preview(df: DataFrame, n: int = 20) -> list:
