@@ -2,8 +2,8 @@
 
 Two readings of "the longest run of countries away from home":
 
-* ``first_seen_run``: the text procedure the original single-machine job
-  used: distinct origins in file order, joined by spaces, split at the home
+* ``first_seen_run``: a text procedure over the booking file: distinct
+  origins in file order, joined by spaces, split at the home
   code with JVM ``String.split`` rules, and the largest piece scored by its
   number of space-separated tokens. The distinct origins are reduced with a
   partial aggregation (first ``seq`` per passenger and origin) before they

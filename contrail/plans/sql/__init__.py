@@ -1,4 +1,4 @@
-"""Reference statements in DuckDB SQL, one file per report, stating what the
+"""Expected-result statements in DuckDB SQL, one file per report, stating what the
 report returns over views named ``bookings``, ``passengers`` and
 ``feed_lines``. The tests run them next to the Spark reports and compare."""
 
