@@ -77,25 +77,75 @@ def passenger_legs(bookings: DataFrame) -> DataFrame:
     ).where(F.col("from").isNotNull() & F.col("to").isNotNull() & F.col("d").isNotNull())
 
 
+def legs_with_previous(legs: DataFrame) -> DataFrame:
+    """Each leg with the destination and date of the passenger's previous leg
+    (order: date, then flight id), or nulls for the first leg.
+
+    Instead of one window over a passenger's whole history (one task for a
+    passenger holding a large share of the rows), legs are ordered in two
+    levels: within one passenger-day by a window, and across days by a window
+    over the passenger's day summaries (at most one row per calendar day).
+    """
+    in_day = Window.partitionBy("passengerId", "d").orderBy("flightId")
+    x = legs.select(
+        "*",
+        F.lag("to").over(in_day).alias("_prev_to_day"),
+        (F.row_number().over(in_day) == 1).alias("_first_of_day"),
+    )
+    across = Window.partitionBy("passengerId").orderBy("d")
+    days = (
+        legs.groupBy("passengerId", "d")
+        .agg(F.max(F.struct("flightId", "to")).alias("_last"))
+        .select(
+            "passengerId",
+            "d",
+            F.lag(F.col("_last.to")).over(across).alias("_prev_day_to"),
+            F.lag("d").over(across).alias("_prev_day"),
+        )
+    )
+    joined = x.join(days, ["passengerId", "d"])
+    return joined.select(
+        "passengerId",
+        "flightId",
+        "d",
+        "from",
+        "to",
+        F.when(F.col("_first_of_day"), F.col("_prev_day_to")).otherwise(F.col("_prev_to_day")).alias("prev_to"),
+        F.when(F.col("_first_of_day"), F.col("_prev_day")).otherwise(F.col("d")).alias("prev_d"),
+    )
+
+
+def number_in_order(flagged: DataFrame, flag: str, name: str) -> DataFrame:
+    """Running count of ``flag`` (0/1) per passenger in (date, flight) order,
+    computed as per-day running counts plus offsets from a window over the
+    passenger's day totals."""
+    in_day = Window.partitionBy("passengerId", "d").orderBy("flightId").rowsBetween(Window.unboundedPreceding, 0)
+    across = Window.partitionBy("passengerId").orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        flagged.groupBy("passengerId", "d")
+        .agg(F.sum(flag).alias("_n"))
+        .select("passengerId", "d", F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_offset"))
+    )
+    local = flagged.withColumn("_local", F.sum(flag).over(in_day))
+    return local.join(offsets, ["passengerId", "d"]).withColumn(
+        name, (F.col("_offset") + F.col("_local")).cast("int")
+    ).drop("_offset", "_local")
+
+
 def passenger_trips(bookings: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Chains of legs where each leg departs from the previous arrival within
     ``max_gap_days`` days; numbered per passenger from 1."""
-    legs = passenger_legs(bookings)
-    w = Window.partitionBy("passengerId").orderBy("d", "flightId")
-    prev_to = F.lag("to").over(w)
-    prev_d = F.lag("d").over(w)
+    legs = legs_with_previous(passenger_legs(bookings))
     starts = legs.withColumn(
         "_start",
         F.when(
-            prev_to.isNotNull()
-            & (F.col("from") == prev_to)
-            & (F.datediff(F.col("d"), prev_d) <= max_gap_days),
+            F.col("prev_to").isNotNull()
+            & (F.col("from") == F.col("prev_to"))
+            & (F.datediff(F.col("d"), F.col("prev_d")) <= max_gap_days),
             0,
         ).otherwise(1),
     )
-    numbered = starts.withColumn(
-        "trip", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    )
+    numbered = number_in_order(starts, "_start", "trip")
     return numbered.groupBy("passengerId", "trip").agg(
         F.min("d").alias("start_date"),
         F.max("d").alias("end_date"),
@@ -118,9 +168,9 @@ def next_destination(bookings: DataFrame) -> DataFrame:
     transition model learned from all consecutive leg pairs (destination of
     one leg to destination of the next), ties to the smallest code."""
     legs = passenger_legs(bookings)
-    w = Window.partitionBy("passengerId").orderBy("d", "flightId")
     transitions = (
-        legs.select(F.lag("to").over(w).alias("cur"), F.col("to").alias("nxt"))
+        legs_with_previous(legs)
+        .select(F.col("prev_to").alias("cur"), F.col("to").alias("nxt"))
         .where(F.col("cur").isNotNull())
         .groupBy("cur", "nxt")
         .agg(row_count().alias("n"))
