@@ -4,8 +4,8 @@
   round a node takes the smallest label among itself and its neighbours, then
   jumps to its label's label, which shortens chains quickly. Rounds stop when
   no label changes.
-* ``pagerank``: power iteration on a weighted undirected graph until the
-  largest change falls below a tolerance.
+* ``pagerank``: conjugate gradients on the symmetrised PageRank system of a
+  weighted undirected graph.
 * ``shortest_legs``: breadth-first expansion from every node at once; each
   round extends only the pairs first reached in the round before.
 
@@ -15,6 +15,8 @@ hub node's edges across tasks when its partition is skewed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,48 +72,78 @@ def pagerank(
     b: str,
     weight: str,
     damping: float = 0.85,
-    tol: float = 1e-7,
-    max_rounds: int = 400,
-    rounds_per_check: int = 5,
+    tol: float = 1e-10,
+    max_rounds: int = 200,
 ) -> DataFrame:
     """``(node, rank)`` on an undirected weighted graph with no isolated
     nodes: rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u).
 
-    Rounds are chained lazily ``rounds_per_check`` at a time, then written
-    out; iteration stops when the largest relative change of a node's rank in
-    one round falls below ``tol`` (the remaining error is then below
-    tol * d / (1 - d)).
+    The ranks solve (I - d W D^-1) r = (1 - d) / N, D = diag(W). With
+    r = D^1/2 y the system becomes (I - d D^-1/2 W D^-1/2) y = D^-1/2 b, which
+    is symmetric positive definite with condition number at most
+    (1 + d) / (1 - d), so conjugate gradients converge in a few dozen rounds
+    (power iteration needs over a hundred for the same accuracy). Each round
+    is one join of the edges with the search direction and one aggregation by
+    node, written to the checkpoint folder; the dot products are single
+    numbers read on the driver. Iteration stops when the residual norm falls
+    below ``tol`` times the right-hand side's.
     """
     spark = edges.sparkSession
     keeper = RoundKeeper(spark)
     e = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(weight).cast("double").alias("w"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
-    out_weight = both.groupBy("src").agg(F.sum("w").alias("total_w"))
-    share = keeper.keep(
-        both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-    )
-    nodes = share.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
+    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")).groupBy(
+        "src", "dst"
+    ).agg(F.sum("w").alias("w"))
+    degree = keeper.keep(both.groupBy("src").agg(F.sum("w").alias("deg")).withColumnRenamed("src", "node"))
+    n = degree.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    ranks = keeper.keep(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for r in range(1, max_rounds + 1):
-        incoming = (
-            share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("s"))
+        return degree.select("node", F.lit(0.0).alias("rank"))
+    ds = degree.select(F.col("node").alias("src"), F.col("deg").alias("ds"))
+    dd = degree.select(F.col("node").alias("dst"), F.col("deg").alias("dd"))
+    # Symmetric normalised weights s(u, v) = w / sqrt(W(u) W(v)).
+    sym = keeper.keep(
+        both.join(ds, "src").join(dd, "dst").select("src", "dst", (F.col("w") / F.sqrt(F.col("ds") * F.col("dd"))).alias("s"))
+    )
+    base = (1.0 - damping) / n
+    # x = y, r = residual, p = search direction; start from y0 = c = D^-1/2 b.
+    c = F.lit(base) / F.sqrt(F.col("deg"))
+    state = keeper.keep(degree.select("node", "deg", c.alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p")))
+    # Residual of the start: r0 = c - A c = d S c.
+    sc = sym.join(state.select(F.col("node").alias("src"), F.col("x").alias("v")), "src").groupBy("dst").agg(
+        F.sum(F.col("s") * F.col("v")).alias("sv")
+    )
+    state = keeper.keep(
+        state.join(sc.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", "deg", "x", (F.lit(damping) * F.coalesce(F.col("sv"), F.lit(0.0))).alias("r")
+        ).withColumn("p", F.col("r"))
+    )
+    c_norm = math.sqrt(state.agg(F.sum((F.lit(base) ** 2) / F.col("deg"))).first()[0])
+    rr = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
+    for _ in range(max_rounds):
+        if math.sqrt(rr) <= tol * c_norm:
+            break
+        sp = sym.join(state.select(F.col("node").alias("src"), F.col("p").alias("v")), "src").groupBy("dst").agg(
+            F.sum(F.col("s") * F.col("v")).alias("sv")
+        )
+        with_ap = keeper.keep(
+            state.join(sp.withColumnRenamed("dst", "node"), "node", "left").withColumn(
+                "ap", F.col("p") - F.lit(damping) * F.coalesce(F.col("sv"), F.lit(0.0))
+            ).drop("sv")
         )
-        ranks = ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left").select(
+        pap = with_ap.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        alpha = rr / pap
+        moved = with_ap.select(
             "node",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"),
+            "deg",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
+            "p",
         )
-        if r % rounds_per_check == 0:
-            ranks = keeper.keep(ranks)
-            delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            if delta is None or delta < tol:
-                break
-    return ranks.select("node", "rank")
+        rr_new = moved.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
+        beta = rr_new / rr
+        rr = rr_new
+        state = moved.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
+    return state.select("node", (F.col("x") * F.sqrt(F.col("deg"))).alias("rank"))
 
 
 def shortest_legs(edges: DataFrame, a: str, b: str, max_rounds: int = 1000) -> DataFrame:
