@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.ids import parse_int64
+from contrail.functions.text import strip_controls
 
 FLIGHTS = "flights"
 PASSENGERS = "passengers"
@@ -77,18 +78,20 @@ def csv_fields(text: Column) -> Column:
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Classify and split every delivered line.
 
-    Adds ``kind``, ``text`` (line without its trailing CR), ``is_header``,
-    ``is_empty`` and ``fields`` (null when malformed) and ``header`` (the
-    fields of line 1 of the same file). The header is attached by an equi-join
+    Keeps the data lines (not line 1, not empty) and adds ``kind`` (from the
+    file name unless the rows carry one), ``text`` (the line without its
+    trailing CR), ``fields`` (null when malformed) and ``header`` (the fields
+    of line 1 of the same file). The header is attached by an equi-join
     on ``file``; with adaptive execution a very large file is split across
     tasks by the skew-join handling.
     """
+    kind = F.col("kind") if "kind" in feed.columns else file_kind(F.col("file"))
     lines = feed.select(
         "file",
         "line_no",
         "received_at",
         F.col("line"),
-        file_kind(F.col("file")).alias("kind"),
+        kind.alias("kind"),
         drop_trailing_cr(F.col("line")).alias("text"),
     )
     headers = lines.where(F.col("line_no") == 1).select(
@@ -151,11 +154,10 @@ def scan_positional(feed: DataFrame) -> DataFrame:
     header skipped, cut at every comma (quotes mean nothing), pieces trimmed of
     U+0000-U+0020, bound by position. Rows keep ``file`` and ``line_no`` so
     that line order can be restored by sorting on them."""
-    from contrail.functions.text import strip_controls
-
+    kind = F.col("kind") if "kind" in feed.columns else file_kind(F.col("file"))
     data = (
-        feed.select("file", "line_no", drop_trailing_cr(F.col("line")).alias("text"))
-        .where(F.col("file").contains(FLIGHT_FILE_MARK))
+        feed.select("file", "line_no", kind.alias("kind"), drop_trailing_cr(F.col("line")).alias("text"))
+        .where(F.col("kind") == FLIGHTS)
         .where((F.col("line_no") > 1) & (F.col("text") != ""))
         .withColumn("pieces", F.split(F.col("text"), ",", -1))
     )
