@@ -158,19 +158,17 @@ def flight_representatives(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_representatives(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
-    """Registered pairs per shared flight, each carrying the flight's
-    representative row ``rep`` (attached per manifest, before expansion)."""
-    return expand_pairs(registered_bookings(bookings, passengers), attrs=flight_representatives(bookings))
-
-
 def flown_together(bookings: DataFrame, passengers: DataFrame, more_than: int = 3) -> DataFrame:
     """Pairs of registered passengers sharing more than ``more_than`` flights,
     with the count and the earliest and latest valid date of the flights'
-    representative rows."""
-    rows = _pairs_with_representatives(bookings, passengers).select(
-        P1, P2, readable_date(F.col("rep.date")).alias("d")
-    )
+    representative rows.
+
+    Only the representative's parsed date rides along with the pairs: it is
+    attached to each manifest (one row per flight) before expansion, so the
+    pair shuffle carries three longs and a date per row.
+    """
+    dates = flight_representatives(bookings).select("flightId", readable_date(F.col("rep.date")).alias("d"))
+    rows = expand_pairs(registered_bookings(bookings, passengers), attrs=dates).select(P1, P2, "d")
     return (
         rows.repartition(P1, P2)
         .groupBy(P1, P2)
@@ -183,20 +181,23 @@ def flown_together_detail(bookings: DataFrame, passengers: DataFrame, more_than:
     """One row per qualifying pair and shared flight: the pair's count and
     the flight's representative route and (valid) date.
 
-    The pair rows are shuffled once by the pair; the counts are computed on
-    that partitioning and joined back to it, so the large side is not
-    shuffled again.
+    The pair rows ``(flight, pair)`` are shuffled once by the pair; counts
+    are computed on that partitioning and joined back to it, and only the
+    rows of qualifying pairs then meet the per-flight representatives.
     """
-    rows = _pairs_with_representatives(bookings, passengers).select(
+    rows = expand_pairs(registered_bookings(bookings, passengers)).repartition(P1, P2)
+    counts = (
+        rows.groupBy(P1, P2)
+        .agg(row_count().cast("int").alias("numberOfFlightsTogether"))
+        .where(F.col("numberOfFlightsTogether") > more_than)
+    )
+    kept = rows.join(counts, [P1, P2], "inner")
+    reps = flight_representatives(bookings).withColumnRenamed("flightId", "_f")
+    return kept.join(reps, kept["flightId"].eqNullSafe(reps["_f"]), "inner").select(
         P1,
         P2,
+        "numberOfFlightsTogether",
         F.col("rep.from").alias("From"),
         F.col("rep.to").alias("To"),
         readable_date(F.col("rep.date")).alias("Date"),
-    ).repartition(P1, P2)
-    counts = (
-        rows.groupBy(P1, P2)
-        .agg(row_count().cast("int").alias("numberOfFlightsTogether"))
-        .where(F.col("numberOfFlightsTogether") > more_than)
     )
-    return rows.join(counts, [P1, P2], "inner").select(P1, P2, "numberOfFlightsTogether", "From", "To", "Date")
