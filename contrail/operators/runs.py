@@ -14,10 +14,10 @@ Two readings of "the longest run of countries away from home":
   ordered by date text, flight id and seq) cut at every home code, scored by
   the most distinct codes in one piece. Instead of a window over all rows of
   a passenger (one task for a passenger holding a large share of the rows),
-  the pieces are summarised by an associative fold run in three levels:
-  rows of one flight, flights of one day, days of one passenger. Each level
-  only holds the summaries of the level below, and a summary holds at most
-  the set of distinct codes.
+  the pieces are summarised by an associative fold run in two levels: the
+  rows of one passenger-day (ordered by flight id and seq), then the days of
+  one passenger. Each level only holds the summaries of the level below, and
+  a summary holds at most the set of distinct codes.
 """
 
 from __future__ import annotations
@@ -111,6 +111,24 @@ def code_summary(code: Column, home: Column) -> Column:
     )
 
 
+def leg_summary(origin: Column, destination: Column, home: Column) -> Column:
+    """Summary of one row's two codes (origin, then destination), written out
+    directly: equal to combining the two code summaries, with far smaller
+    expressions."""
+    empty = F.array().cast("array<string>")
+    ho = F.coalesce(origin == home, F.lit(False))
+    hd = F.coalesce(destination == home, F.lit(False))
+    o = F.when(origin.isNotNull() & ~ho, F.array(origin)).otherwise(empty)
+    d = F.when(destination.isNotNull() & ~hd, F.array(destination)).otherwise(empty)
+    both = F.array_union(o, d)
+    return _summary(
+        ho | hd,
+        F.when(ho, empty).when(hd, o).otherwise(both),
+        F.lit(0),
+        F.when(hd, empty).when(ho, d).otherwise(both),
+    )
+
+
 def combine_summaries(a: Column, b: Column) -> Column:
     """Summary of sequence A followed by sequence B.
 
@@ -180,9 +198,17 @@ def island_runs(
     for c in codes:
         any_code = any_code | F.col(c).isNotNull()
     present = present.where(any_code)
-    row_summary = empty_summary()
-    for c in codes:
-        row_summary = combine_summaries(row_summary, code_summary(F.col(c), home))
-    leaves = present.select(key, *order_keys, row_summary.alias("summary"))
-    folded = fold_in_order(leaves, [key], list(order_keys))
+    if len(codes) == 2:
+        row_summary = leg_summary(F.col(codes[0]), F.col(codes[1]), home)
+    else:
+        row_summary = empty_summary()
+        for c in codes:
+            row_summary = combine_summaries(row_summary, code_summary(F.col(c), home))
+    # Two levels: the rows of one key and first order value (e.g. one
+    # passenger-day) in the order of the remaining keys, then those summaries
+    # in the order of the first.
+    first, rest = order_keys[0], list(order_keys[1:])
+    inner = F.struct(*[F.col(c) for c in rest]).alias("_rest") if rest else F.lit(0).alias("_rest")
+    leaves = present.select(key, first, inner, row_summary.alias("summary"))
+    folded = fold_in_order(leaves, [key], [first, "_rest"])
     return folded.select(key, summary_score(F.col("summary")).alias("longestRun"))

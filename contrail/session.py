@@ -26,6 +26,9 @@ def local_session(cores: int | str = "*", app: str = "contrail", shuffle_partiti
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Keep collect/fold aggregations hash-based for many small groups
+        # instead of falling back to a sort after 128 keys per task.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "100000")
         .getOrCreate()
     )
 
