@@ -74,6 +74,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 200,
+    cut_every: int = 1,
 ) -> DataFrame:
     """``(node, rank)`` on an undirected weighted graph with no isolated
     nodes: rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u).
@@ -84,8 +85,8 @@ def pagerank(
     (1 + d) / (1 - d), so conjugate gradients converge in a few dozen rounds
     (power iteration needs over a hundred for the same accuracy). Each round
     is one join of the edges with the search direction and one aggregation by
-    node, written to the checkpoint folder; the dot products are single
-    numbers read on the driver. Iteration stops when the residual norm falls
+    node, persisted, and every ``cut_every`` rounds written to the checkpoint
+    folder; the dot products are single numbers read on the driver. Iteration stops when the residual norm falls
     below ``tol`` times the right-hand side's.
     """
     spark = edges.sparkSession
@@ -119,7 +120,7 @@ def pagerank(
     )
     c_norm = math.sqrt(state.agg(F.sum((F.lit(base) ** 2) / F.col("deg"))).first()[0])
     rr = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-    for _ in range(max_rounds):
+    for k in range(1, max_rounds + 1):
         if math.sqrt(rr) <= tol * c_norm:
             break
         sp = sym.join(state.select(F.col("node").alias("src"), F.col("p").alias("v")), "src").groupBy("dst").agg(
@@ -128,9 +129,12 @@ def pagerank(
         with_ap = keeper.keep(
             state.join(sp.withColumnRenamed("dst", "node"), "node", "left").withColumn(
                 "ap", F.col("p") - F.lit(damping) * F.coalesce(F.col("sv"), F.lit(0.0))
-            ).drop("sv")
+            ).drop("sv"),
+            cut=k % cut_every == 0,
         )
         pap = with_ap.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        if not pap or pap <= 0.0:
+            break
         alpha = rr / pap
         moved = with_ap.select(
             "node",
@@ -139,6 +143,8 @@ def pagerank(
             (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
             "p",
         )
+        # The residual norm is summed from the updated residual itself: an
+        # algebraic update of it carries rounding noise that stalls the stop.
         rr_new = moved.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
         beta = rr_new / rr
         rr = rr_new

@@ -29,13 +29,19 @@ class RoundKeeper:
         self._reliable = bool(folder)
         self._previous: DataFrame | None = None
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        if self._reliable:
+    def keep(self, df: DataFrame, cut: bool = True) -> DataFrame:
+        """Materialise ``df``. With ``cut`` (and a checkpoint folder) it is
+        written there and its lineage ends; otherwise it is persisted and keeps
+        its lineage back to the last cut, so a lost executor recomputes at
+        most the rounds since then."""
+        if self._reliable and cut:
             kept = df.checkpoint(eager=True)
+            persisted = False
         else:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
             kept.count()
-        if self._previous is not None and not self._reliable:
+            persisted = True
+        if self._previous is not None:
             self._previous.unpersist()
-        self._previous = kept
+        self._previous = kept if persisted else None
         return kept
