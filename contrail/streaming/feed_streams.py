@@ -20,8 +20,8 @@ checkpointed state store:
   after each batch;
 * ``start_pair_counts``       flight manifests in state (one group state per
   flight), new pairs emitted as members arrive, counts per pair;
-* ``start_register_upsert``   newest correction per passenger id, merged into
-  the register after each batch;
+* ``start_register_upsert``   newest correction per passenger id, stored per
+  batch and merged into the register when it is read;
 * ``start_late_bookings``     daily counts split by an event-time watermark
   that follows the arrival order of files.
 
@@ -48,7 +48,13 @@ from contrail.plans import feed as feed_plans
 from contrail.plans.feed import merge_register
 from contrail.plans.quality import normalise_code
 from contrail.sources import feed as fd
-from contrail.streaming.store import latest_epoch, latest_per_key, read_epochs, write_epoch
+from contrail.streaming.store import (
+    latest_epoch,
+    latest_epoch_before,
+    latest_per_key,
+    read_epochs,
+    write_epoch,
+)
 
 FEED_SCHEMA = "file string, line_no bigint, received_at timestamp, line string"
 
@@ -185,7 +191,6 @@ def monthly_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
 # --- stage 2: frequent flyers ---------------------------------------------------
 
 
-COUNTS_SCHEMA = "passengerId bigint, numberOfFlights bigint"
 FLYERS_SCHEMA = "passengerId bigint, numberOfFlights bigint, firstName string, lastName string"
 
 
@@ -199,21 +204,26 @@ def start_passenger_counts(
     once: bool = True,
 ):
     """Running booking rows per passenger id (update mode: only changed
-    counts leave the state store); after each batch the changed counts are
-    stored and the top ``limit`` registered passengers rewritten."""
+    counts leave the state store); after each batch the top ``limit``
+    registered passengers are rewritten.
+
+    Counts only grow, so a passenger outside the previous top whose count did
+    not change cannot enter it: the new top is taken from the previous top
+    (without the changed ids) and the changed ids alone, and each batch costs
+    its own size plus ``limit`` rows whatever the history."""
     rows = read_parsed_stream(spark, out_dir).where(
         (F.col("kind") == fd.FLIGHTS) & F.col("passengerId").isNotNull()
     )
     counts = rows.groupBy("passengerId").agg(F.count(F.lit(1)).alias("numberOfFlights"))
-    counts_dir = os.path.join(result_dir, "counts")
     top_dir = os.path.join(result_dir, "top")
+    register = passengers.where(F.col("passengerId").isNotNull())
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, counts_dir, epoch)
-        latest = latest_per_key(batch.sparkSession, counts_dir, COUNTS_SCHEMA, ["passengerId"])
-        joined = latest.join(passengers.where(F.col("passengerId").isNotNull()), "passengerId")
+        previous = latest_epoch_before(batch.sparkSession, top_dir, FLYERS_SCHEMA, epoch)
+        changed = batch.join(register, "passengerId").select("passengerId", "numberOfFlights", "firstName", "lastName")
+        kept = previous.join(batch.select("passengerId"), "passengerId", "left_anti")
         order = [F.desc("numberOfFlights"), F.asc("passengerId"), F.asc("firstName"), F.asc("lastName")]
-        top = top_k(joined.select("passengerId", "numberOfFlights", "firstName", "lastName"), order, limit)
+        top = top_k(kept.unionByName(changed), order, limit)
         write_epoch(top.coalesce(1), top_dir, epoch)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
@@ -300,7 +310,6 @@ def pair_counts_result(spark: SparkSession, result_dir: str, more_than: int = 3)
 CORRECTION_SCHEMA = (
     "passengerId bigint, received_at timestamp, file string, line_no bigint, firstName string, lastName string"
 )
-REGISTER_SCHEMA = "passengerId bigint, firstName string, lastName string"
 
 
 def start_register_upsert(
@@ -312,9 +321,12 @@ def start_register_upsert(
     once: bool = True,
 ):
     """Newest accepted correction per passenger id (latest arrival, then file
-    name, then line) kept in the state store; after each batch the register
-    is rebuilt from the starting register and the newest corrections, so an
-    older correction arriving late never overrides a newer one."""
+    name, then line) kept in the state store; each batch stores the ids it
+    changed with their newest correction. The register is the starting
+    register merged with the newest stored correction per id
+    (``register_result``), so an older correction arriving late never
+    overrides a newer one, and a batch costs its own size, not the register's.
+    """
     rows = read_parsed_stream(spark, out_dir).where(
         (F.col("kind") == fd.PASSENGERS) & F.col("reason").isNull()
     )
@@ -329,18 +341,17 @@ def start_register_upsert(
         F.col("n.lastName").alias("lastName"),
     )
     corrections_dir = os.path.join(result_dir, "corrections")
-    register_dir = os.path.join(result_dir, "register")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, corrections_dir, epoch)
-        latest = latest_per_key(batch.sparkSession, corrections_dir, CORRECTION_SCHEMA, ["passengerId"])
-        write_epoch(merge_register(register, latest), register_dir, epoch)
 
     return _start(newest.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
 
 
-def register_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return latest_epoch(spark, os.path.join(result_dir, "register"), REGISTER_SCHEMA)
+def register_result(spark: SparkSession, result_dir: str, register: DataFrame) -> DataFrame:
+    """The starting register merged with the newest stored correction per id."""
+    latest = latest_per_key(spark, os.path.join(result_dir, "corrections"), CORRECTION_SCHEMA, ["passengerId"])
+    return merge_register(register, latest)
 
 
 # --- stage 2: late bookings -----------------------------------------------------------

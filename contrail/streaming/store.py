@@ -56,3 +56,11 @@ def latest_epoch(spark: SparkSession, base: str, schema: str) -> DataFrame:
     rows = read_epochs(spark, base, schema)
     last = rows.agg(F.max("epoch")).first()[0]
     return rows.where(F.col("epoch") == F.lit(last)).drop("epoch")
+
+
+def latest_epoch_before(spark: SparkSession, base: str, schema: str, epoch: int) -> DataFrame:
+    """The rows of the newest batch written before ``epoch`` (empty if none);
+    used by a batch that updates the previous batch's table."""
+    rows = read_epochs(spark, base, schema).where(F.col("epoch") < F.lit(epoch))
+    last = rows.agg(F.max("epoch")).first()[0]
+    return rows.where(F.col("epoch") == F.lit(last)).drop("epoch")
