@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.aggregates import row_count
 from contrail.functions.dates import readable_date
-from contrail.operators.pairs import P1, P2, both_directions, expand_pairs, pair_counts
+from contrail.operators.pairs import P1, P2, both_directions, expand_pairs, pair_counts, shared_groups
 from contrail.operators.ranking import top_k
 from contrail.plans.flyers import registered_ids
 
@@ -181,22 +181,21 @@ def flown_together_detail(bookings: DataFrame, passengers: DataFrame, more_than:
     """One row per qualifying pair and shared flight: the pair's count and
     the flight's representative route and (valid) date.
 
-    The pair rows ``(flight, pair)`` are shuffled once by the pair; counts
-    are computed on that partitioning and joined back to it, and only the
-    rows of qualifying pairs then meet the per-flight representatives.
+    The qualifying pairs come from the pair counts; their shared flights are
+    then found by walking the smaller member's flights and probing the other
+    member's (``shared_groups``), which touches far fewer rows than joining
+    every pair row back to the counts.
     """
-    rows = expand_pairs(registered_bookings(bookings, passengers)).repartition(P1, P2)
-    counts = (
-        rows.groupBy(P1, P2)
-        .agg(row_count().cast("int").alias("numberOfFlightsTogether"))
-        .where(F.col("numberOfFlightsTogether") > more_than)
+    registered = registered_bookings(bookings, passengers)
+    counts = shared_flight_counts(bookings, passengers, "numberOfFlightsTogether").where(
+        F.col("numberOfFlightsTogether") > more_than
     )
-    kept = rows.join(counts, [P1, P2], "inner")
+    shared = shared_groups(counts, registered).join(counts, [P1, P2])
     reps = flight_representatives(bookings).withColumnRenamed("flightId", "_f")
-    return kept.join(reps, kept["flightId"].eqNullSafe(reps["_f"]), "inner").select(
+    return shared.join(reps, shared["flightId"].eqNullSafe(reps["_f"]), "inner").select(
         P1,
         P2,
-        "numberOfFlightsTogether",
+        F.col("numberOfFlightsTogether").cast("int").alias("numberOfFlightsTogether"),
         F.col("rep.from").alias("From"),
         F.col("rep.to").alias("To"),
         readable_date(F.col("rep.date")).alias("Date"),
