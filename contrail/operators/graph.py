@@ -84,10 +84,12 @@ def pagerank(
     is symmetric positive definite with condition number at most
     (1 + d) / (1 - d), so conjugate gradients converge in a few dozen rounds
     (power iteration needs over a hundred for the same accuracy). Each round
-    is one join of the edges with the search direction and one aggregation by
-    node, persisted, and every ``cut_every`` rounds written to the checkpoint
-    folder; the dot products are single numbers read on the driver. Iteration stops when the residual norm falls
-    below ``tol`` times the right-hand side's.
+    is one join of the edges with the residual and one aggregation by node
+    (the single-reduction form of conjugate gradients), persisted, and every
+    ``cut_every`` rounds written to the checkpoint folder; the two dot
+    products of a round are read on the driver in one aggregation. Iteration
+    stops when the residual norm falls below ``tol`` times the right-hand
+    side's.
     """
     spark = edges.sparkSession
     keeper = RoundKeeper(spark)
@@ -106,49 +108,50 @@ def pagerank(
         both.join(ds, "src").join(dd, "dst").select("src", "dst", (F.col("w") / F.sqrt(F.col("ds") * F.col("dd"))).alias("s"))
     )
     base = (1.0 - damping) / n
-    # x = y, r = residual, p = search direction; start from y0 = c = D^-1/2 b.
-    c = F.lit(base) / F.sqrt(F.col("deg"))
-    state = keeper.keep(degree.select("node", "deg", c.alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p")))
-    # Residual of the start: r0 = c - A c = d S c.
-    sc = sym.join(state.select(F.col("node").alias("src"), F.col("x").alias("v")), "src").groupBy("dst").agg(
-        F.sum(F.col("s") * F.col("v")).alias("sv")
-    )
-    state = keeper.keep(
-        state.join(sc.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "deg", "x", (F.lit(damping) * F.coalesce(F.col("sv"), F.lit(0.0))).alias("r")
-        ).withColumn("p", F.col("r"))
-    )
-    c_norm = math.sqrt(state.agg(F.sum((F.lit(base) ** 2) / F.col("deg"))).first()[0])
-    rr = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-    for k in range(1, max_rounds + 1):
-        if math.sqrt(rr) <= tol * c_norm:
-            break
-        sp = sym.join(state.select(F.col("node").alias("src"), F.col("p").alias("v")), "src").groupBy("dst").agg(
+
+    def with_product(state: DataFrame, col: str, cut: bool) -> DataFrame:
+        """``state`` with ``s = A col`` (A = I - d S) added, materialised."""
+        sv = sym.join(state.select(F.col("node").alias("src"), F.col(col).alias("v")), "src").groupBy("dst").agg(
             F.sum(F.col("s") * F.col("v")).alias("sv")
         )
-        with_ap = keeper.keep(
-            state.join(sp.withColumnRenamed("dst", "node"), "node", "left").withColumn(
-                "ap", F.col("p") - F.lit(damping) * F.coalesce(F.col("sv"), F.lit(0.0))
+        return keeper.keep(
+            state.join(sv.withColumnRenamed("dst", "node"), "node", "left").withColumn(
+                "s", F.col(col) - F.lit(damping) * F.coalesce(F.col("sv"), F.lit(0.0))
             ).drop("sv"),
-            cut=k % cut_every == 0,
+            cut=cut,
         )
-        pap = with_ap.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
-        if not pap or pap <= 0.0:
+
+    # Start from x0 = c = D^-1/2 b; residual r0 = c - A c.
+    c = F.lit(base) / F.sqrt(F.col("deg"))
+    state = with_product(degree.select("node", "deg", c.alias("x")), "x", True)
+    state = state.select("node", "deg", "x", (c - F.col("s")).alias("r"))
+    c_norm = math.sqrt(degree.agg(F.sum((F.lit(base) ** 2) / F.col("deg"))).first()[0])
+    # Conjugate gradients in the single-reduction form (Chronopoulos-Gear):
+    # per round one product s = A r and one aggregation for (r.r, r.s).
+    state = state.withColumn("p", F.lit(0.0)).withColumn("q", F.lit(0.0))
+    gamma_old = alpha_old = None
+    for k in range(1, max_rounds + 1):
+        with_s = with_product(state, "r", k % cut_every == 0)
+        gamma, delta = with_s.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("s"))).first()
+        if math.sqrt(gamma) <= tol * c_norm or not delta or delta <= 0.0:
+            state = with_s
             break
-        alpha = rr / pap
-        moved = with_ap.select(
+        if gamma_old is None:
+            beta, alpha = 0.0, gamma / delta
+        else:
+            beta = gamma / gamma_old
+            alpha = gamma / (delta - beta * gamma / alpha_old)
+        gamma_old, alpha_old = gamma, alpha
+        p_new = F.col("r") + F.lit(beta) * F.col("p")
+        q_new = F.col("s") + F.lit(beta) * F.col("q")
+        state = with_s.select(
             "node",
             "deg",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
-            "p",
+            (F.col("x") + F.lit(alpha) * p_new).alias("x"),
+            (F.col("r") - F.lit(alpha) * q_new).alias("r"),
+            p_new.alias("p"),
+            q_new.alias("q"),
         )
-        # The residual norm is summed from the updated residual itself: an
-        # algebraic update of it carries rounding noise that stalls the stop.
-        rr_new = moved.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-        beta = rr_new / rr
-        rr = rr_new
-        state = moved.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
     return state.select("node", (F.col("x") * F.sqrt(F.col("deg"))).alias("rank"))
 
 
