@@ -182,33 +182,51 @@ def fold_in_order(
 
 def island_runs(
     rows: DataFrame,
-    home: Column,
+    home: str | None = "UK",
     key: str = "passengerId",
     order_keys: Sequence[str] = ("date", "flightId", "seq"),
     codes: Sequence[str] = ("from", "to"),
+    home_column: str | None = None,
 ) -> DataFrame:
     """``(key, longestRun)``: for every key with at least one non-null code,
     the most distinct codes in one stretch of its ordered itinerary that
     contains no home code (0 when every code is home).
 
-    ``home`` may be a literal or a column of ``rows`` (a per-key home).
+    The home code is the literal ``home``, or, when ``home_column`` names a
+    column of ``rows``, each key's own home (one value per key).
     """
     present = rows.where(F.col(key).isNotNull())
     any_code = F.lit(False)
     for c in codes:
         any_code = any_code | F.col(c).isNotNull()
     present = present.where(any_code)
-    if len(codes) == 2:
-        row_summary = leg_summary(F.col(codes[0]), F.col(codes[1]), home)
-    else:
-        row_summary = empty_summary()
-        for c in codes:
-            row_summary = combine_summaries(row_summary, code_summary(F.col(c), home))
-    # Two levels: the rows of one key and first order value (e.g. one
-    # passenger-day) in the order of the remaining keys, then those summaries
-    # in the order of the first.
     first, rest = order_keys[0], list(order_keys[1:])
-    inner = F.struct(*[F.col(c) for c in rest]).alias("_rest") if rest else F.lit(0).alias("_rest")
-    leaves = present.select(key, first, inner, row_summary.alias("summary"))
-    folded = fold_in_order(leaves, [key], [first, "_rest"])
+    inner = F.struct(*[F.col(c) for c in rest]).alias("k") if rest else F.lit(0).alias("k")
+    groups = [key, first] + ([home_column] if home_column else [])
+    rows_ = present.select(
+        *groups,
+        F.struct(inner, F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(codes)]).alias("v")).alias("_row"),
+    )
+    home_ref = F.col(home_column) if home_column else F.lit(home)
+
+    def row_summary(v: Column) -> Column:
+        if len(codes) == 2:
+            return leg_summary(v["c0"], v["c1"], home_ref)
+        out = empty_summary()
+        for i in range(len(codes)):
+            out = combine_summaries(out, code_summary(v[f"c{i}"], home_ref))
+        return out
+
+    # Level one: the raw codes of one key and first order value (e.g. one
+    # passenger-day), folded in the order of the remaining keys; each row's
+    # summary is built inside the fold, so only codes are collected.
+    days = rows_.groupBy(*groups).agg(
+        F.aggregate(
+            F.array_sort(F.collect_list("_row")),
+            empty_summary(),
+            lambda acc, x: combine_summaries(acc, row_summary(x["v"])),
+        ).alias("summary")
+    )
+    # Level two: the day summaries of one key in order.
+    folded = fold_in_order(days.select(key, first, "summary"), [key], [first])
     return folded.select(key, summary_score(F.col("summary")).alias("longestRun"))

@@ -27,7 +27,7 @@ def longest_run(bookings: DataFrame, home: str = "UK", limit: int | None = 100)
 def longest_run_itinerary(bookings: DataFrame, home: str = "UK", limit: int | None = 100) -> DataFrame:
     """Per passenger, the most distinct countries in one stretch of the dated
     itinerary (date text, flight id, seq) that does not touch ``home``."""
-    return _top_runs(island_runs(bookings, F.lit(home)), limit)
+    return _top_runs(island_runs(bookings, home), limit)
 
 
 def longest_run_by_home(bookings: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def longest_run_by_home(bookings: DataFrame) -> DataFrame:
     frequent departure code) and no limit."""
     homes = home_country(bookings).select("passengerId", "home")
     with_home = bookings.where(F.col("passengerId").isNotNull()).join(homes, "passengerId", "inner")
-    runs = island_runs(with_home, F.col("home"))
+    runs = island_runs(with_home, home_column="home")
     return homes.join(runs, "passengerId", "inner").select(
         "passengerId", "home", F.col("longestRun").alias("longest_run")
     )

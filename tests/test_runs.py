@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from contrail.operators.runs import first_seen_run, island_runs
 
@@ -44,7 +43,7 @@ def test_text_procedure_cases(spark):
 
 
 def test_dated_itinerary_cases(spark):
-    got = {r["passengerId"]: r["longestRun"] for r in island_runs(_bookings(spark), F.lit("UK")).collect()}
+    got = {r["passengerId"]: r["longestRun"] for r in island_runs(_bookings(spark), "UK").collect()}
     assert got == {i: c[2] for i, c in enumerate(CASES, start=1)}
 
 
@@ -87,5 +86,5 @@ def test_island_fold_matches_brute_force(spark, seed):
             )
         )
     df = spark.createDataFrame(rows, "passengerId bigint, flightId bigint, from string, to string, date string, seq bigint")
-    got = {r["passengerId"]: r["longestRun"] for r in island_runs(df, F.lit("UK")).collect()}
+    got = {r["passengerId"]: r["longestRun"] for r in island_runs(df, "UK").collect()}
     assert got == _brute(rows, "UK")
