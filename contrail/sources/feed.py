@@ -37,13 +37,15 @@ FLIGHT_COLUMNS = ["passengerId", "flightId", "from", "to", "date"]
 PASSENGER_COLUMNS = ["passengerId", "firstName", "lastName"]
 
 # One CSV field: a quoted field with doubled quotes inside, an unquoted field
-# that does not start with a quote, or nothing.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# that does not start with a quote, or nothing. Possessive quantifiers: a
+# doubled quote inside a quoted field is always an escaped quote, so nothing
+# needs backtracking and long junk lines are matched in one linear pass.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 # A whole well-formed line.
-_LINE = "^" + _FIELD + "(?:," + _FIELD + r")*\z"
+_LINE = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
 # Each field preceded by a comma (the line is given a leading comma), so that
 # no match is empty and every field is found in order.
-_COMMA_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+_COMMA_FIELD = r',("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 
 def file_kind(file: Column) -> Column:
