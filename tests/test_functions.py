@@ -124,3 +124,11 @@ def test_name_key_normalises_case_spacing_and_unicode(spark):
     )
     keys = [r[0] for r in df.select(name_key("f", "l")).collect()]
     assert keys[0] == keys[1] == "josé garcía lópez"
+
+
+def test_csv_fields_on_very_long_lines(spark):
+    # Made-up junk of the kind a truncated or corrupted delivery contains.
+    quoted = '"' + 'a""' * 20000 + '",x'
+    assert _one(spark, csv_fields(F.col("v")), quoted) == ['a"' * 20000, "x"]
+    junk = ('ab"c,"d' * 10000) + '"'
+    assert _one(spark, csv_fields(F.col("v")), junk) is None
