@@ -133,7 +133,9 @@ def co_traveller_counts(bookings: DataFrame) -> DataFrame:
     """Per non-null passenger id: distinct other passengers met on at least
     one flight (its degree in the co-travel graph) and its distinct flights
     (a null flight id counting as one)."""
-    pairs = expand_pairs(bookings).select(P1, P2).distinct()
+    # Pair rows are almost all distinct: shuffle them once by the pair and
+    # de-duplicate after the shuffle (as in ``pair_counts``).
+    pairs = expand_pairs(bookings).select(P1, P2).repartition(P1, P2).distinct()
     degree = both_directions(pairs).groupBy("passengerId").agg(row_count().alias("co_travellers"))
     flights = (
         bookings.where(F.col("passengerId").isNotNull())
