@@ -62,8 +62,11 @@ def _chosen(words: np.ndarray, first: np.ndarray, minhash: MinHash, rows: int) -
     text = np.repeat(np.arange(len(windows)), windows)
     at = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows - first[:-1], windows)
     place = (smallest[at] & low).astype(np.int64)
-    # One word said over and over would choose every place: keep a run's first.
-    new = np.append(True, place[1:] != place[:-1]) & ((shingle[place] != shingle[place - 1]) | (place == first[text]))
+    # One word said over and over would choose every place: take the run's first.
+    fresh = np.append(True, shingle[1:] != shingle[:-1])
+    fresh[first[:-1][first[:-1] < len(words)]] = True
+    place = np.maximum.accumulate(np.where(fresh, np.arange(len(words)), 0))[place]
+    new = np.append(True, place[1:] != place[:-1])
     text, place = text[new], place[new]
     edges = np.stack([place, place + PARAGRAPH - SHINGLE + 1], axis=1).ravel()
     keys = np.zeros((len(place), len(minhash.factor) // rows), np.uint64)
