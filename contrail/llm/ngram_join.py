@@ -8,7 +8,10 @@ shingles, with Bayesian pruning of candidate pairs.
 3. A pair's signatures are compared a few values at a time. After n values, m
    of them equal, the similarity's posterior is Beta(m + 1, n - m + 1); the pair
    is dropped once the chance of reaching the threshold falls below a tolerance.
-4. What is left is verified exactly on the texts' shingle sets.
+4. Texts connected by what is left are brought together, and each remaining pair
+   is verified exactly on the texts' shingle sets. Tasks count the links of every
+   text and pass on a spanning forest, so a large group of near copies never
+   turns into rows for all of its pairs.
 
 Null texts and texts without a word link with nothing. A text of one to four
 words counts as a single shingle.
@@ -25,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import read_table, written
-from contrail.llm.words import MinHash, jaccard, shingle_hashes, slices, text_bytes, word_hashes
+from contrail.llm.words import MinHash, shingle_hashes, slices, text_bytes, word_hashes
 from contrail.operators.graph import connected_components
 
 BANDS, ROWS = 24, 4
 STEP = 16
-BUCKET_BLOCK = 1024
+BUCKET_BLOCK = 512
 PAIRS_AT_ONCE = 1 << 18
 
 
@@ -101,89 +104,147 @@ def _pairs(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def candidate_pairs(
-    signed: DataFrame, node: str, bands: int = BANDS, rows: int = ROWS, threshold: float = 0.8, tolerance: float = 1e-6
-) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, that share a bucket and survive the Bayesian
-    comparison of their signatures. Each pair comes out once: from the first
-    band on which it agrees."""
-    width = 4 * rows
-    keyed = signed.where(F.col("signature").isNotNull()).select(
-        F.col(node).alias("node"),
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda i: F.struct(
-                    i.alias("band"), F.xxhash64(i, F.col("signature").substr(i * width + 1, F.lit(width))).alias("bucket")
-                ),
-            )
-        ).alias("at"),
-    ).select("node", "at.*")
-    shared = keyed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = (
-        keyed.join(shared, "bucket")
+def _merge(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Give linked rows the smallest label among them."""
+    while True:
+        least = np.minimum(label[left], label[right])
+        if (least == label[left]).all() and (least == label[right]).all():
+            return
+        np.minimum.at(label, left, least)
+        np.minimum.at(label, right, least)
+        label[:] = label[label]
+
+
+def _blocked(members: DataFrame, bucket: str, node: str) -> DataFrame:
+    """``members`` of a bucket dealt into blocks of bounded size, each met with
+    each: adds ``group`` (a pair of blocks), ``mine`` and ``one_block``."""
+    sizes = members.groupBy(bucket).agg(F.count("*").alias("members")).where("members > 1")
+    return (
+        members.join(sizes, bucket)
         .withColumn("blocks", F.ceil(F.col("members") / BUCKET_BLOCK).cast("int"))
-        .withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("mine", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("group"),
-            "node",
-            "band",
-            "mine",
-            (F.col("mine") == F.col("other")).alias("one_block"),
-        )
+        .withColumn("group", F.xxhash64(bucket, F.least("mine", "other"), F.greatest("mine", "other")))
+        .withColumn("one_block", F.col("mine") == F.col("other"))
+        .drop("members", "blocks", "other", bucket)
     )
-    fewest = {n: fewest_matches(n, threshold, tolerance) for n in range(STEP, bands * rows + 1, STEP)}
+
+
+class Pruning:
+    """Drops pairs of signatures that have too small a chance of being similar."""
+
+    def __init__(self, size: int, threshold: float, tolerance: float):
+        self.fewest = {n: fewest_matches(n, threshold, tolerance) for n in range(STEP, size + 1, STEP)}
+
+    def __call__(self, table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The signatures, and the row numbers of surviving pairs in bounded lots."""
+        mine, one_block = table.column("mine").to_numpy(), table.column("one_block").to_numpy()
+        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(mine), -1)
+        for left, right in _pairs(table.column("group").to_numpy()):
+            keep = one_block[left] | (mine[left] != mine[right])
+            left, right = left[keep], right[keep]
+            equal = np.zeros(len(left), np.int64)
+            for n, least in self.fewest.items():
+                equal += (values[left, n - STEP : n] == values[right, n - STEP : n]).sum(axis=1)
+                keep = equal >= least
+                left, right, equal = left[keep], right[keep], equal[keep]
+            yield values, left, right
+
+
+def candidate_groups(
+    signed: DataFrame, bands: int = BANDS, rows: int = ROWS, threshold: float = 0.8, tolerance: float = 1e-6
+) -> DataFrame:
+    """``(node, component)``: nodes linked by pairs that share a bucket and survive
+    the Bayesian comparison. A bucket yields a spanning forest of its pairs, never
+    more rows than it has members. ``signed`` is ``(node, signature)``."""
+    width = 4 * rows
+    band = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda i: F.xxhash64(i, F.col("signature").substr(i * width + 1, F.lit(width))),
+    )
+    members = _blocked(signed.select("node", F.explode(band).alias("bucket")), "bucket", "node")
+    pruning = Pruning(bands * rows, threshold, tolerance)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_buckets(batches):
-            ids, band, mine, one_block = (table.column(c).to_numpy() for c in ("node", "band", "mine", "one_block"))
-            values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(ids), -1)
-            for left, right in _pairs(table.column("group").to_numpy()):
-                keep = one_block[left] | (mine[left] != mine[right])
-                left, right = left[keep], right[keep]
-                equal = np.zeros(len(left), np.int64)
-                for n, least in fewest.items():
-                    equal += (values[left, n - STEP : n] == values[right, n - STEP : n]).sum(axis=1)
-                    keep = equal >= least
-                    left, right, equal = left[keep], right[keep], equal[keep]
-                agree = (values[left] == values[right]).reshape(len(left), bands, rows).all(axis=2)
-                keep = agree.argmax(axis=1) == band[left]
-                a, b = ids[left[keep]], ids[right[keep]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    signatures = signed.select(F.col(node).alias("node"), "signature")
-    return (
-        members.join(signatures, "node")
+            ids, label = table.column("node").to_numpy(), np.arange(table.num_rows)
+            for _, left, right in pruning(table):
+                _merge(label, left, right)
+            linked = np.flatnonzero(label != np.arange(len(label)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], ["a", "b"])
+
+    forest = (
+        members.join(signed, "node")
         .repartition("group")
         .sortWithinPartitions("group", "node")
         .mapInArrow(compare, "a long, b long")
     )
+    return connected_components(written(forest.distinct(), "candidates"), "a", "b")
+
+
+def _shared(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many values each left set shares with each right one, by products of
+    0-1 matrices over the values that occur on both sides."""
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    total = np.zeros((len(left), len(right)), np.float32)
 
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+        found = values[at] == flat
+        return row[found], at[found]
 
-def verified_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = 0.8, k: int = 5) -> DataFrame:
-    """``(a, b, similarity)`` for the pairs whose texts' shingle sets have a
-    Jaccard similarity of at least ``threshold``; ``texts`` is ``(node, text)``."""
+    if len(values):
+        sides = places(left), places(right)
+        for first in range(0, len(values), columns):
+            matrices = []
+            for (row, at), sets in zip(sides, (left, right)):
+                matrix = np.zeros((len(sets), min(columns, len(values) - first)), np.float32)
+                here = (at >= first) & (at < first + columns)
+                matrix[row[here], at[here] - first] = 1
+                matrices.append(matrix)
+            total += matrices[0] @ matrices[1].T
+    return total
+
+
+def verified_links(nodes: DataFrame, size: int = BANDS * ROWS, threshold: float = 0.8, tolerance: float = 1e-6, k: int = 5) -> DataFrame:
+    """``(node, linked, towards)``: how many documents each node is linked with
+    (one row per block met), and a linked node that all of a set lead to. Pairs
+    are pruned by their signatures and verified on their shingle sets. ``nodes``
+    is ``(node, component, copies, signature, text)``."""
+    pruning = Pruning(size, threshold, tolerance)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = np.zeros(len(batch))
-            for first, part in slices(batch.column("text_a")):
-                sides = []
-                for column in (part, batch.column("text_b").slice(first, len(part))):
-                    shingles, begin = shingle_hashes(*word_hashes(*text_bytes(column)), k)
-                    sides.append([np.unique(shingles[i:j]) for i, j in zip(begin, begin[1:])])
-                similar[first : first + len(part)] = [jaccard(x, y) for x, y in zip(*sides)]
-            keep = np.flatnonzero(similar >= threshold)
+        for table in _whole_buckets(batches):
+            ids, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
+            group = table.column("group").to_numpy()
+            texts = table.column("text").combine_chunks()
+            sets = [np.unique(x[i:j]) for _, x, at in _text_shingles(texts, k) for i, j in zip(at, at[1:])]
+            count = np.array([len(x) for x in sets])
+            label, linked = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+            for _, left, right in pruning(table):
+                # Pairs of one group stand together.
+                edges = np.flatnonzero(np.append(True, group[left[1:]] != group[left[:-1]])) if len(left) else []
+                for i, j in zip(edges, [*edges[1:], len(left)]):
+                    a, b = left[i:j], right[i:j]
+                    rows, columns = np.unique(a), np.unique(b)
+                    both = _shared([sets[x] for x in rows], [sets[x] for x in columns])
+                    both = both[np.searchsorted(rows, a), np.searchsorted(columns, b)].astype(np.float64)
+                    similar = both >= threshold * (count[a] + count[b] - both) - 1e-9
+                    a, b = a[similar], b[similar]
+                    np.add.at(linked, a, copies[b])
+                    np.add.at(linked, b, copies[a])
+                    _merge(label, a, b)
+            found = np.flatnonzero(linked)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a").take(pa.array(keep)), batch.column("b").take(pa.array(keep)), pa.array(similar[keep])],
-                ["a", "b", "similarity"],
+                [pa.array(ids[found]), pa.array(linked[found]), pa.array(ids[label[found]])], ["node", "linked", "towards"]
             )
 
     return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(verify, "a long, b long, similarity double")
+        _blocked(nodes, "component", "node")
+        .repartition("group")
+        .sortWithinPartitions("group", "node")
+        .mapInArrow(verify, "node long, linked long, towards long")
     )
 
 
@@ -203,20 +264,17 @@ def near_copies(
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("signature").alias("signature")),
         "texts",
     )
-    pairs = written(candidate_pairs(nodes, "node", threshold=threshold, tolerance=tolerance), "candidates")
-    links = written(verified_pairs(pairs, rows.select(F.col("doc_id").alias("node"), "text"), threshold), "links")
-    copies = nodes.select(F.col("node").alias("b"), "copies")
-    degree = (
-        links.select("a", "b")
-        .union(links.select("b", "a"))
-        .join(copies, "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.sum("copies").alias("linked"))
+    groups = candidate_groups(nodes.select("node", "signature"), threshold=threshold, tolerance=tolerance)
+    candidates = (
+        nodes.select("node", "copies", "signature")
+        .join(groups, "node")
+        .join(rows.select(F.col("doc_id").alias("node"), "text"), "node")
     )
+    links = written(verified_links(candidates, threshold=threshold, tolerance=tolerance), "links")
     classes = (
         nodes.select("h1", "h2", "node", "copies")
-        .join(degree, "node", "left")
-        .join(connected_components(links, "a", "b"), "node", "left")
+        .join(links.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left")
+        .join(connected_components(links, "node", "towards"), "node", "left")
     )
     return (
         signed.select("doc_id", "h1", "h2")

@@ -114,10 +114,3 @@ class MinHash:
                     out[filled, i] = np.minimum.reduceat(shingles * a + b, at) >> np.uint64(32)
         return out
 
-
-def jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    """Similarity of two sets given as arrays of distinct values."""
-    if not len(left) or not len(right):
-        return 0.0
-    shared = len(left) + len(right) - len(np.union1d(left, right))
-    return shared / (len(left) + len(right) - shared)
