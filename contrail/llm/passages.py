@@ -75,7 +75,9 @@ def _chosen(words: np.ndarray, first: np.ndarray, minhash: MinHash, rows: int) -
         for i, (a, b) in enumerate(zip(minhash.factor, minhash.shift)):
             value = np.minimum.reduceat(shingle * a + b, edges)[::2] if len(edges) else np.empty(0, np.uint64)
             keys[:, i // rows] = mixed(keys[:, i // rows] * _STEP + value + np.uint64(i))
-    return text, place - first[text], keys.view(np.int64)
+    # A few words said in turn give the same paragraph again and again: take the first.
+    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1) | (text[1:] != text[:-1]))[: len(text)]
+    return text[new], (place - first[text])[new], keys[new].view(np.int64)
 
 
 def paragraphs(docs: DataFrame, bands: int = 1, rows: int = 2) -> DataFrame:
@@ -127,11 +129,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, bands: int = 1, r
     """``(doc_id, first_id, start, stop, shift)``: word runs of a document that
     the earlier document ``first_id`` holds ``shift`` words further left."""
     chosen = written(paragraphs(docs, bands, rows), "paragraphs")
-    shared = (
+    # Written, so that the join below may split a very common key.
+    shared = written(
         chosen.groupBy("key")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")
-        .select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start"))
+        .select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
+        "shared-paragraphs",
     )
     meetings = (
         chosen.join(shared, "key")
