@@ -25,7 +25,7 @@ from contrail.llm.words import slices, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 12
+FILTERS = 8
 UNDETERMINED = "und"
 
 
@@ -48,36 +48,42 @@ class ByteNetwork:
         self.tables = {w: random.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
         self.weights = random.normal(0, 0.2, (len(WIDTHS) * FILTERS + 1, len(languages))).astype(np.float32)
 
-    def responses(self, windows: np.ndarray, width: int) -> np.ndarray:
-        """Each filter's response at every place: windows x places x filters."""
-        places = WINDOW - width + 1
-        table = self.tables[width]
-        pair = (table[0][:, None] + table[1][None]).reshape(-1, FILTERS)
-        index = windows[:, :places].astype(np.intp) * 256 + windows[:, 1 : places + 1]
-        total = pair[index]
-        if width == 4:
-            pair = (table[2][:, None] + table[3][None]).reshape(-1, FILTERS)
-            total += pair[windows[:, 2 : places + 2].astype(np.intp) * 256 + windows[:, 3 : places + 3]]
-        elif width == 3:
-            total += table[2][windows[:, 2 : places + 2]]
-        return total
+    def pair_tables(self) -> list[list[np.ndarray]]:
+        """Per filter the tables to add up: entry 256 * a + b is the response to
+        bytes a and b at places 0 and 1, or 2 and 3; a third byte has its own."""
+        found = []
+        for table in self.tables.values():
+            for f in range(FILTERS):
+                pairs = [(t[0, :, None] + t[1]).ravel() for t in (table[i : i + 2, :, f] for i in range(0, len(table) - 1, 2))]
+                found.append(pairs + ([np.ascontiguousarray(table[2, :, f])] if len(table) == 3 else []))
+        return found
+
+    def responses(self, windows: np.ndarray, tables: list[list[np.ndarray]]) -> Iterator[np.ndarray]:
+        """Each filter's response at every place: windows x places."""
+        single = windows.astype(np.intp)
+        pairs = single[:, :-1] * 256 + single[:, 1:]
+        for i, parts in enumerate(tables):
+            width = WIDTHS[i // FILTERS]
+            total = parts[0].take(pairs[:, : WINDOW - width + 1], mode="clip")
+            if width > 2:
+                total += parts[1].take(single[:, 2:] if width == 3 else pairs[:, 2:], mode="clip")
+            yield total
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         score = np.maximum(pooled, 0) @ self.weights[:-1] + self.weights[-1]
         score = np.exp(score - score.max(axis=1, keepdims=True))
         return score / score.sum(axis=1, keepdims=True)
 
-    def __call__(self, windows: np.ndarray, at_once: int = 64) -> np.ndarray:
+    def __call__(self, windows: np.ndarray, at_once: int = 128) -> np.ndarray:
         """The languages' probabilities for every window."""
+        tables = self.pair_tables()
         out = np.empty((len(windows), len(self.languages)), np.float32)
         for i in range(0, len(windows), at_once):
-            part = windows[i : i + at_once]
-            out[i : i + at_once] = self.probabilities(
-                np.concatenate([self.responses(part, w).max(axis=1) for w in WIDTHS], axis=1)
-            )
+            found = self.responses(windows[i : i + at_once], tables)
+            out[i : i + at_once] = self.probabilities(np.stack([f.max(axis=1) for f in found], axis=1))
         return out
 
-    def train(self, windows: np.ndarray, target: np.ndarray, rounds: int = 6, batch: int = 128, rate: float = 0.01) -> None:
+    def train(self, windows: np.ndarray, target: np.ndarray, rounds: int = 6, batch: int = 256, rate: float = 0.01) -> None:
         """Adam on the cross-entropy; a filter learns at its largest response."""
         random = np.random.default_rng(11)
         values = [*self.tables.values(), self.weights]
@@ -87,9 +93,9 @@ class ByteNetwork:
             order = random.permutation(len(windows))
             for i in range(0, len(order), batch):
                 part, wanted = windows[order[i : i + batch]], target[order[i : i + batch]]
-                found = [self.responses(part, w) for w in WIDTHS]
-                places = [f.argmax(axis=1) for f in found]
-                pooled = np.concatenate([f.max(axis=1) for f in found], axis=1)
+                found = list(self.responses(part, self.pair_tables()))
+                places = np.stack([f.argmax(axis=1) for f in found], axis=1)
+                pooled = np.stack([f.max(axis=1) for f in found], axis=1)
                 error = self.probabilities(pooled)
                 error[np.arange(len(part)), wanted] -= 1
                 error /= len(part)
@@ -98,9 +104,9 @@ class ByteNetwork:
                 gradients = []
                 for k, width in enumerate(WIDTHS):
                     gradient = np.zeros_like(self.tables[width])
-                    mine = back[:, k * FILTERS : (k + 1) * FILTERS]
+                    mine, there = (x[:, k * FILTERS : (k + 1) * FILTERS] for x in (back, places))
                     for j in range(width):
-                        byte = np.take_along_axis(part, places[k] + j, axis=1)
+                        byte = np.take_along_axis(part, there + j, axis=1)
                         np.add.at(gradient[j], (byte, np.arange(FILTERS)[None]), mine)
                     gradients.append(gradient)
                 gradients.append(np.concatenate([active.T @ error, error.sum(axis=0, keepdims=True)]))

@@ -151,7 +151,10 @@ def mixed(
     rows = written(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
     totals = {r["source"]: int(r["n"]) for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     plan = drawn_plan(totals, weights, shards, seed)
-    slots = block_slots(docs.sparkSession, plan).groupBy("source_no", "block").agg(F.count("*").alias("copies"))
+    # Written, so that the join plans with its true size and not the plan's.
+    slots = written(
+        block_slots(docs.sparkSession, plan).groupBy("source_no", "block").agg(F.count("*").alias("copies")), "mix-slots"
+    )
     taken = document_pieces(rows, plan).join(slots, ["source_no", "block"])
     return plan, rows, taken.select("doc_id", "start", "stop", "copies")
 

@@ -39,7 +39,7 @@ def sharded(df: DataFrame, order: list[str], rows_per_shard: int, name: str) ->
     return ordered, (ordered.agg(F.max("shard")).first()[0] or 0) + 1
 
 
-def with_offsets(df: DataFrame, line: list[str], order: list[Column], size: str, rows_per_block: int = 50_000) -> DataFrame:
+def with_offsets(df: DataFrame, line: list[str], order: list[Column], size: str, rows_per_block: int = 5_000) -> DataFrame:
     """Lay the rows of every ``line`` (say, a source) end to end and add each
     row's start as ``offset``.
 
