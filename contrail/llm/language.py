@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table
+from contrail.llm.tables import read_table, written
 from contrail.llm.words import slices, text_bytes
 
 WINDOW = 256
@@ -78,7 +78,7 @@ class ByteNetwork:
         """The languages' probabilities for every window."""
         tables = self.pair_tables()
         out = np.empty((len(windows), len(self.languages)), np.float32)
-        for i in range(0, len(windows), at_once):
+        for i in range(0, len(windows) if self.languages else 0, at_once):
             found = self.responses(windows[i : i + at_once], tables)
             out[i : i + at_once] = self.probabilities(np.stack([f.max(axis=1) for f in found], axis=1))
         return out
@@ -127,7 +127,8 @@ def trained_network(docs: DataFrame, texts_per_language: int = 1000, windows_per
     language outside the held-out fifth, with evenly spread windows of each.
     Both numbers bound what reaches the driver, whatever the size of ``docs``."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id"))
-    counts = labelled.groupBy("lang").count().withColumnRenamed("lang", "_lang")
+    # Written, so that the join knows how small it is and no text is shuffled.
+    counts = written(labelled.groupBy(F.col("lang").alias("_lang")).count(), "language-counts")
     share = (F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5) * F.col("count")
     length, size = F.length("text"), WINDOW
     starts = F.transform(
