@@ -16,6 +16,7 @@ hub node's edges across tasks when its partition is skewed.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)``: the smallest node id of each node's component,
     for every node on at least one edge."""
     spark = edges.sparkSession
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
     labels = keeper.keep(
         both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
     )
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), "dst")
             .groupBy("src")
@@ -62,8 +63,7 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(
@@ -89,7 +89,7 @@ def pagerank(
     ``cut_every`` rounds written to the checkpoint folder; the two dot
     products of a round are read on the driver in one aggregation. Iteration
     stops when the residual norm falls below ``tol`` times the right-hand
-    side's.
+    side's; if it has not after ``max_rounds``, an error is raised.
     """
     spark = edges.sparkSession
     keeper = RoundKeeper(spark)
@@ -133,9 +133,11 @@ def pagerank(
     for k in range(1, max_rounds + 1):
         with_s = with_product(state, "r", k % cut_every == 0)
         gamma, delta = with_s.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("s"))).first()
-        if math.sqrt(gamma) <= tol * c_norm or not delta or delta <= 0.0:
+        if math.sqrt(gamma) <= tol * c_norm:
             state = with_s
             break
+        if k == max_rounds or not delta or delta <= 0.0:
+            raise ArithmeticError(f"PageRank did not converge in {k} rounds: residual {math.sqrt(gamma) / c_norm:.1e}")
         if gamma_old is None:
             beta, alpha = 0.0, gamma / delta
         else:
@@ -155,7 +157,7 @@ def pagerank(
     return state.select("node", (F.col("x") * F.sqrt(F.col("deg"))).alias("rank"))
 
 
-def shortest_legs(edges: DataFrame, a: str, b: str, max_rounds: int = 1000) -> DataFrame:
+def shortest_legs(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(origin, destination, legs)``: fewest directed edges from origin to
     each other node it reaches."""
     spark = edges.sparkSession
@@ -167,7 +169,7 @@ def shortest_legs(edges: DataFrame, a: str, b: str, max_rounds: int = 1000) -> D
         e.select(F.col("src").alias("origin"), F.col("dst").alias("destination"), F.lit(1).alias("legs"))
     )
     frontier = reached
-    for step in range(2, max_rounds + 1):
+    for step in count(2):
         nxt = (
             frontier.join(e, frontier["destination"] == e["src"])
             .select("origin", F.col("dst").alias("destination"))

@@ -1,47 +1,47 @@
-"""Cutting the lineage of iterative jobs.
+"""Cutting the lineage of iterative jobs, and tables kept between steps.
 
 Iterative jobs (graph propagation, PageRank) build a new DataFrame from the
-previous one each round. Without a cut, the plan and the recomputation
-chain after a lost executor grow with every round. When the session names a
-shared checkpoint folder (``spark.checkpoint.dir``), each round is written
-there with ``DataFrame.checkpoint``; otherwise the round is persisted to
-memory and disk and the plan keeps its lineage, which stays correct when an
-executor is lost, only slower to recover.
+previous one each round. Without a cut, the plan and the recomputation chain
+after a lost executor grow with every round, so rounds are written to the
+session's shared checkpoint folder (``spark.checkpoint.dir``). Only a local
+session may do without one; it gets a new folder of its own.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from contrail.session import checkpoint_dir
+from contrail.session import work_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back:
+    later steps reuse it, survive lost executors, and plan with its true size."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class RoundKeeper:
-    """Materialises one round of an iterative job and releases the round
-    before it."""
-
-    def __init__(self, spark):
-        self._spark = spark
-        folder = checkpoint_dir(spark)
-        if folder and not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        self._reliable = bool(folder)
+    """Materialises the tables of an iterative job."""
+
+    def __init__(self, spark: SparkSession):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(work_dir(spark, "rounds"))
         self._previous: DataFrame | None = None
 
     def keep(self, df: DataFrame, cut: bool = True) -> DataFrame:
-        """Materialise ``df``. With ``cut`` (and a checkpoint folder) it is
-        written there and its lineage ends; otherwise it is persisted and keeps
-        its lineage back to the last cut, so a lost executor recomputes at
-        most the rounds since then."""
-        if self._reliable and cut:
+        """Materialise ``df``. With ``cut`` it is written to the checkpoint folder
+        and its lineage ends. Otherwise it is persisted, keeps its lineage back to
+        the last cut, and is released once the next table is kept, which may
+        therefore depend on it but nothing later."""
+        if cut:
             kept = df.checkpoint(eager=True)
-            persisted = False
         else:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
             kept.count()
-            persisted = True
         if self._previous is not None:
             self._previous.unpersist()
-        self._previous = kept if persisted else None
+        self._previous = None if cut else kept
         return kept

@@ -34,6 +34,10 @@ from contrail.functions.text import java_split, token_count
 # ---------------------------------------------------------------------------
 
 
+# Values of the row number that one array may span.
+ROWS_PER_RANGE = 10_000
+
+
 def first_seen_origins(
     rows: DataFrame,
     key: str = "passengerId",
@@ -200,12 +204,13 @@ def island_runs(
     for c in codes:
         any_code = any_code | F.col(c).isNotNull()
     present = present.where(any_code)
-    first, rest = order_keys[0], list(order_keys[1:])
-    inner = F.struct(*[F.col(c) for c in rest]).alias("k") if rest else F.lit(0).alias("k")
-    groups = [key, first] + ([home_column] if home_column else [])
+    # The last order key numbers the rows, so a range of it bounds an array.
+    *outer, last = order_keys
+    groups = [key, *outer, *([home_column] if home_column else [])]
     rows_ = present.select(
         *groups,
-        F.struct(inner, F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(codes)]).alias("v")).alias("_row"),
+        F.floor(F.col(last) / ROWS_PER_RANGE).alias("_range"),
+        F.struct(F.col(last).alias("k"), F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(codes)]).alias("v")).alias("_row"),
     )
     home_ref = F.col(home_column) if home_column else F.lit(home)
 
@@ -217,16 +222,16 @@ def island_runs(
             out = combine_summaries(out, code_summary(v[f"c{i}"], home_ref))
         return out
 
-    # Level one: the raw codes of one key and first order value (e.g. one
-    # passenger-day), folded in the order of the remaining keys; each row's
-    # summary is built inside the fold, so only codes are collected.
-    days = rows_.groupBy(*groups).agg(
+    # Level one: the raw codes of one range of rows of a key and its outer order
+    # values (say, one passenger, day and flight); each row's summary is built
+    # inside the fold, so only codes are collected.
+    ranges = rows_.groupBy(*groups, "_range").agg(
         F.aggregate(
             F.array_sort(F.collect_list("_row")),
             empty_summary(),
             lambda acc, x: combine_summaries(acc, row_summary(x["v"])),
         ).alias("summary")
     )
-    # Level two: the day summaries of one key in order.
-    folded = fold_in_order(days.select(key, first, "summary"), [key], [first])
+    # Then the summaries of ranges, flights and days in order, level by level.
+    folded = fold_in_order(ranges.select(key, *outer, "_range", "summary"), [key], [*outer, "_range"])
     return folded.select(key, summary_score(F.col("summary")).alias("longestRun"))

@@ -50,11 +50,7 @@ def manifest_size_distribution(bookings: DataFrame) -> DataFrame:
         manifest_sizes(bookings)
         .groupBy(F.col("n").alias("passengers"))
         .agg(row_count().alias("flights"))
-        .withColumn(
-            "pair_rows",
-            F.col("flights") * F.col("passengers").cast("bigint") * (F.col("passengers") - 1) / 2,
-        )
-        .withColumn("pair_rows", F.col("pair_rows").cast("bigint"))
+        .withColumn("pair_rows", F.expr("flights * (bigint(passengers) * (passengers - 1) div 2)"))
     )
 
 

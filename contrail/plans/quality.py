@@ -67,6 +67,68 @@ def flight_route_conflicts(bookings: DataFrame) -> DataFrame:
     return per_flight.join(date_counts, "flightId", "left").select("flightId", "variants", "rows", "majority_date")
 
 
+def _clean_route(bookings: DataFrame) -> DataFrame:
+    """Booking rows with codes trimmed and upper-cased (empty: null) and the
+    date as a calendar day."""
+    return bookings.select(
+        "passengerId",
+        "flightId",
+        F.nullif(normalise_code(F.col("from")), F.lit("")).alias("from"),
+        F.nullif(normalise_code(F.col("to")), F.lit("")).alias("to"),
+        readable_date("date").alias("flight_date"),
+    )
+
+
+def double_bookings(bookings: DataFrame) -> DataFrame:
+    """Passengers booked on several flights out of one country on one day."""
+    rows = bookings.select(
+        "passengerId", readable_date("date").alias("flight_date"), normalise_code(F.col("from")).alias("from"), "flightId"
+    ).dropna()
+    return (
+        rows.groupBy("passengerId", "flight_date", "from", "flightId")
+        .agg(row_count().alias("n"))
+        .groupBy("passengerId", "flight_date", "from")
+        .agg(F.count("*").alias("flights"), F.sum("n").alias("bookings"))
+        .where("flights > 1")
+    )
+
+
+def flight_register(bookings: DataFrame) -> DataFrame:
+    """One row per flight: its most common origin, destination and date (ties to
+    the smallest), its rows and passengers, and the rows that deviate."""
+    rows = _clean_route(bookings.where(F.col("flightId").isNotNull()))
+    variants = rows.groupBy("flightId", "from", "to", "flight_date").agg(row_count().alias("n"))
+    agreed = ("from", "to", "flight_date")
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in agreed]))
+    common = (
+        variants.select("flightId", "n", values.alias("v"))
+        .where("v.value is not null")
+        .groupBy("flightId", "v.name", "v.value")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("flightId")
+        .agg(*[F.min(F.when(F.col("name") == c, F.struct(-F.col("n"), "value")))["value"].alias(f"_{c}") for c in agreed])
+    )
+    deviates = F.lit(False)
+    for c in agreed:
+        deviates = deviates | F.coalesce(F.col(c).cast("string") != F.col(f"_{c}"), F.lit(False))
+    passengers = rows.groupBy("flightId").agg(F.count_distinct("passengerId").alias("passengers"))
+    return (
+        variants.join(common, "flightId", "left")
+        .groupBy("flightId", *[f"_{c}" for c in agreed])
+        .agg(F.sum("n").alias("bookings"), F.sum(F.when(deviates, F.col("n")).otherwise(0)).alias("deviating"))
+        .join(passengers, "flightId")
+        .select(
+            "flightId",
+            F.col("_from").alias("from"),
+            F.col("_to").alias("to"),
+            F.col("_flight_date").cast("date").alias("flight_date"),
+            "bookings",
+            "passengers",
+            "deviating",
+        )
+    )
+
+
 def date_format(c: Column) -> Column:
     """Shape class of a date text, first match wins."""
     iso_real = F.try_to_date(c, "yyyy-M-d")

@@ -9,7 +9,7 @@ one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.aggregates import row_count
@@ -161,23 +161,28 @@ def monthly_active_passengers(bookings: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_passengers(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct passengers per (year, month): a HyperLogLog++ sketch
-    per month instead of an exact distinct, so memory per group is fixed."""
+def _estimated_passengers(log2_registers: int) -> Column:
+    """Estimated distinct passengers from a HyperLogLog sketch of fixed size,
+    which counts small groups almost exactly; 0 if none has an id."""
+    sketch = F.hll_sketch_agg("passengerId", F.lit(log2_registers))
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("passengers_est")
+
+
+def approx_monthly_active_passengers(bookings: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct passengers per (year, month): one sketch per month
+    instead of an exact distinct, so memory per group is fixed."""
     d = readable_date("date")
     return (
         bookings.select("passengerId", d.alias("d"))
         .where(F.col("passengerId").isNotNull() & F.col("d").isNotNull())
         .groupBy(F.year("d").cast("int").alias("year"), F.month("d").cast("int").alias("month"))
-        .agg(F.approx_count_distinct("passengerId", rsd).cast("double").alias("passengers_est"))
+        .agg(_estimated_passengers(log2_registers))
     )
 
 
-def approx_route_passengers(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct passengers per (from, to), HyperLogLog++ per route."""
-    return bookings.groupBy("from", "to").agg(
-        F.approx_count_distinct("passengerId", rsd).cast("double").alias("passengers_est")
-    )
+def approx_route_passengers(bookings: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct passengers per (from, to), one sketch per route."""
+    return bookings.groupBy("from", "to").agg(_estimated_passengers(log2_registers))
 
 
 def sample_bookings_by_month(bookings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -218,6 +218,14 @@ def flight_route_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.flight_route_conflicts(_b(spark, tables_dir))
 
 
+def double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.double_bookings(_b(spark, tables_dir))
+
+
+def flight_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.flight_register(_b(spark, tables_dir))
+
+
 def date_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.date_format_audit(_b(spark, tables_dir))
 

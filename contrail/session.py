@@ -4,6 +4,7 @@ shared work folder used to cut lineage in iterative jobs."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,8 +56,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run."""
+    """A fresh folder under the shared checkpoint folder for one job run. A
+    local session that names none gets a new folder of its own."""
     base = checkpoint_dir(spark)
+    if not base and spark.sparkContext.master.startswith("local["):
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="contrail-"))
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: name a shared folder for the session before running {name}"

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.ids import parse_int64
 from contrail.functions.text import strip_controls
+from contrail.operators.lineage import written
 
 FLIGHTS = "flights"
 PASSENGERS = "passengers"
@@ -83,9 +84,9 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     Keeps the data lines (not line 1, not empty) and adds ``kind`` (from the
     file name unless the rows carry one), ``text`` (the line without its
     trailing CR), ``fields`` (null when malformed) and ``header`` (the fields
-    of line 1 of the same file). The header is attached by an equi-join
-    on ``file``; with adaptive execution a very large file is split across
-    tasks by the skew-join handling.
+    of line 1 of the same file). The headers, one row per file, are written
+    first: the join then plans with their true size and leaves the lines where
+    they are as long as the headers fit a broadcast.
     """
     kind = F.col("kind") if "kind" in feed.columns else file_kind(F.col("file"))
     lines = feed.select(
@@ -99,6 +100,8 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         "file", csv_fields(F.col("text")).alias("header")
     ).dropDuplicates(["file"])
+    if not feed.isStreaming:
+        headers = written(headers, "feed-headers")
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
     return data.join(headers, "file", "left").withColumn("fields", csv_fields(F.col("text")))
 
