@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, with_offsets, written
+from contrail.llm.tables import read_table, with_offsets
 from contrail.llm.words import text_bytes, word_starts
+from contrail.operators.lineage import written
 
 BLOCK_WORDS = 256
 WORD = r"[^\x20\x09-\x0D]+"

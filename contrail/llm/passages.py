@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, written
-from contrail.llm.words import _STEP, MinHash, mixed, slices, text_bytes, word_hashes, word_starts
+from contrail.llm.tables import read_table
+from contrail.llm.words import FACTOR, MinHash, mixed, slices, text_bytes, word_hashes, word_starts
 from contrail.operators.graph import connected_components
+from contrail.operators.lineage import written
 
 PARAGRAPH, SHINGLE, CHOICE = 25, 5, 20
 MIN_WORDS = 50
@@ -49,7 +50,7 @@ def _chosen(words: np.ndarray, first: np.ndarray, minhash: MinHash, rows: int) -
     with np.errstate(over="ignore"):
         shingle = padded[: len(words)]
         for i in range(1, SHINGLE):
-            shingle = shingle * _STEP + padded[i : i + len(words)]
+            shingle = shingle * FACTOR + padded[i : i + len(words)]
         shingle = mixed(shingle)
     # The smallest of CHOICE neighbours, with its place in the low bits.
     low = np.uint64(0xFFFFFFFF)
@@ -74,7 +75,7 @@ def _chosen(words: np.ndarray, first: np.ndarray, minhash: MinHash, rows: int) -
     with np.errstate(over="ignore"):
         for i, (a, b) in enumerate(zip(minhash.factor, minhash.shift)):
             value = np.minimum.reduceat(shingle * a + b, edges)[::2] if len(edges) else np.empty(0, np.uint64)
-            keys[:, i // rows] = mixed(keys[:, i // rows] * _STEP + value + np.uint64(i))
+            keys[:, i // rows] = mixed(keys[:, i // rows] * FACTOR + value + np.uint64(i))
     # A few words said in turn give the same paragraph again and again: take the first.
     new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1) | (text[1:] != text[:-1]))[: len(text)]
     return text[new], (place - first[text])[new], keys[new].view(np.int64)

@@ -17,7 +17,8 @@ from collections import deque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, with_offsets, written
+from contrail.llm.tables import read_table, with_offsets
+from contrail.operators.lineage import written
 
 ROW_BYTES = 16
 

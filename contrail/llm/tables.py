@@ -1,35 +1,20 @@
-"""Helpers shared by the training-data operators: intermediate tables in the
-shared work folder, sharding by order, and running offsets without a global
-window."""
+"""Helpers shared by the training-data operators: sharding by order, and running
+offsets without a global window."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_dir, ensure_checkpoint_dir, work_dir
+from contrail.operators.lineage import written
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the session's shared checkpoint
-    folder and read back: later steps reuse it, survive lost executors, and
-    plan with its true size. Only a local session may do without that folder;
-    it gets a new one of its own."""
-    spark = df.sparkSession
-    if not checkpoint_dir(spark) and spark.sparkContext.master.startswith("local["):
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="contrail-"))
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def sharded(df: DataFrame, order: list[str], rows_per_shard: int, name: str) -> tuple[DataFrame, int]:
     """``df`` with a column ``shard``: neighbours in ``order`` share a shard of
     about ``rows_per_shard`` rows. Also the number of shards."""

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, sharded, written
+from contrail.llm.tables import read_table, sharded
 from contrail.operators.graph import connected_components
+from contrail.operators.lineage import written
 
 TILE = 4096
 STRIP = 512

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 _random = np.random.default_rng(20240501)
 _BYTE = _random.integers(0, 2**64, 256, dtype=np.uint64)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -69,7 +69,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     length = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, length)
     with np.errstate(over="ignore"):
-        power = np.cumprod(np.full(int(length.max()), _STEP))
+        power = np.cumprod(np.full(int(length.max()), FACTOR))
         value = _BYTE[data[starts[0] :]] * power[place]
         value[_IS_SPACE[data[starts[0] :]]] = 0
         return mixed(np.add.reduceat(value, starts - starts[0])), first
@@ -90,7 +90,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, k: int = 5) -> tuple[np
             value = padded[index + i]
             if i:
                 value[left <= i] = 0
-            total = total * _STEP + value
+            total = total * FACTOR + value
         return mixed(total), begin
 
 
