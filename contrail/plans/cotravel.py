@@ -4,8 +4,7 @@ the co-travel graph built from them.
 A flight's manifest is the set of distinct non-null passenger ids booked on
 it (all rows with a null flight id form one flight). Pairs come from
 ``contrail.operators.pairs.expand_pairs``, which spreads an oversized
-manifest over many tasks, and are counted with partial aggregation so the
-pair shuffle carries at most one row per pair and task.
+manifest over many tasks, and are counted after one shuffle by the pair.
 """
 
 from __future__ import annotations
