@@ -55,18 +55,15 @@ def validated_lines(feed: DataFrame) -> DataFrame:
     return bound.withColumn("reason", reason)
 
 
-def quarantine_bad_feed_rows(feed: DataFrame) -> DataFrame:
-    """Each rejected data line with the first reason it fails."""
-    return validated_lines(feed).where(F.col("reason").isNotNull()).select(
-        "file", "line_no", F.col("text").alias("line"), "reason"
-    )
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Of validated lines, each rejected one with the first reason it fails."""
+    return lines.where(F.col("reason").isNotNull()).select("file", "line_no", F.col("text").alias("line"), "reason")
 
 
-def accepted_bookings(feed: DataFrame) -> DataFrame:
-    """Accepted booking lines as typed rows: ids as integers, codes trimmed and
-    upper-cased, the date as a date, with the file's arrival time."""
-    v = validated_lines(feed).where((F.col("kind") == fd.FLIGHTS) & F.col("reason").isNull())
-    return v.select(
+def booking_rows(lines: DataFrame) -> DataFrame:
+    """Of validated lines, the accepted bookings as typed rows: ids as integers,
+    codes trimmed and upper-cased, the date as a date, with the file's arrival time."""
+    return lines.where((F.col("kind") == fd.FLIGHTS) & F.col("reason").isNull()).select(
         "file",
         "line_no",
         "received_at",
@@ -78,29 +75,26 @@ def accepted_bookings(feed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed_bookings(feed: DataFrame) -> DataFrame:
-    """The rows a load of ``feed`` adds to the booking store."""
-    return accepted_bookings(feed)
-
-
-def accepted_passengers(feed: DataFrame) -> DataFrame:
-    """Accepted passenger lines: typed id, names as written (empty as null)."""
-    v = validated_lines(feed).where((F.col("kind") == fd.PASSENGERS) & F.col("reason").isNull())
-    return v.select(
-        "file", "line_no", "received_at", parse_int64("passengerId").alias("passengerId"), "firstName", "lastName"
+def correction_rows(lines: DataFrame) -> DataFrame:
+    """Of validated lines, the accepted register corrections: typed id, names as
+    written (empty as null)."""
+    return lines.where((F.col("kind") == fd.PASSENGERS) & F.col("reason").isNull()).select(
+        parse_int64("passengerId").alias("passengerId"), "received_at", "file", "line_no", "firstName", "lastName"
     )
 
 
-def feed_file_audit(feed: DataFrame) -> DataFrame:
-    """One load report per delivered file."""
+def file_reports(feed: DataFrame, lines: DataFrame) -> DataFrame:
+    """One load report per delivered file of ``feed``; ``lines`` are its validated
+    lines."""
     text = fd.drop_trailing_cr(F.col("line"))
+    kind = F.col("kind") if "kind" in feed.columns else fd.file_kind(F.col("file"))
     physical = feed.groupBy("file").agg(
-        fd.file_kind(F.first("file")).alias("kind"),
+        F.first(kind).alias("kind"),
         F.max("received_at").alias("received_at"),
         row_count().alias("lines"),
         F.count_if((F.col("line_no") > 1) & (text == F.lit(""))).alias("empty_lines"),
     )
-    data = validated_lines(feed).groupBy("file").agg(
+    data = lines.groupBy("file").agg(
         F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"),
         F.count_distinct("text").alias("distinct_lines"),
     )
@@ -120,21 +114,26 @@ def feed_file_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def newest_corrections(feed: DataFrame) -> DataFrame:
-    """Per passenger id, the newest accepted correction: latest arrival, then
-    greatest file name, then greatest line number."""
-    rows = accepted_passengers(feed)
-    newest = rows.groupBy("passengerId").agg(
-        F.max(F.struct("received_at", "file", "line_no", "firstName", "lastName")).alias("n")
-    )
-    return newest.select(
-        "passengerId",
-        F.col("n.received_at").alias("received_at"),
-        F.col("n.file").alias("file"),
-        F.col("n.line_no").alias("line_no"),
-        F.col("n.firstName").alias("firstName"),
-        F.col("n.lastName").alias("lastName"),
-    )
+def newest_corrections(corrections: DataFrame) -> DataFrame:
+    """Per passenger id, the newest correction: latest arrival, then greatest file
+    name, then greatest line number."""
+    newest = F.max(F.struct("received_at", "file", "line_no", "firstName", "lastName")).alias("n")
+    return corrections.groupBy("passengerId").agg(newest).select("passengerId", "n.*")
+
+
+def quarantine_bad_feed_rows(feed: DataFrame) -> DataFrame:
+    """Each rejected data line with the first reason it fails."""
+    return rejected_lines(validated_lines(feed))
+
+
+def ingest_feed_bookings(feed: DataFrame) -> DataFrame:
+    """The typed rows of all accepted booking lines."""
+    return booking_rows(validated_lines(feed))
+
+
+def feed_file_audit(feed: DataFrame) -> DataFrame:
+    """One load report per delivered file."""
+    return file_reports(feed, validated_lines(feed))
 
 
 def merge_register(register: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def merge_register(register: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def passenger_upsert(passengers: DataFrame, feed: DataFrame) -> DataFrame:
     """The passenger register after merging the delivered corrections."""
-    return merge_register(passengers, newest_corrections(feed))
+    return merge_register(passengers, newest_corrections(correction_rows(validated_lines(feed))))
 
 
 # --- the classic reports run end to end on delivered files --------------------

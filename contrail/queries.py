@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail import loads
 from contrail.plans import cotravel, feed, flyers, itineraries, models, network, quality, traffic
+from contrail.session import work_dir
 from contrail.sources import feed as fd
 from contrail.sources.tables import read_bookings, read_feed_lines, read_passengers
 
@@ -89,16 +91,16 @@ def sample_bookings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- passengers --------------------------------------------------------------
 
 
-def frequent_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flyers.frequent_flyers(_b(spark, tables_dir), _p(spark, tables_dir))
+def frequent_flyers(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    return flyers.frequent_flyers(_b(spark, tables_dir), _p(spark, tables_dir), limit)
 
 
 def frequent_flyers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flyers.frequent_flyers_by_year(_b(spark, tables_dir), _p(spark, tables_dir))
 
 
-def repeat_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flyers.repeat_bookings(_b(spark, tables_dir), _p(spark, tables_dir))
+def repeat_bookings(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    return flyers.repeat_bookings(_b(spark, tables_dir), _p(spark, tables_dir), more_than)
 
 
 def passenger_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +154,8 @@ def co_travel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cotravel.co_travel_edges(_b(spark, tables_dir))
 
 
-def flights_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cotravel.flights_together(_b(spark, tables_dir), _p(spark, tables_dir))
+def flights_together(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    return cotravel.flights_together(_b(spark, tables_dir), _p(spark, tables_dir), more_than)
 
 
 def top_co_traveller_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,23 +170,23 @@ def co_traveller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cotravel.co_traveller_counts(_b(spark, tables_dir))
 
 
-def flown_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cotravel.flown_together(_b(spark, tables_dir), _p(spark, tables_dir))
+def flown_together(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    return cotravel.flown_together(_b(spark, tables_dir), _p(spark, tables_dir), more_than)
 
 
-def flown_together_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cotravel.flown_together_detail(_b(spark, tables_dir), _p(spark, tables_dir))
+def flown_together_detail(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    return cotravel.flown_together_detail(_b(spark, tables_dir), _p(spark, tables_dir), more_than)
 
 
 # --- itineraries -------------------------------------------------------------
 
 
-def longest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itineraries.longest_run(_b(spark, tables_dir))
+def longest_run(spark: SparkSession, tables_dir: str, home: str = "UK", limit: int = 100) -> DataFrame:
+    return itineraries.longest_run(_b(spark, tables_dir), home, limit)
 
 
-def longest_run_itinerary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itineraries.longest_run_itinerary(_b(spark, tables_dir))
+def longest_run_itinerary(spark: SparkSession, tables_dir: str, home: str = "UK", limit: int = 100) -> DataFrame:
+    return itineraries.longest_run_itinerary(_b(spark, tables_dir), home, limit)
 
 
 def longest_run_by_home(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +263,14 @@ def ingest_feed_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.ingest_feed_bookings(_f(spark, tables_dir))
 
 
+def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The booking table after all delivered files are loaded into a new store."""
+    store = work_dir(spark, "store")
+    bookings = _b(spark, tables_dir)
+    loads.load_deliveries(_f(spark, tables_dir), bookings, _p(spark, tables_dir), store)
+    return loads.stored_bookings(bookings, store)
+
+
 def passenger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.passenger_upsert(_p(spark, tables_dir), _f(spark, tables_dir))
 
@@ -296,6 +306,10 @@ def route_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.route_reachability(_b(spark, tables_dir))
 
 
+def route_reachability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.route_reachability_by_month(_b(spark, tables_dir))
+
+
 def approx_heavy_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.approx_heavy_flyers(_b(spark, tables_dir))
 

@@ -21,7 +21,7 @@ def read_delivered_files(spark: SparkSession, path: str, kind: str | None = None
     """One row per physical line of every file under ``path``. When ``kind``
     is given ('flights' or 'passengers'), every file is read as that kind
     whatever its name."""
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("received_at"),

@@ -1,8 +1,7 @@
 """CSV sinks for the reports.
 
 * ``write_csv_single`` - overwrite a folder with one CSV part file and a
-  header. A sorted report is coalesced (the sort's range partitions are
-  concatenated in order); an unsorted one is repartitioned to one partition.
+  header, its rows sorted within the one partition if an order is given.
 * ``write_csv``        - overwrite a folder with one CSV file per partition.
 * ``write_report``     - an ordered report in one file whose header and
   fields are separated by a comma and a space.
@@ -24,12 +23,12 @@ def _labelled(df: DataFrame, labels: Sequence[str] | None) -> DataFrame:
 
 
 def write_csv_single(
-    df: DataFrame, path: str, labels: Sequence[str] | None = None, sorted_input: bool = False, sep: str = ","
+    df: DataFrame, path: str, labels: Sequence[str] | None = None, order: Sequence[Column] = ()
 ) -> None:
-    """One CSV file with a header; the folder is overwritten."""
-    out = _labelled(df, labels)
-    out = out.coalesce(1) if sorted_input else out.repartition(1)
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    """One CSV file with a header, sorted by ``order``; the folder is overwritten."""
+    out = df.repartition(1)
+    out = _labelled(out.sortWithinPartitions(*order) if order else out, labels)
+    out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, labels: Sequence[str] | None = None) -> None:
@@ -43,13 +42,13 @@ def write_report(df: DataFrame, path: str, labels: Sequence[str], order: Sequenc
     separators only, so lines are formatted as text).
 
     Rows are numbered in ``order`` (the header is number 0) and sorted by that
-    number before the single-file write; meant for bounded reports such as a
-    top 100."""
+    number within the one partition that is written; meant for bounded reports such
+    as a top 100."""
     spark = df.sparkSession
     head = spark.createDataFrame([(0, ", ".join(labels))], "_r long, value string")
     text = F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     body = df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("_r"), text.alias("value"))
-    head.unionByName(body).orderBy("_r").coalesce(1).select("value").write.mode("overwrite").text(path)
+    head.unionByName(body).repartition(1).sortWithinPartitions("_r").select("value").write.mode("overwrite").text(path)
 
 
 def preview(df: DataFrame, n: int = 20) -> list:

@@ -1,418 +1,274 @@
 """Structured Streaming jobs over delivered files as they arrive.
 
-Delivered files land in a landing folder as Parquet files of rows
-``(file, line_no, received_at, line)``, one landed file per delivered file
-(Spark's file source reads each landed file whole within one micro-batch, so
-every line meets its own file's header).
-
-Stage 1, ``start_parse``: validates each micro-batch (header binding, typed
-ids, reject reasons), and writes per batch:
+Files land in a folder as Parquet rows ``(file, line_no, received_at, line)``, every
+delivered file whole in one landed file. ``start_loading`` validates them and
+publishes per micro-batch
 
 * ``parsed``      every data line, typed, with its reject reason;
-* ``bookings``    the accepted booking rows (the booking store);
-* ``quarantine``  the rejected lines and their reason.
-
-Stage 2 jobs stream over ``parsed`` and keep their state in Spark's
-checkpointed state store:
-
-* ``start_monthly_counts``    running count per month (complete mode);
-* ``start_passenger_counts``  running count per passenger, top 100 rewritten
-  after each batch;
-* ``start_pair_counts``       flight manifests in state (one group state per
-  flight), new pairs emitted as members arrive, counts per pair;
-* ``start_register_upsert``   newest correction per passenger id, stored per
-  batch and merged into the register when it is read;
-* ``start_late_bookings``     daily counts split by an event-time watermark
-  that follows the arrival order of files.
-
-Every job takes its checkpoint folder and output folders as arguments and can
-be stopped and restarted at any point: the checkpoint replays the unfinished
-batch and the epoch-versioned outputs make that replay a no-op.
+* ``bookings``    the accepted booking rows;
+* ``quarantine``  the rejected lines and their reason;
+* ``audit``       a load report per file;
+* ``arrivals``    per booking file, its latest flight date.
+
+The other jobs stream over these tables. Each publishes its results per micro-batch
+(see ``contrail.sources.batches``) and keeps its state in its checkpoint, so that it
+can be stopped, or break off, and be restarted at any point.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from contrail.functions.dates import iso_strict_date, month_from_characters
+from contrail.functions.dates import month_from_characters
 from contrail.functions.ids import parse_int64
+from contrail.loads import AUDIT_SCHEMA, QUARANTINE_SCHEMA, REGISTER_SCHEMA, merged_register
+from contrail.operators.pairs import P1, P2, expand_pairs, pairs_between
 from contrail.operators.ranking import top_k
-from contrail.plans import feed as feed_plans
-from contrail.plans.feed import merge_register
-from contrail.plans.quality import normalise_code
+from contrail.plans import feed as fp
+from contrail.plans.flyers import registered_ids
 from contrail.sources import feed as fd
-from contrail.streaming.store import (
-    latest_epoch,
-    latest_epoch_before,
-    latest_per_key,
-    read_epochs,
-    write_epoch,
-)
+from contrail.sources.batches import claim, publish, read_batches, read_latest, stream_batches
 
 FEED_SCHEMA = "file string, line_no bigint, received_at timestamp, line string"
-
 PARSED_SCHEMA = (
     "file string, line_no bigint, received_at timestamp, kind string, passengerId bigint, "
     "flightId bigint, from string, to string, date string, firstName string, lastName string, reason string"
 )
-BOOKING_STORE_SCHEMA = (
+BOOKING_SCHEMA = (
     "file string, line_no bigint, received_at timestamp, passengerId bigint, flightId bigint, "
     "from string, to string, date date"
 )
-QUARANTINE_SCHEMA = "file string, line_no bigint, line string, reason string"
+ARRIVAL_SCHEMA = "file string, received_at timestamp, last_day int, batch bigint"
+MARK_SCHEMA = "file string, batch bigint, first_day int"
+MONTHLY_SCHEMA = "Month smallint, numberOfFlights bigint"
+FLYERS_SCHEMA = "passengerId bigint, numberOfFlights bigint, firstName string, lastName string"
+MEMBER_SCHEMA = "flightId bigint, passengerId bigint"
+PAIR_SCHEMA = "flightId bigint, passenger1Id bigint, passenger2Id bigint"
+PAIR_COUNT_SCHEMA = "passenger1Id bigint, passenger2Id bigint, numberOfFlightsTogether bigint"
+DAILY_SCHEMA = "date date, on_time bigint, late bigint"
 
 
-def _start(stream, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = stream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def _start(
+    rows: DataFrame,
+    base: str,
+    checkpoint: str,
+    tables: Callable[[DataFrame, int], dict[str, DataFrame]],
+    once: bool,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that publishes the ``tables`` of every micro-batch in ``base``:
+    all that has arrived and then end (``once``), or every 30 seconds."""
 
+    def handle(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        claim(spark, base, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            publish(spark, base, number, lambda: tables(batch, number))
+        finally:
+            batch.unpersist()
 
-# --- stage 1: parse ---------------------------------------------------------------
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
-
-
-def parse_batch(batch: DataFrame) -> DataFrame:
-    """Typed data lines of one batch of whole delivered files."""
-    v = feed_plans.validated_lines(batch)
-    return v.select(
-        "file",
-        "line_no",
-        "received_at",
-        "kind",
-        parse_int64("passengerId").alias("passengerId"),
-        parse_int64("flightId").alias("flightId"),
-        "from",
-        "to",
-        "date",
-        "firstName",
-        "lastName",
-        "reason",
-        F.col("text").alias("_text"),
-    )
+def _loaded_tables(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+    lines = fp.validated_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    bookings = fp.booking_rows(lines)
+    typed = {name: parse_int64(name) for name in ("passengerId", "flightId")}
+    return {
+        "parsed": lines.withColumns(typed).select([field.split(" ")[0] for field in PARSED_SCHEMA.split(", ")]),
+        "bookings": bookings,
+        "quarantine": fp.rejected_lines(lines),
+        "audit": fp.file_reports(batch, lines),
+        "arrivals": bookings.groupBy("file", "received_at").agg(
+            F.unix_date(F.max("date")).alias("last_day"), F.lit(number).cast("bigint").alias("batch")
+        ),
+    }
 
 
-def start_parse(
+def start_loading(
     spark: SparkSession,
-    landing_dir: str,
-    out_dir: str,
+    landing: str,
+    loaded: str,
     checkpoint: str,
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stage 1: validate arriving files; write parsed lines, the accepted
-    booking rows and the quarantined lines under ``out_dir`` per batch."""
-    parsed_dir = os.path.join(out_dir, "parsed")
-    store_dir = os.path.join(out_dir, "bookings")
-    quarantine_dir = os.path.join(out_dir, "quarantine")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = parse_batch(batch).persist()
-        try:
-            write_epoch(parsed.drop("_text"), parsed_dir, epoch)
-            write_epoch(
-                parsed.where(F.col("reason").isNotNull()).select(
-                    "file", "line_no", F.col("_text").alias("line"), "reason"
-                ),
-                quarantine_dir,
-                epoch,
-            )
-            write_epoch(
-                parsed.where((F.col("kind") == fd.FLIGHTS) & F.col("reason").isNull()).select(
-                    "file",
-                    "line_no",
-                    "received_at",
-                    "passengerId",
-                    "flightId",
-                    normalise_code(F.col("from")).alias("from"),
-                    normalise_code(F.col("to")).alias("to"),
-                    iso_strict_date("date").alias("date"),
-                ),
-                store_dir,
-                epoch,
-            )
-        finally:
-            parsed.unpersist()
-
-    stream = read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
-    return _start(stream, checkpoint, once)
-
-
-def read_parsed_stream(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.readStream.schema(f"{PARSED_SCHEMA}, epoch bigint").parquet(os.path.join(out_dir, "parsed"))
+    """Validate arriving files and publish their rows in ``loaded``."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _start(reader.parquet(landing), loaded, checkpoint, _loaded_tables, once)
 
 
-def loaded_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The booking store written by stage 1."""
-    return read_epochs(spark, os.path.join(out_dir, "bookings"), BOOKING_STORE_SCHEMA).drop("epoch")
+def loaded_bookings(spark: SparkSession, loaded: str) -> DataFrame:
+    return read_batches(spark, loaded, "bookings", BOOKING_SCHEMA)
 
 
-def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, os.path.join(out_dir, "quarantine"), QUARANTINE_SCHEMA).drop("epoch")
+def quarantined_lines(spark: SparkSession, loaded: str) -> DataFrame:
+    return read_batches(spark, loaded, "quarantine", QUARANTINE_SCHEMA)
 
 
-# --- stage 2: monthly traffic ---------------------------------------------------
+def file_audit(spark: SparkSession, loaded: str) -> DataFrame:
+    """The load report of every file that has arrived."""
+    return read_batches(spark, loaded, "audit", AUDIT_SCHEMA)
 
 
-MONTHLY_SCHEMA = "Month smallint, numberOfFlights bigint"
+def _booking_lines(spark: SparkSession, loaded: str) -> DataFrame:
+    return stream_batches(spark, loaded, "parsed", PARSED_SCHEMA).where(F.col("kind") == fd.FLIGHTS)
 
 
-def start_monthly_counts(spark: SparkSession, out_dir: str, result_dir: str, checkpoint: str, once: bool = True):
-    """Running booking rows per month (characters 6-7 of the date text) over
-    every parsed booking line; the whole report is rewritten per batch."""
-    rows = read_parsed_stream(spark, out_dir).where(F.col("kind") == fd.FLIGHTS)
-    counts = rows.groupBy(month_from_characters("date").alias("Month")).agg(
+def start_monthly_counts(spark: SparkSession, loaded: str, result: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Booking lines per month (characters 6-7 of the date text); every micro-batch
+    publishes the whole report."""
+    counts = _booking_lines(spark, loaded).groupBy(month_from_characters("date").alias("Month")).agg(
         F.count(F.lit(1)).alias("numberOfFlights")
     )
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.coalesce(1), result_dir, epoch)
-
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, once)
+    return _start(counts, result, checkpoint, lambda batch, _: {"months": batch.coalesce(1)}, once, "complete")
 
 
-def monthly_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return latest_epoch(spark, result_dir, MONTHLY_SCHEMA).orderBy(F.col("Month").asc_nulls_first())
-
-
-# --- stage 2: frequent flyers ---------------------------------------------------
-
-
-FLYERS_SCHEMA = "passengerId bigint, numberOfFlights bigint, firstName string, lastName string"
+def monthly_counts_result(spark: SparkSession, result: str) -> DataFrame:
+    return read_latest(spark, result, "months", MONTHLY_SCHEMA).orderBy(F.col("Month").asc_nulls_first())
 
 
 def start_passenger_counts(
     spark: SparkSession,
-    out_dir: str,
+    loaded: str,
     passengers: DataFrame,
-    result_dir: str,
+    result: str,
     checkpoint: str,
     limit: int = 100,
     once: bool = True,
-):
-    """Running booking rows per passenger id (update mode: only changed
-    counts leave the state store); after each batch the top ``limit``
-    registered passengers are rewritten.
-
-    Counts only grow, so a passenger outside the previous top whose count did
-    not change cannot enter it: the new top is taken from the previous top
-    (without the changed ids) and the changed ids alone, and each batch costs
-    its own size plus ``limit`` rows whatever the history."""
-    rows = read_parsed_stream(spark, out_dir).where(
-        (F.col("kind") == fd.FLIGHTS) & F.col("passengerId").isNotNull()
-    )
-    counts = rows.groupBy("passengerId").agg(F.count(F.lit(1)).alias("numberOfFlights"))
-    top_dir = os.path.join(result_dir, "top")
-    register = passengers.where(F.col("passengerId").isNotNull())
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        previous = latest_epoch_before(batch.sparkSession, top_dir, FLYERS_SCHEMA, epoch)
-        changed = batch.join(register, "passengerId").select("passengerId", "numberOfFlights", "firstName", "lastName")
-        kept = previous.join(batch.select("passengerId"), "passengerId", "left_anti")
-        order = [F.desc("numberOfFlights"), F.asc("passengerId"), F.asc("firstName"), F.asc("lastName")]
-        top = top_k(kept.unionByName(changed), order, limit)
-        write_epoch(top.coalesce(1), top_dir, epoch)
+) -> StreamingQuery:
+    """Booking lines per passenger, of which every micro-batch publishes the top
+    ``limit`` registered ones.
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
+    Counts only grow, so a passenger outside the last top can enter it only with a
+    changed count: the new top comes from the last one and the changed counts."""
+    known = _booking_lines(spark, loaded).where(F.col("passengerId").isNotNull())
+    counts = known.groupBy("passengerId").agg(F.count(F.lit(1)).alias("numberOfFlights"))
+    order = [F.desc("numberOfFlights"), F.asc("passengerId"), F.asc("firstName"), F.asc("lastName")]
 
+    def tables(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        last = read_latest(batch.sparkSession, result, "top", FLYERS_SCHEMA)
+        changed = batch.join(passengers, "passengerId").select(last.columns)
+        unchanged = last.join(batch.select("passengerId"), "passengerId", "left_anti")
+        return {"top": top_k(unchanged.unionByName(changed), order, limit).coalesce(1)}
 
-def frequent_flyers_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return latest_epoch(spark, os.path.join(result_dir, "top"), FLYERS_SCHEMA)
+    return _start(counts, result, checkpoint, tables, once, "update")
 
 
-# --- stage 2: co-traveller pairs --------------------------------------------------
+def frequent_flyers_result(spark: SparkSession, result: str) -> DataFrame:
+    return read_latest(spark, result, "top", FLYERS_SCHEMA)
 
 
-PAIR_SCHEMA = "passenger1Id bigint, passenger2Id bigint"
-PAIR_COUNTS_SCHEMA = "passenger1Id bigint, passenger2Id bigint, numberOfFlightsTogether bigint"
+def start_flight_pairs(
+    spark: SparkSession, loaded: str, passengers: DataFrame, pairs: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Pairs of registered passengers on one flight, each once, when the second of
+    them arrives.
+
+    The checkpoint holds the manifests as single (flight, passenger) entries, so a
+    flight id that stands for very many rows is spread over all tasks."""
+    members = (
+        _booking_lines(spark, loaded)
+        .where(F.col("passengerId").isNotNull())
+        .join(registered_ids(passengers), "passengerId", "left_semi")
+        .select("flightId", "passengerId")
+        .dropDuplicates()
+    )
 
+    def tables(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        earlier = read_batches(batch.sparkSession, pairs, "members", MEMBER_SCHEMA)
+        return {"members": batch, "pairs": expand_pairs(batch).unionByName(pairs_between(batch, earlier))}
 
-def _new_pairs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Group state of one flight: its sorted member ids. New members pair with
-    every earlier member and with each other, each pair once."""
-    known = set(state.get[0]) if state.exists else set()
-    arrived = set()
-    for pdf in batches:
-        arrived.update(int(x) for x in pdf["passengerId"].dropna())
-    fresh = sorted(arrived - known)
-    if not fresh:
-        yield pd.DataFrame({"passenger1Id": pd.Series([], dtype="int64"), "passenger2Id": pd.Series([], dtype="int64")})
-        return
-    a, b = [], []
-    for i, p in enumerate(fresh):
-        for q in known:
-            a.append(min(p, q))
-            b.append(max(p, q))
-        for q in fresh[i + 1 :]:
-            a.append(p)
-            b.append(q)
-    state.update((sorted(known | set(fresh)),))
-    yield pd.DataFrame({"passenger1Id": pd.Series(a, dtype="int64"), "passenger2Id": pd.Series(b, dtype="int64")})
+    return _start(members, pairs, checkpoint, tables, once)
 
 
 def start_pair_counts(
-    spark: SparkSession,
-    out_dir: str,
-    passengers: DataFrame,
-    result_dir: str,
-    checkpoint: str,
-    once: bool = True,
-):
-    """Shared flights per pair of registered passengers as booking lines
-    arrive. Each flight's manifest lives in group state, so a flight spread
-    over several files is one manifest; pair counts live in a streaming
-    aggregation and changed counts are stored after each batch."""
-    registered = passengers.select("passengerId").where(F.col("passengerId").isNotNull()).distinct()
-    rows = (
-        read_parsed_stream(spark, out_dir)
-        .where((F.col("kind") == fd.FLIGHTS) & F.col("passengerId").isNotNull())
-        .join(registered, "passengerId", "left_semi")
-        .select("flightId", "passengerId")
-    )
-    pairs = rows.groupBy("flightId").applyInPandasWithState(
-        _new_pairs,
-        outputStructType=PAIR_SCHEMA,
-        stateStructType="members array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    counts = pairs.groupBy("passenger1Id", "passenger2Id").agg(
+    spark: SparkSession, pairs: str, result: str, checkpoint: str, more_than: int = 3, once: bool = True
+) -> StreamingQuery:
+    """Flights shared by each pair of ``start_flight_pairs``; a pair is published
+    when it shares more than ``more_than``, and whenever its count grows further."""
+    counts = stream_batches(spark, pairs, "pairs", PAIR_SCHEMA).groupBy(P1, P2).agg(
         F.count(F.lit(1)).alias("numberOfFlightsTogether")
     )
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, result_dir, epoch)
-
-    return _start(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
+    regular = counts.where(F.col("numberOfFlightsTogether") > more_than)
+    return _start(regular, result, checkpoint, lambda batch, _: {"pairs": batch}, once, "update")
 
 
-def pair_counts_result(spark: SparkSession, result_dir: str, more_than: int = 3) -> DataFrame:
-    latest = latest_per_key(spark, result_dir, PAIR_COUNTS_SCHEMA, ["passenger1Id", "passenger2Id"])
-    return latest.where(F.col("numberOfFlightsTogether") > more_than)
-
-
-# --- stage 2: register upserts ------------------------------------------------------
-
-
-CORRECTION_SCHEMA = (
-    "passengerId bigint, received_at timestamp, file string, line_no bigint, firstName string, lastName string"
-)
+def pair_counts_result(spark: SparkSession, result: str) -> DataFrame:
+    counts = read_batches(spark, result, "pairs", PAIR_COUNT_SCHEMA)
+    return counts.groupBy(P1, P2).agg(F.max("numberOfFlightsTogether").alias("numberOfFlightsTogether"))
 
 
 def start_register_upsert(
-    spark: SparkSession,
-    out_dir: str,
-    register: DataFrame,
-    result_dir: str,
-    checkpoint: str,
-    once: bool = True,
-):
-    """Newest accepted correction per passenger id (latest arrival, then file
-    name, then line) kept in the state store; each batch stores the ids it
-    changed with their newest correction. The register is the starting
-    register merged with the newest stored correction per id
-    (``register_result``), so an older correction arriving late never
-    overrides a newer one, and a batch costs its own size, not the register's.
-    """
-    rows = read_parsed_stream(spark, out_dir).where(
-        (F.col("kind") == fd.PASSENGERS) & F.col("reason").isNull()
-    )
-    newest = rows.groupBy("passengerId").agg(
-        F.max(F.struct("received_at", "file", "line_no", "firstName", "lastName")).alias("n")
-    ).select(
-        "passengerId",
-        F.col("n.received_at").alias("received_at"),
-        F.col("n.file").alias("file"),
-        F.col("n.line_no").alias("line_no"),
-        F.col("n.firstName").alias("firstName"),
-        F.col("n.lastName").alias("lastName"),
-    )
-    corrections_dir = os.path.join(result_dir, "corrections")
+    spark: SparkSession, loaded: str, passengers: DataFrame, result: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Every micro-batch publishes the register with all accepted corrections so far;
+    ``passengers`` is the register to start from."""
+    lines = stream_batches(spark, loaded, "parsed", PARSED_SCHEMA)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, corrections_dir, epoch)
+    def tables(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        return merged_register(batch.sparkSession, batch, passengers, result)
 
-    return _start(newest.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
+    return _start(fp.correction_rows(lines), result, checkpoint, tables, once)
 
 
-def register_result(spark: SparkSession, result_dir: str, register: DataFrame) -> DataFrame:
-    """The starting register merged with the newest stored correction per id."""
-    latest = latest_per_key(spark, os.path.join(result_dir, "corrections"), CORRECTION_SCHEMA, ["passengerId"])
-    return merge_register(register, latest)
+def register_result(spark: SparkSession, result: str) -> DataFrame:
+    return read_latest(spark, result, "register", REGISTER_SCHEMA)
 
 
-# --- stage 2: late bookings -----------------------------------------------------------
+def _late_marks(delay_days: int) -> Callable:
+    """The state function that gives every booking file its watermark: the latest
+    date of all earlier files less ``delay_days``. The state is that one date."""
 
+    def marks(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        files = pd.concat(list(parts)).sort_values(["received_at", "file"])
+        # Without an earlier file no date is late.
+        never = int(np.iinfo(np.int32).min) + delay_days
+        latest = np.maximum.accumulate(np.append(state.get[0] if state.exists else never, files["last_day"]))
+        state.update((int(latest[-1]),))
+        first_day = (latest[:-1] - delay_days).astype("int32")
+        yield pd.DataFrame({"file": files["file"].array, "batch": files["batch"].array, "first_day": first_day})
 
-DAILY_SCHEMA = "date date, on_time bigint, late bigint"
-WATERMARK_SCHEMA = "max_date date"
+    return marks
 
 
 def start_late_bookings(
-    spark: SparkSession,
-    out_dir: str,
-    result_dir: str,
-    checkpoint: str,
-    delay_days: int = 30,
-    once: bool = True,
-):
-    """Daily accepted booking rows by flight date, split into on-time and
-    late rows. Files are taken in order of arrival (received_at, then name);
-    the watermark in force for a file is the latest date of all earlier
-    files minus ``delay_days``; a row dated before it is late. The latest
-    date seen is carried from batch to batch in an epoch-versioned table.
-    Late rows are also written to their own table."""
-    rows = read_parsed_stream(spark, out_dir).where(
-        (F.col("kind") == fd.FLIGHTS) & F.col("reason").isNull()
+    spark: SparkSession, loaded: str, result: str, checkpoint: str, delay_days: int = 30, once: bool = True
+) -> StreamingQuery:
+    """Accepted bookings per flight date, on time and late. Files count in order of
+    arrival, then name; a row is late if its date lies more than ``delay_days``
+    before the latest date of all earlier files. Late rows have a table of their own."""
+    files = stream_batches(spark, loaded, "arrivals", ARRIVAL_SCHEMA)
+    marks = files.withColumn("all", F.lit(0)).groupBy("all").applyInPandasWithState(
+        _late_marks(delay_days), MARK_SCHEMA, "latest int", "append", GroupStateTimeout.NoTimeout
     )
-    state_dir = os.path.join(result_dir, "watermark")
-    daily_dir = os.path.join(result_dir, "daily")
-    late_dir = os.path.join(result_dir, "late_rows")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        prior = read_epochs(s, state_dir, WATERMARK_SCHEMA).where(F.col("epoch") < epoch)
-        carried = prior.agg(F.max("max_date")).first()[0]
-        dated = batch.select("file", "received_at", "line_no", iso_strict_date("date").alias("date")).persist()
-        try:
-            per_file = dated.groupBy("file", "received_at").agg(F.max("date").alias("file_max"))
-            order = Window.orderBy("received_at", "file").rowsBetween(Window.unboundedPreceding, -1)
-            earlier = F.max("file_max").over(order)
-            if carried is not None:
-                earlier = F.greatest(earlier, F.lit(carried))
-            marks = per_file.select("file", F.date_sub(earlier, delay_days).alias("watermark"))
-            tagged = dated.join(marks, "file").withColumn(
-                "is_late", F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))
-            )
-            daily = tagged.groupBy("date").agg(
-                F.count_if(~F.col("is_late")).alias("on_time"), F.count_if(F.col("is_late")).alias("late")
-            )
-            write_epoch(daily, daily_dir, epoch)
-            write_epoch(tagged.where("is_late").select("file", "line_no", "date", "watermark"), late_dir, epoch)
-            newest = dated.agg(F.max("date")).first()[0]
-            top = max([d for d in (carried, newest) if d is not None], default=None)
-            write_epoch(s.createDataFrame([(top,)], WATERMARK_SCHEMA), state_dir, epoch)
-        finally:
-            dated.unpersist()
 
-    return _start(rows.writeStream.foreachBatch(handle), checkpoint, once)
+    def tables(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        numbers = [row["batch"] for row in batch.select("batch").distinct().collect()]
+        rows = read_batches(batch.sparkSession, loaded, "bookings", BOOKING_SCHEMA, numbers)
+        marked = rows.join(batch, "file").withColumn("is_late", F.unix_date("date") < F.col("first_day"))
+        return {
+            "days": marked.groupBy("date").agg(
+                F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late")
+            ),
+            "late_rows": marked.where("is_late").select(rows.columns),
+        }
 
+    return _start(marks, result, checkpoint, tables, once)
 
-def late_bookings_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    daily = read_epochs(spark, os.path.join(result_dir, "daily"), DAILY_SCHEMA)
-    return daily.groupBy("date").agg(
-        F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late")
-    )
+
+def late_bookings_result(spark: SparkSession, result: str) -> DataFrame:
+    days = read_batches(spark, result, "days", DAILY_SCHEMA)
+    return days.groupBy("date").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))

@@ -57,7 +57,7 @@ def test_upsert_keeps_every_register_row_and_adds_new_ids(spark, sf_medium):
     f = read_feed_lines(spark, sf_medium)
     merged = feed.passenger_upsert(register, f)
     known = register.where(F.col("passengerId").isNotNull()).select("passengerId").distinct()
-    new_ids = feed.newest_corrections(f).join(known, "passengerId", "left_anti").count()
+    new_ids = feed.newest_corrections(feed.correction_rows(feed.validated_lines(f))).join(known, "passengerId", "left_anti").count()
     assert merged.count() == register.count() + new_ids
 
 

@@ -14,7 +14,8 @@ from contrail import queries
 # the per-task heavy-hitter summary, Spark ML) or run jobs while building
 # their plan (iterative graph reports, the forecast's calendar bound).
 PYTHON_BY_DESIGN = {"name_variants", "approx_heavy_flyers", "passenger_segments"}
-BUILDS_WITH_JOBS = {"travel_groups", "co_travel_pagerank", "route_reachability", "booking_volume_forecast"}
+BUILDS_WITH_JOBS = {"travel_groups", "co_travel_pagerank", "route_reachability", "route_reachability_by_month",
+                    "booking_volume_forecast", "load_deliveries"}
 TOP_K = ["frequent_flyers", "longest_run", "longest_run_itinerary", "busiest_days", "busiest_flights",
          "top_co_traveller_pairs", "frequent_flyers_csv", "longest_run_csv"]
 
