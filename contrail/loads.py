@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.schema import PASSENGER, conform
 from contrail.operators.lineage import written
 from contrail.plans import feed as fp
 from contrail.sources.batches import publish, published, read_batches, read_latest
@@ -46,13 +47,15 @@ def numbered(rows: DataFrame, last: int, lines_per_stretch: int = LINES_PER_STRE
 def stored_bookings(bookings: DataFrame, store: str) -> DataFrame:
     """The booking table ``bookings`` with all rows loaded into ``store``."""
     loaded = read_batches(bookings.sparkSession, store, "bookings", BOOKING_SCHEMA)
-    return bookings.select(loaded.columns).unionByName(loaded)
+    return conform(bookings, loaded.schema).unionByName(loaded)
 
 
 def stored_register(passengers: DataFrame, store: str) -> DataFrame:
     """The register as the last load left it; ``passengers`` before the first."""
     spark = passengers.sparkSession
-    return read_latest(spark, store, "register", REGISTER_SCHEMA) if published(spark, store) else passengers
+    if published(spark, store):
+        return read_latest(spark, store, "register", REGISTER_SCHEMA)
+    return conform(passengers, PASSENGER)
 
 
 def merged_register(spark: SparkSession, corrections: DataFrame, passengers: DataFrame, store: str) -> dict[str, DataFrame]:

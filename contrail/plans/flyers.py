@@ -149,9 +149,8 @@ def first_flight_cohorts(bookings: DataFrame) -> DataFrame:
 def unknown_passenger_bookings(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Ids booking flights but missing from the register, with their rows,
     distinct flights and first ``seq``."""
-    return (
+    flying = (
         bookings.where(F.col("passengerId").isNotNull())
-        .join(registered_ids(passengers), "passengerId", "left_anti")
         .groupBy("passengerId")
         .agg(
             row_count().alias("bookings"),
@@ -159,6 +158,7 @@ def unknown_passenger_bookings(bookings: DataFrame, passengers: DataFrame) -> Da
             F.min("seq").alias("first_seq"),
         )
     )
+    return flying.join(registered_ids(passengers), "passengerId", "left_anti")
 
 
 def passengers_never_flown(bookings: DataFrame, passengers: DataFrame) -> DataFrame:

@@ -166,7 +166,8 @@ def passenger_trips(bookings: DataFrame, max_gap_days: int = 7) -> DataFrame:
 def next_destination(bookings: DataFrame) -> DataFrame:
     """Predict each passenger's next destination with a first-order
     transition model learned from all consecutive leg pairs (destination of
-    one leg to destination of the next), ties to the smallest code."""
+    one leg to destination of the next), ties to the smallest code. Where nobody
+    flew on, the prediction and its support are null."""
     legs = passenger_legs(bookings)
     transitions = (
         legs_with_previous(legs)
