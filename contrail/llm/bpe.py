@@ -148,8 +148,9 @@ class Encoder:
 
 
 def encoded(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with its text replaced by the ids of its tokens. The driver
-    reads the vocabulary file at ``path``; a broadcast takes it to the tasks."""
+    """``docs`` with its text replaced by the ids of its tokens, as is a column
+    that has their name. The driver reads the vocabulary file at ``path``; a
+    broadcast takes it to the tasks."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(path))
     kept = [f for f in docs.schema.fields if f.name not in (text, ids)]
 
@@ -168,7 +169,9 @@ def encoded(docs: DataFrame, path: str, text: str = "text", ids: str = "token_id
 
 def decoded(tokens: DataFrame, path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``tokens`` with the text of its ids added: token strings, special ones
-    included, joined by single spaces. Null ids give a null text."""
+    included, joined by single spaces. Null ids give a null text. A column named
+    ``text`` is replaced."""
+    tokens = tokens.drop(text)
     vocabulary = tokens.sparkSession.sparkContext.broadcast(Vocabulary(path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,8 @@ trained with numpy on a bounded sample of labelled texts.
 A filter over one-hot bytes is a sum of table rows, one per place; the tables of
 two neighbouring places are joined into one that two bytes index.
 
-Null texts and texts without a letter are ``und`` with score 0.
+Null texts and texts without a letter are ``und`` with score 0. So is every text
+if no row has both a text and a language to learn from.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table
+from contrail.llm.tables import read_table, unused_prefix
 from contrail.llm.words import slices, text_bytes
 from contrail.operators.lineage import written
 
@@ -127,7 +128,7 @@ def trained_network(docs: DataFrame, texts_per_language: int = 1000, windows_per
     """A network trained on about ``texts_per_language`` labelled texts of each
     language outside the held-out fifth, with evenly spread windows of each.
     Both numbers bound what reaches the driver, whatever the size of ``docs``."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id"))
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id"))
     # Written, so that the join knows how small it is and no text is shuffled.
     counts = written(labelled.groupBy(F.col("lang").alias("_lang")).count(), "language-counts")
     share = (F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5) * F.col("count")
@@ -158,15 +159,17 @@ def trained_network(docs: DataFrame, texts_per_language: int = 1000, windows_per
 
 
 def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, from all windows of each text."""
+    """``docs`` with ``lang_pred`` and ``score``, from all windows of each text.
+    Columns of these two names are replaced."""
     model = docs.sparkSession.sparkContext.broadcast(network)
-    names = docs.columns
+    docs = docs.drop("lang_pred", "score")
+    names, known_letters = docs.columns, f"{unused_prefix(docs)}letters"
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = model.value
         for batch in batches:
-            known = batch.column("_letters").to_numpy(zero_copy_only=False)
+            known = batch.column(known_letters).to_numpy(zero_copy_only=False)
             languages, scores = [], []
             for at, part in slices(batch.column("text")):
                 windows, first = byte_windows(*text_bytes(part))
@@ -180,7 +183,7 @@ def with_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(languages, pa.string()), pa.array(scores)], [*names, "lang_pred", "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.withColumn("_letters", letters).mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return docs.withColumn(known_letters, letters).mapInArrow(predict, f"{schema}, lang_pred string, score double")
 
 
 def languages_query(spark: SparkSession, folder: str) -> DataFrame:

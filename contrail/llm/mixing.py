@@ -8,7 +8,9 @@ of the block numbers, once through all of them before any is taken again, and
 the slots are joined with the texts by block number.
 
 A word is a run of characters other than ASCII white space. The same input gives
-the same mix. Null and empty texts have no words and take no part.
+the same mix. Null and empty texts have no words and take no part; nor do rows
+without an id, which could not be found again. Rows without a source form one of
+their own. Rows with the same id count as one document in the plan.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, with_offsets
+from contrail.llm.tables import read_table, unused_prefix, with_offsets
 from contrail.llm.words import text_bytes, word_starts
 from contrail.operators.lineage import written
 
@@ -149,7 +151,9 @@ def mixed(
     """The plan of the mix, the documents as ``(doc_id, source, size)``, and the
     word runs taken: ``(doc_id, start, stop, copies)``. ``docs`` holds
     ``doc_id``, ``source`` and ``text``. Only one row per source reaches the driver."""
-    rows = written(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
+    named = docs.where(F.col("doc_id").isNotNull())
+    sizes = named.select("doc_id", "source", word_count("text").alias("size"))
+    rows = written(sizes.dropDuplicates(["doc_id"]), "mix-sizes")
     totals = {r["source"]: int(r["n"]) for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     plan = drawn_plan(totals, weights, shards, seed)
     # Written, so that the join plans with its true size and not the plan's.
@@ -164,23 +168,24 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     """The mix as documents: ``docs`` with ``text`` cut to the words taken, one
     row for each time they are taken. White space between them is kept."""
     _, _, taken = mixed(docs, weights, shards, seed)
-    names = docs.columns
+    names, own = docs.columns, unused_prefix(docs)
     runs = (
-        taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .groupBy(F.col("doc_id").alias("_id"), "_copy")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_runs"))
+        taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .groupBy(F.col("doc_id").alias(f"{own}id"), "copy")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(f"{own}runs"))
+        .drop("copy")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for i, kept in enumerate(batch.column("_runs").to_pylist()):
+            for i, kept in enumerate(batch.column(f"{own}runs").to_pylist()):
                 data, at = text_bytes(batch.column("text").slice(i, 1))
                 starts, raw = np.append(word_starts(data, at)[0], len(data)), data.tobytes()
                 texts.append(b"".join(raw[starts[r["start"]] : starts[r["stop"]]] for r in kept).decode())
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
 
-    joined = docs.join(runs, docs["doc_id"] == runs["_id"]).select(*[docs[n] for n in names], "_runs")
+    joined = docs.join(runs, F.col("doc_id") == F.col(f"{own}id")).select(*names, f"{own}runs")
     return joined.mapInArrow(cut, docs.schema)
 
 

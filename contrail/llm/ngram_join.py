@@ -14,7 +14,8 @@ shingles, with Bayesian pruning of candidate pairs.
    turns into rows for all of its pairs.
 
 Null texts and texts without a word link with nothing. A text of one to four
-words counts as a single shingle.
+words counts as a single shingle. A row without an id is never its class's first,
+unless it stands alone.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table
+from contrail.llm.tables import merge_labels, read_table
 from contrail.llm.words import MinHash, shingle_hashes, slices, text_bytes, word_hashes
 from contrail.operators.graph import connected_components
 from contrail.operators.lineage import written
@@ -105,17 +106,6 @@ def _pairs(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def _merge(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Give linked rows the smallest label among them."""
-    while True:
-        least = np.minimum(label[left], label[right])
-        if (least == label[left]).all() and (least == label[right]).all():
-            return
-        np.minimum.at(label, left, least)
-        np.minimum.at(label, right, least)
-        label[:] = label[label]
-
-
 def _blocked(members: DataFrame, bucket: str, node: str) -> DataFrame:
     """``members`` of a bucket dealt into blocks of bounded size, each met with
     each: adds ``group`` (a pair of blocks), ``mine`` and ``one_block``."""
@@ -170,7 +160,7 @@ def candidate_groups(
         for table in _whole_buckets(batches):
             ids, label = table.column("node").to_numpy(), np.arange(table.num_rows)
             for _, left, right in pruning(table):
-                _merge(label, left, right)
+                merge_labels(label, left, right)
             linked = np.flatnonzero(label != np.arange(len(label)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], ["a", "b"])
 
@@ -235,7 +225,7 @@ def verified_links(nodes: DataFrame, size: int = BANDS * ROWS, threshold: float
                     a, b = a[similar], b[similar]
                     np.add.at(linked, a, copies[b])
                     np.add.at(linked, b, copies[a])
-                    _merge(label, a, b)
+                    merge_labels(label, a, b)
             found = np.flatnonzero(linked)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[found]), pa.array(linked[found]), pa.array(ids[label[found]])], ["node", "linked", "towards"]
@@ -285,7 +275,7 @@ def near_copies(
             F.coalesce("component", "node", "doc_id").alias("class_id"),
             (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
         )
-        .withColumn("kept", F.col("class_id") == F.col("doc_id"))
+        .withColumn("kept", F.col("class_id").eqNullSafe(F.col("doc_id")))
     )
 
 

@@ -17,8 +17,9 @@ of 25 words, not a line. Hashing all of them would be too much; instead
    document with the smallest id that holds it. Connected components over the
    matching runs number the clusters of passages.
 
-Null texts and texts of fewer than ``min_words`` words never lose anything.
-Repeats within one document stay.
+Null texts, texts of fewer than ``min_words`` words and rows without an id never
+lose anything. Repeats within one document stay, and rows with the same id count
+as one document.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table
+from contrail.llm.tables import read_table, unused_prefix
 from contrail.llm.words import FACTOR, MinHash, mixed, slices, text_bytes, word_hashes, word_starts
 from contrail.operators.graph import connected_components
 from contrail.operators.lineage import written
@@ -99,7 +100,7 @@ def paragraphs(docs: DataFrame, bands: int = 1, rows: int = 2) -> DataFrame:
                     ["doc_id", "start", "key"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, start int, key long")
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(choose, "doc_id long, start int, key long")
 
 
 def _matching_runs(mine: np.ndarray, other: np.ndarray, shift: int) -> Iterator[tuple[int, int]]:
@@ -211,14 +212,16 @@ def passage_clusters(runs: DataFrame) -> DataFrame:
 
 def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` with the given word runs cut from ``text``, and the number of
-    words cut as ``removed_words``. Other columns stay as they are."""
-    names = docs.columns
-    spans = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "stop")).alias("_runs"))
+    words cut as ``removed_words``, which replaces a column of that name. Other
+    columns stay as they are."""
+    docs = docs.drop("removed_words")
+    names, own = docs.columns, unused_prefix(docs)
+    spans = runs.groupBy(F.col("doc_id").alias(f"{own}id")).agg(F.collect_set(F.struct("start", "stop")).alias(f"{own}runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column("text").to_pylist(), []
-            for i, spans in enumerate(batch.column("_runs").to_pylist()):
+            for i, spans in enumerate(batch.column(f"{own}runs").to_pylist()):
                 lost = joined_runs([(s["start"], s["stop"]) for s in spans or []])
                 removed.append(sum(stop - start for start, stop in lost))
                 if lost:
@@ -233,16 +236,17 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], [*names, "removed_words"])
 
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left").select(*[docs[n] for n in names], "_runs")
+    joined = docs.join(spans, F.col("doc_id") == F.col(f"{own}id"), "left").select(*names, f"{own}runs")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return joined.mapInArrow(cut, f"{schema}, removed_words int")
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with passages of earlier documents removed; adds
-    ``removed_words`` and ``clusters`` (null where nothing was removed)."""
+    ``removed_words`` and ``clusters`` (null where nothing was removed), in place
+    of columns of these names."""
     runs = written(repeated_runs(docs, min_words), "repeated-runs")
-    return without_runs(docs, runs).join(passage_clusters(runs), "doc_id", "left")
+    return without_runs(docs.drop("clusters"), runs).join(passage_clusters(runs), "doc_id", "left")
 
 
 def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ Rows of an old shard are then laid end to end, large ones first, and cut into
 these transfers. Cuts thus fall among small rows, and new shards end up nearly
 equal however long single rows are.
 
-Only shard totals reach the driver. A null text has no bytes of its own.
+Only shard totals reach the driver. A null text has no bytes of its own. Repeated
+rows, and rows without an id, are placed like any others.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import deque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, with_offsets
+from contrail.llm.tables import read_table, unused_prefix, with_offsets
 from contrail.operators.lineage import written
 
 ROW_BYTES = 16
@@ -62,13 +63,15 @@ def cheapest_flow(supply: list[int], demand: list[int]) -> dict[tuple[int, int],
 
 def resharded(rows: DataFrame, shards: int, even: float = 0.001) -> DataFrame:
     """``rows`` (``doc_id``, ``size``, ``old_shard`` from 0, and any others) with
-    the new ``shard`` and the row's ``slot`` in it, without gaps from 0.
+    the new ``shard`` and the row's ``slot`` in it, without gaps from 0; columns
+    of these two names are replaced. No rows give no rows.
 
     New shards get equal numbers of bytes. Rows above ``even`` of a shard's
     capacity are laid down by size before all others, which follow by the hash of
     their id.
     """
-    rows = written(rows, "shard-rows")
+    rows = written(rows.drop("shard", "slot"), "shard-rows")
+    own = unused_prefix(rows)
     totals = {i: int(n) for i, n in rows.groupBy("old_shard").agg(F.sum("size")).collect()}
     supply = [totals.get(i, 0) for i in range(max(totals, default=-1) + 1)]
     total = sum(supply)
@@ -78,18 +81,18 @@ def resharded(rows: DataFrame, shards: int, even: float = 0.001) -> DataFrame:
     for (i, j), amount in sorted(cheapest_flow(supply, demand).items(), key=lambda move: (move[0][0] != move[0][1], move)):
         cuts.append((i, j, at[i], at[i] + amount))
         at[i] += amount
-    transfers = rows.sparkSession.createDataFrame(cuts, "_old int, shard int, _from long, _to long")
+    transfers = rows.sparkSession.createDataFrame(cuts, f"{own}old int, shard int, {own}from long, {own}to long")
     spread = F.xxhash64("doc_id")
     large = F.when(F.col("size") > F.lit(even * total / shards), F.col("size")).otherwise(0)
-    middle = F.col("offset") + F.floor(F.col("size") / 2)
+    middle = F.col(f"{own}offset") + F.floor(F.col("size") / 2)
+    there = (F.col("old_shard") == F.col(f"{own}old")) & (middle >= F.col(f"{own}from")) & (middle < F.col(f"{own}to"))
     placed = written(
-        with_offsets(rows, ["old_shard"], [-large, spread], "size")
-        .join(transfers, (F.col("old_shard") == F.col("_old")) & (middle >= F.col("_from")) & (middle < F.col("_to")))
-        .drop("_old", "_from", "_to", "offset")
-        .withColumn("_one", F.lit(1)),
+        with_offsets(rows, ["old_shard"], [-large, spread], "size", f"{own}offset")
+        .join(transfers, there)
+        .select(*rows.columns, "shard", F.lit(1).alias(f"{own}one")),
         "shard-moves",
     )
-    return with_offsets(placed, ["shard"], [F.col("old_shard"), spread], "_one").withColumnRenamed("offset", "slot").drop("_one")
+    return with_offsets(placed, ["shard"], [F.col("old_shard"), spread], f"{own}one", "slot").drop(f"{own}one")
 
 
 def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str) -> None:

@@ -1,10 +1,11 @@
-"""Helpers shared by the training-data operators: sharding by order, and running
-offsets without a global window."""
+"""Helpers shared by the training-data operators: sharding by order, running
+offsets without a global window, and groups of linked rows within a task."""
 
 from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def unused_prefix(*frames: DataFrame) -> str:
+    """Underscores that no column name begins with, for columns an operator adds
+    for itself and drops again."""
+    prefix = "_"
+    while any(name.startswith(prefix) for frame in frames for name in frame.columns):
+        prefix += "_"
+    return prefix
+
+
+def merge_labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the groups of linked rows. ``label`` holds each row's group, named by
+    its smallest row; it starts as ``arange`` and takes any number of lots of links."""
+    while (label[left] != label[right]).any():
+        a, b = label[left], label[right]
+        least = np.minimum(a, b)
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        while (label[label] != label).any():
+            label[:] = label[label]
+
+
 def sharded(df: DataFrame, order: list[str], rows_per_shard: int, name: str) -> tuple[DataFrame, int]:
     """``df`` with a column ``shard``: neighbours in ``order`` share a shard of
     about ``rows_per_shard`` rows. Also the number of shards."""
@@ -24,7 +46,9 @@ def sharded(df: DataFrame, order: list[str], rows_per_shard: int, name: str) ->
     return ordered, (ordered.agg(F.max("shard")).first()[0] or 0) + 1
 
 
-def with_offsets(df: DataFrame, line: list[str], order: list[Column], size: str, rows_per_block: int = 5_000) -> DataFrame:
+def with_offsets(
+    df: DataFrame, line: list[str], order: list[Column], size: str, offset: str = "offset", rows_per_block: int = 5_000
+) -> DataFrame:
     """Lay the rows of every ``line`` (say, a source) end to end and add each
     row's start as ``offset``.
 
@@ -32,26 +56,28 @@ def with_offsets(df: DataFrame, line: list[str], order: list[Column], size: str,
     deals the rows of a line into blocks. Sums are taken per block first, so no
     task sees a whole line, however large it is.
     """
+    own = unused_prefix(df)
     *lead, spread = order
     blocks = max(1, -(-df.count() // rows_per_block))
-    lead_names = [f"_order{i}" for i in range(len(lead))]
+    lead_names = [f"{own}order{i}" for i in range(len(lead))]
     # The high bits of the hash number the blocks, so blocks follow the order.
     block = F.floor((spread.cast("double") / 2.0**64 + 0.5) * blocks)
     df = df.select(
-        "*", *[c.alias(n) for c, n in zip(lead, lead_names)], F.least(block, F.lit(blocks - 1)).alias("_block"), spread.alias("_spread")
+        "*",
+        *[c.alias(n) for c, n in zip(lead, lead_names)],
+        F.least(block, F.lit(blocks - 1)).alias(f"{own}block"),
+        spread.alias(f"{own}spread"),
     )
-    key = [*line, *lead_names, "_block"]
-    totals = df.groupBy(*key).agg(F.sum(size).alias("_total"))
-    before = Window.partitionBy(*line).orderBy(*lead_names, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    key = [*line, *lead_names, f"{own}block"]
+    totals = df.groupBy(*key).agg(F.sum(size).alias(f"{own}total"))
+    before = Window.partitionBy(*line).orderBy(*lead_names, f"{own}block").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(
-        *[F.col(k).alias(f"_s{i}") for i, k in enumerate(key)], F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")
-    )
-    same = [F.col(k).eqNullSafe(F.col(f"_s{i}")) for i, k in enumerate(key)]
-    within = Window.partitionBy(*key).orderBy("_spread", *[c for c in ("doc_id",) if c in df.columns])
-    running = F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, -1))
-    ranked = df.withColumn("_within", F.coalesce(running, F.lit(0)))
-    return (
-        ranked.join(starts, on=same)
-        .withColumn("offset", (F.col("_start") + F.col("_within")).cast("long"))
-        .drop("_within", "_start", "_block", "_spread", *lead_names, *[f"_s{i}" for i in range(len(key))])
+        *[F.col(k).alias(f"{own}s{i}") for i, k in enumerate(key)],
+        F.coalesce(F.sum(f"{own}total").over(before), F.lit(0)).alias(f"{own}start"),
     )
+    same = [F.col(k).eqNullSafe(F.col(f"{own}s{i}")) for i, k in enumerate(key)]
+    within = Window.partitionBy(*key).orderBy(f"{own}spread", *[c for c in ("doc_id",) if c in df.columns])
+    running = F.coalesce(F.sum(size).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = df.withColumn(f"{own}within", running).join(starts, on=same)
+    start = (F.col(f"{own}start") + F.col(f"{own}within")).cast("long")
+    return placed.withColumn(offset, start).drop(*[name for name in placed.columns if name.startswith(own)])

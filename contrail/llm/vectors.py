@@ -3,7 +3,9 @@
 ``linked_vectors`` finds every pair at or above a cosine with int8 tile products:
 each vector is quantised to 8 bits with a known error bound, tiles of vectors
 are multiplied in that form, and only pairs whose bound reaches the threshold
-are computed again in double precision.
+are computed again in double precision. Tasks count the links of every vector and
+pass on a spanning forest, so a large group of near copies never turns into rows
+for all of its pairs.
 
 ``top_products`` answers inner-product queries with a pivot-distance index:
 vectors are keyed by their nearest pivot and their distance to it, each query
@@ -16,17 +18,20 @@ cosines neither do zero vectors. Vectors are compared within equal dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import read_table, sharded
+from contrail.llm.tables import merge_labels, read_table, sharded
 from contrail.operators.graph import connected_components
 from contrail.operators.lineage import written
 
 TILE = 4096
 STRIP = 512
+PAIRS_AT_ONCE = 1 << 16
 
 
 def usable(vector: Column | str) -> Column:
@@ -51,15 +56,14 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.float32), scale, error * (1 + 1e-9) + 1e-12
 
 
-def similar_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of all pairs between two sets of vectors whose cosine is at
-    least ``threshold``."""
+    least ``threshold``, in bounded lots."""
     left, right = left.astype(np.float64), right.astype(np.float64)
     unit = left / np.linalg.norm(left, axis=1, keepdims=True)
     other = right / np.linalg.norm(right, axis=1, keepdims=True)
     whole, scale, error = quantised(unit)
     other_whole, other_scale, other_error = quantised(other)
-    found = []
     for i in range(0, len(unit), STRIP):
         rows = slice(i, i + STRIP)
         # x.y = x'.y' + x'.dy + dx.y with |x'| <= 1 + |dx| and |y| = 1. Divided
@@ -68,9 +72,10 @@ def similar_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tupl
         worst = error[rows].max()
         least = (threshold - worst - (1 + worst) * other_error) / other_scale * (1 - 1e-6)
         a, b = np.nonzero(product * scale[rows, None].astype(np.float32) >= least.astype(np.float32) - np.float32(1e-3))
-        exact = np.einsum("ij,ij->i", unit[a + i], other[b]) >= threshold
-        found.append((a[exact] + i, b[exact]))
-    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+        for lot in range(0, len(a), PAIRS_AT_ONCE):
+            x, y = a[lot : lot + PAIRS_AT_ONCE] + i, b[lot : lot + PAIRS_AT_ONCE]
+            exact = np.einsum("ij,ij->i", unit[x], other[y]) >= threshold
+            yield x[exact], y[exact]
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -84,34 +89,37 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
     tiles = max(1, -(-nodes.count() // TILE))
     tiled = nodes.select(
-        "node", "embedding", F.size("embedding").alias("width"), F.pmod(F.xxhash64("node"), F.lit(tiles)).alias("tile")
+        "node", "copies", "embedding", F.size("embedding").alias("width"), F.pmod(F.xxhash64("node"), F.lit(tiles)).alias("tile")
     )
     left = tiled.withColumn("other", F.explode(F.sequence("tile", F.lit(tiles - 1))))
     right = tiled.withColumnRenamed("tile", "other").withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), "other")))
 
     def multiply(mine: pa.Table, others: pa.Table) -> pa.Table:
-        a, b = np.empty(0, np.int64), np.empty(0, np.int64)
-        if mine.num_rows and others.num_rows:
-            x, y = similar_pairs(_matrix(mine["embedding"], np.float64), _matrix(others["embedding"], np.float64), threshold)
-            a, b = mine["node"].to_numpy()[x], others["node"].to_numpy()[y]
+        if not mine.num_rows or not others.num_rows:
+            return pa.table({name: np.empty(0, np.int64) for name in ("node", "linked", "towards")})
+        itself = mine["tile"][0].as_py() == mine["other"][0].as_py()
+        both = mine if itself else pa.concat_tables([mine, others])
+        ids, copies = both["node"].to_numpy(), both["copies"].to_numpy()
+        first = 0 if itself else mine.num_rows
+        vectors = _matrix(both["embedding"], np.float64)
+        label, linked = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for a, b in similar_pairs(vectors[: mine.num_rows], vectors[first:], threshold):
             # A tile against itself finds each pair twice.
-            once = a < b if mine["tile"][0].as_py() == others["other"][0].as_py() else a != b
-            a, b = a[once], b[once]
-        return pa.table({"a": a, "b": b})
+            once = a < b + first
+            a, b = a[once], b[once] + first
+            np.add.at(linked, a, copies[b])
+            np.add.at(linked, b, copies[a])
+            merge_labels(label, a, b)
+        found = np.flatnonzero(linked)
+        return pa.table({"node": ids[found], "linked": linked[found], "towards": ids[label[found]]})
 
     key = ["width", "tile", "other"]
     links = written(
-        left.groupBy(*key).cogroup(right.select(*left.columns).groupBy(*key)).applyInArrow(multiply, "a long, b long"),
+        left.groupBy(*key).cogroup(right.select(*left.columns).groupBy(*key)).applyInArrow(multiply, "node long, linked long, towards long"),
         "vector-links",
     )
-    copies = nodes.select(F.col("node").alias("b"), "copies")
-    degree = (
-        links.union(links.select("b", "a"))
-        .join(copies, "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.sum("copies").alias("linked"))
-    )
-    found = nodes.join(degree, "node", "left").join(connected_components(links, "a", "b"), "node", "left")
+    degree = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+    found = nodes.join(degree, "node", "left").join(connected_components(links, "node", "towards"), "node", "left")
     return (
         rows.join(found, "embedding", "left")
         .select(

@@ -11,6 +11,7 @@ from contrail.llm.chat import chat_digests, formatted_chats, parsed_turns, text_
 from contrail.llm.mixing import capped_targets, mixed, mixed_documents, permuted
 from contrail.llm.pages import main_texts
 from contrail.llm.sharding import cheapest_flow, resharded, rewrite_affected
+from contrail.llm.tables import merge_labels
 from contrail.llm.vectors import linked_vectors, top_products
 
 
@@ -28,6 +29,28 @@ def test_linked_vectors_equal_brute_force(spark):
     assert found[65]["component_id"] == 0
 
 
+def test_large_group_of_near_vectors_over_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr("contrail.llm.vectors.TILE", 100)
+    r = np.random.default_rng(4)
+    vectors = np.concatenate([np.ones((500, 8)) + r.normal(scale=0.15, size=(500, 8)), r.normal(size=(200, 8))])
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    component = np.arange(700)
+    while (least := np.where(near, component, 700).min(axis=1)).tolist() != component.tolist():
+        component = least
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [x["n_links"] for x in found] == (near.sum(axis=1) - 1).tolist()
+    assert [x["component_id"] for x in found] == component.tolist()
+
+
+def test_labels_keep_links_of_earlier_lots():
+    label = np.arange(9)
+    for left, right in [([5, 5], [7, 8]), ([2], [8]), ([3, 4], [4, 6])]:
+        merge_labels(label, np.array(left), np.array(right))
+    assert label.tolist() == [0, 1, 2, 3, 3, 2, 3, 2, 2]
+
+
 def test_top_products_equal_brute_force(spark):
     r = np.random.default_rng(2)
     v = r.integers(-20, 20, size=(400, 6))
