@@ -44,9 +44,9 @@ CONTAINERS = frozenset("article aside body div footer form header main nav secti
 # Elements and words of class names that mark what is not the article.
 ASIDE = frozenset("nav footer aside form menu dialog button".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer form menu "
-    "modal nav navbar navigation newsletter notice notices popup promo related replies search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies disclaimer disqus footer form menu modal nav navbar navigation newsletter notice notices popup promo related "
+    "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 HEADERS = frozenset(["header", "masthead"])
 ARTICLE = frozenset(["article", "main"])
@@ -94,7 +94,8 @@ def page_blocks(page: str) -> Iterator[tuple[str, str]]:
                     if stack[i][0] in CONTAINERS:
                         break
                 names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
-                words = sorted(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
+                # "c2" is a name of its own; the number in "post-1234" is the page's.
+                words = sorted(set(re.findall(r"[a-z]+(?:\d{1,2}(?!\d))?", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
                 stack.append((tag, ".".join([tag, *words])))
                 yield role(), ""
     pieces.append(page[at:])
@@ -106,6 +107,7 @@ def beside_article(role: str) -> bool:
     inside = False
     for step in role.split("/"):
         tag, *names = step.split(".")
+        names = [name.rstrip("0123456789") for name in names]
         if tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (not inside and not HEADERS.isdisjoint([tag, *names])):
             return True
         inside |= tag in ARTICLE
@@ -115,7 +117,8 @@ def beside_article(role: str) -> bool:
 def article_slots(letters: dict[str, int]) -> list[str]:
     """The slots of the article among a template's roles, given how many letters
     stand in each: all within ``article`` or ``main``, or else within the
-    deepest element that still holds most of the remaining text."""
+    deepest element that still holds most of the remaining text, with the page's
+    first-level headings around it."""
     rest = {role: n for role, n in letters.items() if not beside_article(role)}
     marked = [role for role in rest if not ARTICLE.isdisjoint(step.split(".")[0] for step in role.split("/"))]
     if sum(rest[role] for role in marked):
@@ -129,7 +132,9 @@ def article_slots(letters: dict[str, int]) -> list[str]:
                 within[path] = within.get(path, 0) + n
     most = [path for path, n in within.items() if 2 * n > sum(rest.values())]
     top = max(most, key=lambda path: path.count("/"), default="")
-    return [role for role in rest if role == top or role.startswith(f"{top}/") or not top]
+    return [
+        role for role in rest if not top or f"{role}/".startswith(f"{top}/") or role.rpartition("/")[2].split(".")[0] == "h1"
+    ]
 
 
 def main_text(page: str | None, template: dict[str, bool]) -> str:

@@ -130,6 +130,16 @@ def test_main_text_leaves_the_template_out(spark):
     assert found[20] == found[21] == "" and found[22] == "just text <"
 
 
+def test_article_among_containers_without_telling_names(spark):
+    page = (
+        '<body><div class="c1"><ul><li>Home</li><li>About</li></ul></div><div class="page"><h1>Title {0}</h1><div class="c2" id="post-{0}">'
+        '<p>A long paragraph about the number {0}</p><p>More of it</p></div></div><div class="c3"><p>Read our terms</p></div></body>'
+    )
+    rows = [(i, f"http://a.example/{i}", page.format(1000 + i)) for i in range(30)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 7").first()
+    assert found["text"] == "Title 1007\nA long paragraph about the number 1007\nMore of it"
+
+
 def test_chats_read_back(spark):
     # Chat turns made up to clash with the format's own marks.
     turns = [
