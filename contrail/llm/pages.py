@@ -1,25 +1,28 @@
 """Main text of web pages by deduced page templates.
 
-Pages of one host come from few templates. For each host
-
-1. every block element of its pages gets a role, its path of element names and
-   classes; the roles' numbers on each page are their occurrence vectors;
-2. roles with equal vectors form an equivalence class. Classes found on enough
-   pages of the host are valid and nest along their paths into the template;
-   markup of rarer roles belongs to the slot around it;
-3. the template's slots that hold the article are chosen once for the host, and
-   what stands in them is extracted from every page.
-
-Vectors are compared by an order-free hash, so that even a host with a third of
-all pages is summed up in partial aggregates.
+Pages of one host come from few templates. Pages with the same containers share
+a layout, however few they are, and each layout gets a template of its own:
+
+1. the tokens of a template are block elements, named by their path of element
+   names and classes (their role), and the texts in them. A text that occurs on
+   just the pages its element occurs on is equivalent to it, and so is part of
+   the template. This is looked up over all pages of the host;
+2. elements whose text varies are the template's slots, nested by their paths;
+3. the slots that hold the article are chosen once for the layout, and what
+   stands in them is extracted from every page. Only this choice looks at names.
+
+Whether a text varies shows in the smallest and largest hash of an element's
+texts, so even a host with a third of all pages is summed up in partial
+aggregates.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +53,10 @@ ASIDE_NAMES = frozenset(
 )
 HEADERS = frozenset(["header", "masthead"])
 ARTICLE = frozenset(["article", "main"])
+# Elements that make up a layout; lists and tables come and go with the text.
+FRAME = frozenset("article aside body div footer form header main nav section".split())
+# Pages that must agree before a text counts as the template's.
+SUPPORT = 3
 
 
 def page_blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -102,119 +109,156 @@ def page_blocks(page: str) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
-def beside_article(role: str) -> bool:
-    """Whether a role lies in a menu, footer, notice or the like."""
+def page_layout(roles: Iterator[str]) -> int:
+    """A number for the set of containers among a page's roles."""
+    frame = sorted({role for role in roles if role.rpartition("/")[2].split(".")[0] in FRAME})
+    return int.from_bytes(blake2b("\n".join(frame).encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def elements(role: str) -> list[str]:
+    """The roles of all elements around a role, and the role itself."""
+    steps = role.split("/")
+    return ["/".join(steps[: i + 1]) for i in range(len(steps))]
+
+
+def beside_article(role: str, unnamed: set[str]) -> bool:
+    """Whether a role lies in a menu, footer, notice or the like. The names of
+    the elements in ``unnamed`` say nothing."""
     inside = False
-    for step in role.split("/"):
-        tag, *names = step.split(".")
+    for element in elements(role):
+        tag, *names = element.rpartition("/")[2].split(".")
         names = [name.rstrip("0123456789") for name in names]
-        if tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (not inside and not HEADERS.isdisjoint([tag, *names])):
+        if element in unnamed:
+            told = tag in ASIDE and tag != "form"
+        else:
+            told = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (not inside and not HEADERS.isdisjoint([tag, *names]))
+        if told:
             return True
         inside |= tag in ARTICLE
     return False
 
 
-def article_slots(letters: dict[str, int]) -> list[str]:
-    """The slots of the article among a template's roles, given how many letters
-    stand in each: all within ``article`` or ``main``, or else within the
-    deepest element that still holds most of the remaining text, with the page's
-    first-level headings around it."""
-    rest = {role: n for role, n in letters.items() if not beside_article(role)}
-    marked = [role for role in rest if not ARTICLE.isdisjoint(step.split(".")[0] for step in role.split("/"))]
-    if sum(rest[role] for role in marked):
+def article_slots(letters: dict[str, int], fixed: set[str]) -> list[str]:
+    """The slots of the article among a layout's roles, given how many letters
+    stand in each and which hold the template's own text: all within ``article``
+    or ``main``, or else within the deepest element that still holds most of the
+    remaining text, with the page's first-level headings around it."""
+    slots = {role: n for role, n in letters.items() if n and role not in fixed}
+    if 2 * sum(slots.values()) < sum(letters.values()):
+        # Copies of one page agree in the article too and do not show the template.
+        slots = {role: n for role, n in letters.items() if n}
+
+    def is_heading(role: str) -> bool:
+        return role.rpartition("/")[2].split(".")[0] == "h1"
+
+    def in_article(role: str) -> bool:
+        return not ARTICLE.isdisjoint(step.split(".")[0] for step in role.split("/"))
+
+    # What encloses the page or its heading is no menu or notice, whatever its name.
+    unnamed = {e for role in slots for e in elements(role) if is_heading(role) or e.rpartition("/")[2].split(".")[0] in ("html", "body")}
+    rest = {role: n for role, n in slots.items() if not beside_article(role, unnamed)}
+    if not any(is_heading(role) or in_article(role) for role in rest):
+        # Nor is the only article.
+        for role in filter(in_article, slots):
+            unnamed |= set(elements(role)[: next(i for i, e in enumerate(elements(role), 1) if in_article(e))])
+        rest = {role: n for role, n in slots.items() if not beside_article(role, unnamed)}
+    marked = [role for role in rest if in_article(role)]
+    if marked:
         return marked
     within: dict[str, int] = {}
     for role, n in rest.items():
-        steps = role.split("/")
-        for i in range(1, len(steps) + 1):
-            if steps[i - 1].split(".")[0] in CONTAINERS or i == 1:
-                path = "/".join(steps[:i])
+        for i, path in enumerate(elements(role)):
+            if not i or path.rpartition("/")[2].split(".")[0] in CONTAINERS:
                 within[path] = within.get(path, 0) + n
     most = [path for path, n in within.items() if 2 * n > sum(rest.values())]
     top = max(most, key=lambda path: path.count("/"), default="")
-    return [
-        role for role in rest if not top or f"{role}/".startswith(f"{top}/") or role.rpartition("/")[2].split(".")[0] == "h1"
-    ]
-
-
-def main_text(page: str | None, template: dict[str, bool]) -> str:
-    """The blocks of ``page`` that stand in the template's article slots, one a
-    line. Roles that the template lacks belong to the nearest one around them."""
-    known = dict(template)
-
-    def wanted(role: str) -> bool:
-        if role not in known:
-            around = role.rpartition("/")[0]
-            known[role] = not beside_article(role) and (wanted(around) if around else not template)
-        return known[role]
+    return [role for role in rest if not top or f"{role}/".startswith(f"{top}/") or is_heading(role)]
 
-    return "\n".join(text for role, text in page_blocks(page or "") if text and wanted(role))
 
-
-def host_templates(pages: DataFrame, least_share: float = 0.05) -> DataFrame:
-    """``(host, template)``: per host its template as a JSON object of roles,
-    true where a slot holds the article. ``pages`` is ``(page_id, host, html)``."""
+def layout_templates(pages: DataFrame) -> DataFrame:
+    """``(host, layout, slots)``: for every layout of a host the roles that hold
+    the article. ``pages`` is ``(host, html)``."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for page_id, host, page in zip(frame["page_id"], frame["host"], frame["html"]):
-                roles: dict[str, list[int]] = {}
+            for host, page in zip(frame["host"], frame["html"]):
+                roles: dict[str, tuple[int, int]] = {}
                 for role, text in page_blocks(page or ""):
-                    number = roles.setdefault(role, [0, 0])
-                    number[0] += not text
-                    number[1] += len(text)
-                rows += [(page_id, host, role, *number) for role, number in roles.items()]
-            yield pd.DataFrame(rows, columns=["page_id", "host", "role", "times", "letters"])
-
-    roles = (
-        pages.mapInPandas(count, "page_id long, host string, role string, times long, letters long")
+                    letters, code = roles.get(role, (0, 0))
+                    roles[role] = letters + len(text), crc32(text.encode("utf-8", "replace"), code)
+                layout = page_layout(roles)
+                rows += [(host, layout, role, *found) for role, found in roles.items()]
+            yield pd.DataFrame(rows, columns=["host", "layout", "role", "letters", "code"])
+
+    same = [F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most")]
+    roles = written(
+        pages.mapInPandas(count, "host string, layout long, role string, letters long, code long")
+        .groupBy("host", "layout", "role")
+        .agg(F.count("*").alias("pages"), F.sum("letters").alias("letters"), F.min("code").alias("least"), F.max("code").alias("most")),
+        "page-roles",
+    )
+    fixed = (
+        roles.where("letters > 0")
         .groupBy("host", "role")
-        .agg(
-            F.count("*").alias("pages"),
-            F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"),
-            F.sum("letters").alias("letters"),
-        )
+        .agg(*same)
+        .where((F.col("pages") >= SUPPORT) & (F.col("least") == F.col("most")))
+        .select("host", "role", F.lit(True).alias("fixed"))
     )
-    classes = roles.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("role", "letters")).alias("roles"))
-    hosts = pages.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("all"))
-    valid = (
-        classes.join(hosts, F.col("host") == F.col("_host"))
-        .where(F.col("pages") >= F.col("all") * least_share)
-        .groupBy("host")
-        .agg(F.flatten(F.collect_list("roles")).alias("roles"))
+    layouts = (
+        roles.where("letters > 0")
+        .join(fixed, ["host", "role"], "left")
+        .groupBy("host", "layout")
+        .agg(F.collect_list(F.struct("role", "letters", F.coalesce("fixed", F.lit(False)).alias("fixed"))).alias("roles"))
     )
 
-    def nest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for roles in frame["roles"]:
-                letters = {r["role"]: int(r["letters"]) for r in roles}
-                slots = set(article_slots(letters))
-                out.append(json.dumps({role: role in slots for role in sorted(letters)}))
-            yield pd.DataFrame({"host": frame["host"], "template": out})
+            slots = [
+                sorted(article_slots({r["role"]: int(r["letters"]) for r in roles}, {r["role"] for r in roles if r["fixed"]}))
+                for roles in frame["roles"]
+            ]
+            yield pd.DataFrame({"host": frame["host"], "layout": frame["layout"], "slots": slots})
 
-    return valid.mapInPandas(nest, "host string, template string")
+    return layouts.mapInPandas(choose, "host string, layout long, slots array<string>")
 
 
 def main_texts(pages: DataFrame, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """``(page_id, url, text)``: the main text of every row of ``pages``
-    (``page_id``, ``url``, ``html``); empty for a null or empty page. Pages with
-    no readable host share one template. The templates are broadcast while they
-    take no more than ``broadcast_bytes``, else joined by host."""
+    (``page_id``, ``url``, ``html``), its blocks one a line; empty for a null or
+    empty page. Pages with no readable host count as one host. The templates are
+    broadcast while they take no more than ``broadcast_bytes``, else joined by
+    host and layout."""
     rows = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
-    templates = written(host_templates(rows), "page-templates").withColumnRenamed("host", "_host")
-    size = templates.agg(F.sum(F.length("template") + F.length("_host"))).first()[0] or 0
+    templates = written(layout_templates(rows.select("host", "html")), "page-templates")
+    size = templates.agg(F.sum(F.length(F.concat_ws(" ", "slots")) + F.length("host"))).first()[0] or 0
     if size <= broadcast_bytes:
         templates = F.broadcast(templates)
 
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for page in frame["html"]:
+                roles: dict[str, int] = {}
+                blocks = [(roles.setdefault(role, len(roles)), text) for role, text in page_blocks(page or "")]
+                blocks = [block for block in blocks if block[1]]
+                out.append((page_layout(roles), list(roles), [at for at, _ in blocks], [text for _, text in blocks]))
+            parts = pd.DataFrame(out, columns=["layout", "roles", "places", "texts"], index=frame.index)
+            yield pd.concat([frame[["page_id", "url", "host"]], parts], axis=1)
+
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [main_text(page, json.loads(t or "{}")) for page, t in zip(frame["html"], frame["template"])]
+            texts = []
+            for roles, places, blocks, slots in zip(frame["roles"], frame["places"], frame["texts"], frame["slots"]):
+                chosen = set(() if slots is None else slots)
+                wanted = [role in chosen for role in roles]
+                texts.append("\n".join(text for at, text in zip(places, blocks) if wanted[at]))
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
 
-    joined = rows.join(templates, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "template")
-    return joined.mapInPandas(extract, "page_id long, url string, text string")
+    blocks = rows.mapInPandas(
+        read, "page_id long, url string, host string, layout long, roles array<string>, places array<int>, texts array<string>"
+    )
+    return blocks.join(templates, ["host", "layout"], "left").mapInPandas(extract, "page_id long, url string, text string")
 
 
 def main_texts_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,6 +140,21 @@ def test_article_among_containers_without_telling_names(spark):
     assert found["text"] == "Title 1007\nA long paragraph about the number 1007\nMore of it"
 
 
+def test_names_around_the_article_lose_no_text(spark):
+    page = '<body class="{1}"><div class="c1"><p>Read our terms</p></div><{2}><h1>Title {0}</h1><p>A long paragraph about {0}</p></{3}></body>'
+    kinds = [("no-sidebar", "div", "div"), ("", 'article class="post tag-social"', "article"), ("", 'div class="with-sidebar"', "div")]
+    rows = [(10 * k + i, f"http://h{k}.example/{i}", page.format(i, *kind)) for k, kind in enumerate(kinds) for i in range(5)]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i % 10}\nA long paragraph about {i % 10}" for i, _, _ in rows}
+
+
+def test_text_that_never_varies_is_the_templates(spark):
+    page = '<body><article><h1>Title {0}</h1><p>A long paragraph about {0}</p><div class="c7"><p>Tell your friends</p></div></article></body>'
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(5)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 3").first()
+    assert found["text"] == "Title 3\nA long paragraph about 3"
+
+
 def test_chats_read_back(spark):
     # Chat turns made up to clash with the format's own marks.
     turns = [
