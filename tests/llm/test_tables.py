@@ -155,6 +155,15 @@ def test_text_that_never_varies_is_the_templates(spark):
     assert found["text"] == "Title 3\nA long paragraph about 3"
 
 
+def test_rare_layouts_keep_their_article(spark):
+    common = '<article class="post"><h1>Title {0}</h1><p>A long paragraph about {0}</p></article>'
+    rare = [common.replace("post", "post category-x"), common.replace("article", "div").replace("post", "story")]
+    rows = [(i, f"http://a.example/{i}", PAGE.format(article=common.format(i))) for i in range(60)]
+    rows += [(100 + i, f"http://a.example/{100 + i}", PAGE.format(article=a.format(100 + i))) for i, a in enumerate(rare)]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nA long paragraph about {i}" for i, _, _ in rows}
+
+
 def test_chats_read_back(spark):
     # Chat turns made up to clash with the format's own marks.
     turns = [
