@@ -1,21 +1,20 @@
 """Removal of passages that other documents hold as well.
 
 Repeated passages often sit inside other text, so a paragraph here is any run
-of 25 words, not a line. Hashing all of them would be too much; instead
-
-1. among every 20 neighbouring starts the one whose first five words have the
-   smallest hash is chosen. The choice depends on the words alone, so a passage
-   of 50 words has a paragraph that is chosen in every document it occurs in;
-2. each chosen paragraph gets MinHash band keys over its five-word shingles.
-   Equal paragraphs always share them; at a Jaccard similarity of 0.8 one key of
-   two values does with a chance of 64%, and a longer passage has several
-   paragraphs;
-3. each document is joined with the first document that holds a shared key, and
-   the two texts are compared word by word along the shift that the key shows.
-   Gaps of up to two changed words are bridged;
-4. runs of at least ``min_words`` words are removed. Every word run stays in the
-   document with the smallest id that holds it. Connected components over the
-   matching runs number the clusters of passages.
+of 25 words, not a line.
+
+1. Every paragraph of a text gets one MinHash value over its twelve-word
+   shingles. Neighbours mostly share it, so there is about one key for seven
+   words. A passage of 50 words or more at a Jaccard similarity of 0.8 always has
+   25 words in a row unchanged, and equal paragraphs have equal keys: one band of
+   one value finds them all;
+2. each document is joined with the first document that holds a shared key. From
+   every place of a shared key the two texts are compared word by word both ways,
+   over gaps of up to two changed, added or missing words;
+3. stretches of at least ``min_words`` words whose five-word shingles have a
+   Jaccard similarity of 0.8 are removed. Every passage stays in the document with
+   the smallest id that holds it. Connected components over the matching runs
+   number the clusters of passages.
 
 Null texts, texts of fewer than ``min_words`` words and rows without an id never
 lose anything. Repeats within one document stay, and rows with the same id count
@@ -25,6 +24,8 @@ as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -32,88 +33,143 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import read_table, unused_prefix
-from contrail.llm.words import FACTOR, MinHash, mixed, slices, text_bytes, word_hashes, word_starts
+from contrail.llm.words import FACTOR, mixed, slices, text_bytes, word_hashes, word_starts
 from contrail.operators.graph import connected_components
 from contrail.operators.lineage import written
 
-PARAGRAPH, SHINGLE, CHOICE = 25, 5, 20
-MIN_WORDS = 50
+PARAGRAPH, KEY, SHINGLE = 25, 12, 5
+MIN_WORDS, SIMILARITY = 50, 0.8
+# Words to skip in either text where they differ, fewest first.
+GAPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)]
 SPAN = "struct<start:int,stop:int>"
 
 
-def _chosen(words: np.ndarray, first: np.ndarray, minhash: MinHash, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word within the text, and band keys of the chosen paragraphs."""
-    starts = np.diff(first) - PARAGRAPH + 1
-    windows = np.maximum(starts - CHOICE + 1, 0)
+def _keys(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place within the text, and value of the smallest shingle of
+    every paragraph, each place once."""
+    choice = PARAGRAPH - KEY + 1
+    windows = np.maximum(np.diff(first) - PARAGRAPH + 1, 0)
     if not windows.any():
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, len(minhash.factor) // rows), np.int64)
-    padded = np.append(words, np.zeros(PARAGRAPH, np.uint64))
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    padded = np.append(words, np.zeros(KEY, np.uint64))
     with np.errstate(over="ignore"):
         shingle = padded[: len(words)]
-        for i in range(1, SHINGLE):
+        for i in range(1, KEY):
             shingle = shingle * FACTOR + padded[i : i + len(words)]
         shingle = mixed(shingle)
-    # The smallest of CHOICE neighbours, with its place in the low bits.
+    # The smallest of ``choice`` neighbours, with its place in the low bits.
     low = np.uint64(0xFFFFFFFF)
-    smallest = np.append((shingle & ~low) | np.arange(len(words), dtype=np.uint64), np.full(CHOICE, ~np.uint64(0)))
+    smallest = np.append((shingle & ~low) | np.arange(len(words), dtype=np.uint64), np.full(choice, ~np.uint64(0)))
     width = 1
-    while 2 * width <= CHOICE:
+    while 2 * width <= choice:
         smallest = np.minimum(smallest[:-width], smallest[width:])
         width *= 2
-    smallest = np.minimum(smallest[: len(words)], smallest[CHOICE - width : len(words) + CHOICE - width])
+    smallest = np.minimum(smallest[: len(words)], smallest[choice - width : len(words) + choice - width])
     text = np.repeat(np.arange(len(windows)), windows)
     at = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows - first[:-1], windows)
     place = (smallest[at] & low).astype(np.int64)
-    # One word said over and over would choose every place: take the run's first.
-    fresh = np.append(True, shingle[1:] != shingle[:-1])
-    fresh[first[:-1][first[:-1] < len(words)]] = True
-    place = np.maximum.accumulate(np.where(fresh, np.arange(len(words)), 0))[place]
     new = np.append(True, place[1:] != place[:-1])
     text, place = text[new], place[new]
-    edges = np.stack([place, place + PARAGRAPH - SHINGLE + 1], axis=1).ravel()
-    keys = np.zeros((len(place), len(minhash.factor) // rows), np.uint64)
-    shingle = np.append(shingle, ~np.uint64(0))
-    with np.errstate(over="ignore"):
-        for i, (a, b) in enumerate(zip(minhash.factor, minhash.shift)):
-            value = np.minimum.reduceat(shingle * a + b, edges)[::2] if len(edges) else np.empty(0, np.uint64)
-            keys[:, i // rows] = mixed(keys[:, i // rows] * FACTOR + value + np.uint64(i))
-    # A few words said in turn give the same paragraph again and again: take the first.
-    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1) | (text[1:] != text[:-1]))[: len(text)]
-    return text[new], (place - first[text])[new], keys[new].view(np.int64)
+    return text, place - first[text], shingle[place].view(np.int64)
 
 
-def paragraphs(docs: DataFrame, bands: int = 1, rows: int = 2) -> DataFrame:
-    """``(doc_id, start, key)``: the chosen paragraphs of every text."""
+def paragraph_keys(docs: DataFrame) -> DataFrame:
+    """``(doc_id, key)``: the paragraph keys of every text."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minhash = MinHash(bands * rows)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for at, part in slices(batch.column("text")):
-                text, start, keys = _chosen(*word_hashes(*text_bytes(part)), minhash, rows)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(ids[at + text], bands)),
-                        pa.array(np.repeat(start, bands).astype(np.int32)),
-                        pa.array(keys.ravel()),
-                    ],
-                    ["doc_id", "start", "key"],
-                )
-
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(choose, "doc_id long, start int, key long")
-
-
-def _matching_runs(mine: np.ndarray, other: np.ndarray, shift: int) -> Iterator[tuple[int, int]]:
-    """Runs of ``mine`` that ``other`` holds ``shift`` words earlier: runs of at
-    least five equal words, joined over gaps of up to two words."""
-    begin, end = max(0, shift), min(len(mine), len(other) + shift)
-    equal = np.zeros(max(end - begin, 0) + 2, bool)
-    equal[1:-1] = mine[begin:end] == other[begin - shift : end - shift]
-    edges = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2)
-    edges = edges[edges[:, 1] - edges[:, 0] >= SHINGLE] + begin
-    if len(edges):
-        apart = edges[1:, 0] - edges[:-1, 1] > 2
-        yield from zip(edges[np.append(True, apart), 0].tolist(), edges[np.append(apart, True), 1].tolist())
+                text, _, keys = _keys(*word_hashes(*text_bytes(part)))
+                # Words said over and over give a key again and again.
+                order = np.lexsort((keys, text))
+                text, keys = text[order], keys[order]
+                new = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[: len(text)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at + text[new]]), pa.array(keys[new])], ["doc_id", "key"])
+
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(choose, "doc_id long, key long")
+
+
+def _equal_words(x: np.ndarray, y: np.ndarray) -> int:
+    """With how many equal words two texts begin."""
+    at, step, most = 0, 32, min(len(x), len(y))
+    while at < most:
+        differ = x[at : min(at + step, most)] != y[at : min(at + step, most)]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = at + step, 2 * step
+    return most
+
+
+def _runs_onward(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """``(place in x, place in y, length)`` of the runs of equal words from the
+    start of both texts on, over small gaps. Only the last may be under a shingle."""
+    runs = [(0, 0, _equal_words(x, y))]
+    while True:
+        i, j = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
+        mine, other = x[i : i + SHINGLE + 2].tolist(), y[j : j + SHINGLE + 2].tolist()
+        ahead = [sum(1 for _ in takewhile(bool, map(eq, mine[a : a + SHINGLE], other[b : b + SHINGLE]))) for a, b in GAPS]
+        length = max(ahead)
+        if not length:
+            return runs
+        a, b = GAPS[ahead.index(length)]
+        if length < SHINGLE:
+            return [*runs, (i + a, j + b, length)]
+        runs.append((i + a, j + b, _equal_words(x[i + a :], y[j + b :])))
+
+
+def _similar(runs: list[tuple[int, int, int]], min_words: int) -> Iterator[tuple[int, int, int]]:
+    """``(start, stop, shift)`` of the stretches of ``runs`` that are long and
+    similar enough; where the whole is not, its shortest run parts it."""
+    parts = [runs]
+    while parts:
+        runs = parts.pop()
+        if not runs or runs[-1][0] + runs[-1][2] - runs[0][0] < min_words:
+            continue
+        mine, other = (runs[-1][side] + runs[-1][2] - runs[0][side] - SHINGLE + 1 for side in (0, 1))
+        common = sum(max(n - SHINGLE + 1, 0) for _, _, n in runs)
+        if common >= SIMILARITY * (mine + other - common):
+            yield runs[0][0], runs[-1][0] + runs[-1][2], runs[0][0] - runs[0][1]
+        else:
+            weakest = min(range(len(runs)), key=lambda i: runs[i][2])
+            parts += [runs[:weakest], runs[weakest + 1 :]]
+
+
+def shared_passages(
+    x: np.ndarray, y: np.ndarray, x_keys: tuple[np.ndarray, np.ndarray], y_keys: tuple[np.ndarray, np.ndarray], min_words: int = MIN_WORDS
+) -> list[tuple[int, int, int]]:
+    """``(start, stop, shift)``: the passages of ``x`` that ``y`` holds ``shift``
+    words further left. Texts are word hashes; keys are places and values."""
+    places: dict[int, list[int]] = {}
+    for place, key in zip(*(k.tolist() for k in y_keys)):
+        known = places.setdefault(key, [])
+        # Of words said over and over, the first and the last place will do.
+        if len(known) > 1 and place - known[-1] < PARAGRAPH and known[-1] - known[-2] < PARAGRAPH:
+            known[-1] = place
+        else:
+            known.append(place)
+    found: list[tuple[int, int, int]] = []
+    done = 0
+    seen: dict[int, int] = {}
+    for i, key in zip(*(k.tolist() for k in x_keys)):
+        if i + KEY <= done:
+            continue
+        for j in places.get(key, ()):
+            if i < seen.get(i - j, 0):
+                continue
+            after = _runs_onward(x[i:], y[j:])
+            before = _runs_onward(x[:i][::-1], y[:j][::-1])
+            middle = (i - before[0][2], j - before[0][2], before[0][2] + after[0][2])
+            left = [(i - a - n, j - b - n, n) for a, b, n in before[:0:-1]]
+            right = [(i + a, j + b, n) for a, b, n in after[1:]]
+            for a, b, n in [middle, *right]:
+                seen[a - b] = max(a + n, seen.get(a - b, 0))
+            # A few equal words beyond the last gap count only where the passage needs them.
+            inner = [*(r for r in left if r[2] >= SHINGLE), middle, *(r for r in right if r[2] >= SHINGLE)]
+            new = list(_similar(inner, min_words)) or list(_similar([*left, middle, *right], min_words))
+            found += new
+            done = max([done, *(stop for start, stop, _ in new if start <= i < stop)])
+    return found
 
 
 def joined_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -127,42 +183,31 @@ def joined_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, bands: int = 1, rows: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, first_id, start, stop, shift)``: word runs of a document that
     the earlier document ``first_id`` holds ``shift`` words further left."""
-    chosen = written(paragraphs(docs, bands, rows), "paragraphs")
+    keys = written(paragraph_keys(docs), "paragraphs")
     # Written, so that the join below may split a very common key.
     shared = written(
-        chosen.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
+        keys.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last")).where("first_id < last").drop("last"),
         "shared-paragraphs",
     )
-    meetings = (
-        chosen.join(shared, "key")
-        .where("doc_id > first_id")
-        .groupBy("doc_id", "first_id")
-        .agg(F.collect_set(F.col("start") - F.col("first_start")).alias("shifts"))
-    )
+    meetings = keys.join(shared, "key").where("doc_id > first_id").select("doc_id", "first_id").distinct()
     texts = docs.select("doc_id", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[int, int, int, int, int]] = []
             for at, part in slices(batch.column("text")):
-                mine, first = word_hashes(*text_bytes(part))
-                other, other_first = word_hashes(*text_bytes(batch.column("first_text").slice(at, len(part))))
-                for i in range(len(part)):
-                    x, y = mine[first[i] : first[i + 1]], other[other_first[i] : other_first[i + 1]]
+                sides = []
+                for column in (part, batch.column("first_text").slice(at, len(part))):
+                    words, first = word_hashes(*text_bytes(column))
+                    text, place, key = _keys(words, first)
+                    cut = np.searchsorted(text, np.arange(len(part) + 1))
+                    sides.append([(words[first[i] : first[i + 1]], (place[cut[i] : cut[i + 1]], key[cut[i] : cut[i + 1]])) for i in range(len(part))])
+                for i, ((x, x_keys), (y, y_keys)) in enumerate(zip(*sides)):
                     pair = batch.column("doc_id")[at + i].as_py(), batch.column("first_id")[at + i].as_py()
-                    runs = [
-                        (*run, shift) for shift in batch.column("shifts")[at + i].as_py() for run in _matching_runs(x, y, shift)
-                    ]
-                    long = [r for r in joined_runs([r[:2] for r in runs if r[1] - r[0] >= CHOICE]) if r[1] - r[0] >= min_words]
-                    for start, stop in long:
-                        shift = max((min(b, stop) - max(a, start), s) for a, b, s in runs)[1]
-                        found.append((*pair, start, stop, shift))
+                    found += [(*pair, *run) for run in set(shared_passages(x, y, x_keys, y_keys, min_words))]
             columns = list(zip(*found)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 3)],

@@ -98,6 +98,20 @@ def test_slightly_changed_passage_goes(spark):
     assert found[2].split() == prose(2, 50)
 
 
+def test_short_passages_with_a_changed_or_added_word_go(spark):
+    rows, kept = [], {}
+    for case in range(120):
+        words, at = 50 + case % 3 * 10, 5 + case * 7 % 40
+        passage, around = prose(1000 + case, words), prose(3000 + case, 80)
+        changed = [*passage[:at], "other", *passage[at + case % 2 :]]
+        rows.append((case, " ".join(prose(2000 + case, 30) + passage + prose(4000 + case, 30))))
+        rows.append((1000 + case, " ".join(around[:40] + changed + around[40:])))
+        kept[1000 + case] = around
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split() for r in without_repeated_passages(docs).where("doc_id >= 1000").collect()}
+    assert found == kept
+
+
 ODD_TEXTS = [
     "Hello  World's don't\n42 15", "<|startoftext|>a b<|endoftext|> x", "é É ﬁ \x00\x07 日本語", "",
     "!!! ... 's'S aaaaaaa", "   ", "a<|STARTOFTEXT|>b", "İstanbul ẞ ΟΔΟΣ", "x\x85y​ z\x1cq", "ab" * 3000,
