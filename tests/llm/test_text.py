@@ -112,6 +112,14 @@ def test_short_passages_with_a_changed_or_added_word_go(spark):
     assert found == kept
 
 
+def test_every_place_of_a_key_is_compared(spark):
+    passage = prose(1, 55)
+    early = prose(2, 30) + passage[:40] + prose(3, 30) + passage + prose(4, 30)
+    docs = spark.createDataFrame([(1, " ".join(early)), (2, " ".join(prose(5, 40) + passage))], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split() for r in without_repeated_passages(docs).collect()}
+    assert found == {1: early, 2: prose(5, 40)}
+
+
 ODD_TEXTS = [
     "Hello  World's don't\n42 15", "<|startoftext|>a b<|endoftext|> x", "é É ﬁ \x00\x07 日本語", "",
     "!!! ... 's'S aaaaaaa", "   ", "a<|STARTOFTEXT|>b", "İstanbul ẞ ΟΔΟΣ", "x\x85y​ z\x1cq", "ab" * 3000,
