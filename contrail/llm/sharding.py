@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.tables import read_table, unused_prefix, with_offsets
 from contrail.operators.lineage import written
+from contrail.session import work_dir
 
 ROW_BYTES = 16
 
@@ -95,26 +96,47 @@ def resharded(rows: DataFrame, shards: int, even: float = 0.001) -> DataFrame:
     return with_offsets(placed, ["shard"], [F.col("old_shard"), spread], f"{own}one", "slot").drop(f"{own}one")
 
 
-def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str) -> None:
-    """Write every shard that gains or loses a row to ``folder/shard=N``; the
-    files of all other shards stay as they are."""
+def affected_shards(placed: DataFrame) -> DataFrame:
+    """The shards that gain or lose a row."""
     moved = placed.where(F.col("old_shard") != F.col("shard"))
-    affected = moved.select("shard").union(moved.select("old_shard")).distinct()
-    keys = placed.join(affected, "shard").select("doc_id", "shard", "slot")
-    docs.join(keys, "doc_id").repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions(
+    return moved.select("shard").union(moved.select("old_shard")).distinct()
+
+
+def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str, key: tuple[str, ...] = ("doc_id",)) -> None:
+    """Write every shard that gains or loses a row to ``folder/shard=N``; the
+    files of all other shards stay as they are. The columns ``key`` of both tables
+    must tell every row from all others and hold no null."""
+    places = placed.join(affected_shards(placed), "shard").select(*key, "shard", "slot")
+    docs.join(places, list(key)).repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions(
         "shard", "slot"
     ).write.partitionBy("shard").parquet(folder)
 
 
 def shards_query(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a table folder moved from 32 shards by id to 40 of equal size."""
-    text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, folder, "documents").select(
-        "doc_id",
-        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int").alias("old_shard"),
+    """All documents of a table folder moved from 32 shards by id to 40 of equal
+    size. The shards are written to the work folder and described from their files."""
+    # Ids may repeat or be missing; a row's place in its file does neither.
+    key = ("file", "row")
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
     )
-    return resharded(rows, 40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + ROW_BYTES).cast("long").alias("size")
+    rows = docs.select(*key, "doc_id", size, F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int").alias("old_shard"))
+    placed = written(resharded(rows, 40), "shard-places")
+    files = work_dir(spark, "shards")
+    rewrite_affected(docs, placed, files, key)
+    columns = ["doc_id", "text", "shard", "slot"]
+    rewritten = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(files).select(columns)
+    unmoved = placed.join(affected_shards(placed), "shard", "left_anti").select(*key, "shard", "slot")
+    # Joining with no rows would still shuffle every text.
+    if not unmoved.isEmpty():
+        rewritten = rewritten.union(docs.join(unmoved, list(key)).select(columns))
+    return rewritten.select(
+        "doc_id",
+        size,
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ import corpus_pipeline
 from contrail.llm.chat import chat_digests, formatted_chats, parsed_turns, text_under_mask
 from contrail.llm.mixing import capped_targets, mixed, mixed_documents, permuted
 from contrail.llm.pages import main_texts
-from contrail.llm.sharding import cheapest_flow, resharded, rewrite_affected
+from contrail.llm.sharding import cheapest_flow, resharded, rewrite_affected, shards_query
 from contrail.llm.tables import merge_labels
 from contrail.llm.vectors import linked_vectors, top_products
 
@@ -88,6 +90,18 @@ def test_shards_are_even_and_rewritten_where_changed(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 3000
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path, monkeypatch):
+    folders = []
+    monkeypatch.setattr("contrail.llm.sharding.work_dir", lambda *_: folders.append(str(tmp_path / "shards")) or folders[-1])
+    rows = [(None if i % 9 == 0 else i // 3, None if i % 50 == 0 else f"text {i} " * (i % 7)) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = shards_query(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or -1, r["text_crc32"]) for r in found) == sorted((i or -1, crc32((t or "").encode())) for i, t in rows)
+    assert len({(r["shard"], r["slot"]) for r in found}) == 600
+    stored = {(r["doc_id"], r["text"]) for r in spark.read.parquet(*folders).collect()}
+    assert stored and stored <= set(rows)
+
+
 def test_targets_stop_at_twice_the_size():
     assert capped_targets([100, 100, 10], [1, 1, 1]) == [147.5, 147.5, 20.0]
     assert capped_targets([], []) == []
