@@ -4,8 +4,11 @@ offsets without a global window, and groups of linked rows within a task."""
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,22 @@ def merge_labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None
             label[:] = label[label]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``column``, which holds no null, as tables that never part
+    rows of equal values."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest else table
+        if table.num_rows:
+            last = pc.index(table[column], table[column][-1]).as_py()
+            if last:
+                yield table.slice(0, last)
+            rest = table.slice(last)
+    if rest:
+        yield rest
+
+
 def sharded(df: DataFrame, order: list[str], rows_per_shard: int, name: str) -> tuple[DataFrame, int]:
     """``df`` with a column ``shard``: neighbours in ``order`` share a shard of
     about ``rows_per_shard`` rows. Also the number of shards."""
