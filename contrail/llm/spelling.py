@@ -17,13 +17,11 @@ not told apart, so ids may repeat or be missing.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby, permutations
-from operator import itemgetter
-from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +32,8 @@ MIN_LETTERS, MIN_COUNT = 5, 3
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCK = 20_000
-LAST = "\U0010ffff"
+# Words compared with their lists at once.
+ASKING = 4096
 
 
 def letter_runs(text: Column | str) -> Column:
@@ -48,44 +47,78 @@ def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
-def one_edit_away(word: str, words: list[str], shared: list[int]) -> Iterator[int]:
-    """Places of the words one edit from ``word`` in a sorted list. ``shared`` holds how
-    many letters each has in common with the one before it."""
-    size, letters = len(word), f"\0{word}\0\0\0"
-    # Row i: edits between the first i letters of the other word and i - 1, i and i + 1
-    # letters of this one. Two stand for any number above one.
-    rows = [(2, 0, 1)]
-    at = 0
-    while at < len(words):
-        other = words[at]
-        del rows[shared[at] + 1 :]
-        for i in range(len(rows), len(other) + 1):
-            less, same, more = rows[-1]
-            letter = other[i - 1]
-            less = min(less + (letter != letters[i - 1]), same + 1)
-            same = min(same + (letter != letters[i]), more + 1, less + 1)
-            more = min(more + (letter != letters[i + 1]), same + 1)
-            rows.append((less, same, more))
-            if less > 1 and same > 1 and more > 1:
-                # No word that starts like this can be near.
-                at = bisect_left(words, other[:i] + LAST, at)
-                break
-        else:
-            if abs(size - len(other)) < 2 and rows[-1][size - len(other) + 1] == 1:
-                yield at
-            at += 1
+class SortedLists:
+    """Sorted lists of different words, one after the other, with the number of letters
+    that neighbours in a list have in common."""
+
+    def __init__(self, words: pa.ChunkedArray, lists: np.ndarray):
+        self.length = pc.utf8_length(words).to_numpy().astype(np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        self.letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
+        begins = np.append(True, lists[1:] != lists[:-1])
+        self.shared = np.where(begins, -1, 0)
+        alike = np.flatnonzero(~begins)
+        while len(alike):
+            at = self.shared[alike]
+            alike = alike[self.letter(alike, at) == self.letter(alike - 1, at, 1)]
+            self.shared[alike] += 1
+
+    def letter(self, row: np.ndarray, at: np.ndarray | int, beyond: int = 0) -> np.ndarray:
+        """A letter of each row, or ``beyond`` outside the word."""
+        inside = (at >= 0) & (at < self.length[row])
+        return np.where(inside, self.letters[np.where(inside, self.start[row] + at, 0)], beyond)
+
+    def one_edit_away(self, word: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows one edit apart: each of ``word`` and those from its ``first`` to
+        before its ``stop``, a list or a part of one.
+
+        The words of a list that begin alike are a range of it, and share a row of the
+        edit matrix: the edits from their first i letters to i - 1, i and i + 1 letters of
+        ``word``. A range whose row holds no 0 or 1 is left out."""
+        found = [(word[:0], word[:0])]
+        less, same, more = (np.full(len(word), n, np.int8) for n in (2, 0, 1))
+        i = 0
+        while len(word):
+            ended = self.length[first] == i
+            cell = self.length[word] - i
+            edits = np.select([cell == -1, cell == 0, cell == 1], [less, same, more], 2)
+            near = ended & (edits == 1)
+            found.append((word[near], first[near]))
+            # Every range parts where its words go on with different letters.
+            parts = np.flatnonzero(self.shared <= i)
+            first = first + ended
+            inner = np.searchsorted(parts, first, side="right")
+            count = np.where(first < stop, np.searchsorted(parts, stop) - inner + 1, 0)
+            owner = np.repeat(np.arange(len(word)), count)
+            turn = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            edge = np.append(parts, 0)
+            begin = np.where(turn == 0, first[owner], edge[inner[owner] + turn - 1])
+            end = np.where(turn == count[owner] - 1, stop[owner], edge[np.minimum(inner[owner] + turn, len(parts))])
+            word, first, stop = word[owner], begin, end
+            letter = self.letter(first, i)
+            less = np.minimum(less[owner] + (letter != self.letter(word, i - 1, 1)), same[owner] + 1)
+            same = np.minimum(np.minimum(same[owner] + (letter != self.letter(word, i, 1)), more[owner] + 1), less + 1)
+            more = np.minimum(more[owner] + (letter != self.letter(word, i + 1, 1)), same + 1)
+            open_ = np.minimum(np.minimum(less, same), more) < 2
+            word, first, stop, less, same, more = (x[open_] for x in (word, first, stop, less, same, more))
+            i += 1
+        words, others = zip(*found)
+        return np.concatenate(words), np.concatenate(others)
 
 
 def _halves(words: DataFrame) -> DataFrame:
     """``words`` once for every half that a near word may share: adds ``shortest``, the
-    length of the shorter word of a pair, ``back`` (whether the last half is meant), and
-    ``read``, the word read from that half."""
+    length of the shorter word of a pair, ``back`` (whether the last half is meant),
+    ``read``, the word read from that half, and ``front``, a code of the first half."""
     size = F.length("word")
     sides = F.explode(F.array(F.lit(False), F.lit(True))).alias("back")
     both = words.select("word", "n", F.explode(F.array(size - 1, size)).alias("shortest")).where(F.col("shortest") >= MIN_LETTERS)
     read = F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word"))
     half = F.substring(read, F.lit(1), F.floor(F.col("shortest") / 2).cast("int"))
-    return both.select("*", sides).select("*", read.alias("read"), F.xxhash64("shortest", "back", half).alias("half"))
+    front = F.xxhash64(F.substring("word", F.lit(1), F.floor(F.col("shortest") / 2).cast("int")))
+    return both.select("*", sides).select(
+        "*", read.alias("read"), front.alias("front"), F.xxhash64("shortest", "back", half).alias("half")
+    )
 
 
 def _in_blocks(members: DataFrame, block: int) -> DataFrame:
@@ -110,28 +143,32 @@ def near_words(words: DataFrame, block: int = BLOCK) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group"):
-            found: list[tuple[str, int, int, str]] = []
-            rows = zip(*(table[c].to_pylist() for c in ("group", "mine", "itself", "back", "shortest", "read", "word", "n")))
-            for _, members in groupby(rows, key=itemgetter(0)):
-                members = list(members)
-                if len(members) < 2:
-                    continue
-                _, _, itself, back, shortest, *_ = members[0]
-                blocks = [list(m) for _, m in groupby(members, key=itemgetter(1))]
-                for asking, asked in [(blocks[0], blocks[0])] if itself else permutations(blocks, 2):
-                    listed = [m[5] for m in asked]
-                    shared = [0, *(len(commonprefix(pair)) for pair in zip(listed, listed[1:]))]
-                    for *_, read, word, _ in asking:
-                        near = [asked[i][6:] for i in one_edit_away(read, listed, shared)]
-                        # Other pairs meet by their first halves, or with a longer half.
-                        half = word[: shortest // 2]
-                        near = [(w, n) for w, n in near if min(len(w), len(word)) == shortest and not (back and w.startswith(half))]
-                        if near:
-                            best, n = min(near, key=lambda x: (-x[1], x[0]))
-                            found.append((word, len(near), n, best))
-            columns = zip(zip(*found), (pa.string(), pa.int64(), pa.int64(), pa.string())) if found else ()
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["word", "n_near", "n", "near"])
+            group, mine, itself, back, shortest, front, n = (
+                table[c].to_numpy() for c in ("group", "mine", "itself", "back", "shortest", "front", "n")
+            )
+            begins = np.append(True, (group[1:] != group[:-1]) | (mine[1:] != mine[:-1]))
+            lists = np.cumsum(begins) - 1
+            edge = np.append(np.flatnonzero(begins), len(group))
+            # A block that meets another has it before or after itself.
+            before = np.append(-1, group[1:] == group[:-1])[edge[:-1]] == 1
+            other = np.where(itself, lists, np.where(before[lists], lists - 1, lists + 1))
+            words, length = SortedLists(table["read"], lists), pc.utf8_length(table["word"]).to_numpy()
+            rank = pc.rank(table["word"]).to_numpy()
+            asking = np.flatnonzero(other <= lists[-1])
+            asking = asking[group[edge[other[asking]]] == group[asking]]
+            for at in range(0, len(asking), ASKING):
+                word = asking[at : at + ASKING]
+                word, near = words.one_edit_away(word, edge[other[word]], edge[other[word] + 1])
+                # Other pairs meet by their first halves, or with a longer half.
+                here = (np.minimum(length[word], length[near]) == shortest[word]) & ~(back[word] & (front[word] == front[near]))
+                word, near = word[here], near[here]
+                order = np.lexsort((rank[near], -n[near], word))
+                word, near = word[order], near[order]
+                first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+                count = np.diff(np.append(first, len(word)))
+                best = table.take(near[first])
+                columns = [table["word"].take(word[first]), pa.array(count), best["n"], best["word"]]
+                yield from pa.table(columns, ["word", "n_near", "n", "near"]).to_batches()
 
     order = ["group", "mine", "read"]
     met = (

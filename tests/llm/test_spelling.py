@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from contrail.llm.spelling import near_words, one_edit_away, spelling_variants
+from contrail.llm.spelling import SortedLists, near_words, spelling_variants
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -44,11 +46,18 @@ def variants(r: random.Random, letters: str, bases: int) -> list[str]:
 
 
 @pytest.mark.parametrize("letters", ["ab", "abcdefghijßÿ"])
-def test_scan_of_a_sorted_list(letters):
-    words = sorted({w for w in variants(random.Random(3), letters, 60)})
-    shared = [0, *(next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))) for a, b in zip(words, words[1:]))]
-    for w in [*words, "", "a" * 50]:
-        assert [words[i] for i in one_edit_away(w, words, shared)] == [v for v in words if one_edit(w, v)]
+def test_scan_of_sorted_lists(letters):
+    r = random.Random(3)
+    lists = [sorted({*variants(r, letters, 30)}) for _ in range(3)] + [["a" * 50]]
+    words = sum(lists, [])
+    edges = np.cumsum([0, *map(len, lists)])
+    which = np.repeat(np.arange(4), np.diff(edges))
+    found = SortedLists(pa.chunked_array([words]), which)
+    for other in range(4):
+        size = len(words)
+        pairs = found.one_edit_away(np.arange(size), np.full(size, edges[other]), np.full(size, edges[other + 1]))
+        near = {(w, v) for w in words for v in lists[other] if one_edit(w, v)}
+        assert {(words[i], words[j]) for i, j in zip(*pairs)} == near
 
 
 def test_variants_equal_a_comparison_of_all_pairs(spark):
