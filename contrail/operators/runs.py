@@ -14,9 +14,8 @@ Two readings of "the longest run of countries away from home":
   ordered by date text, flight id and seq) cut at every home code, scored by
   the most distinct codes in one piece. Instead of a window over all rows of
   a passenger (one task for a passenger holding a large share of the rows),
-  the pieces are summarised by an associative fold run in two levels: the
-  rows of one passenger-day (ordered by flight id and seq), then the days of
-  one passenger. Each level only holds the summaries of the level below, and
+  the rows are sorted by ranges and cut into stretches of a bounded length. An
+  associative fold sums up every stretch, then the stretches of a passenger;
   a summary holds at most the set of distinct codes.
 """
 
@@ -34,8 +33,8 @@ from contrail.functions.text import java_split, token_count
 # ---------------------------------------------------------------------------
 
 
-# Values of the row number that one array may span.
-ROWS_PER_RANGE = 10_000
+# Rows that one array of an itinerary may hold.
+ROWS_PER_STRETCH = 10_000
 
 
 def first_seen_origins(
@@ -204,34 +203,34 @@ def island_runs(
     for c in codes:
         any_code = any_code | F.col(c).isNotNull()
     present = present.where(any_code)
-    # The last order key numbers the rows, so a range of it bounds an array.
-    *outer, last = order_keys
-    groups = [key, *outer, *([home_column] if home_column else [])]
-    rows_ = present.select(
-        *groups,
-        F.floor(F.col(last) / ROWS_PER_RANGE).alias("_range"),
-        F.struct(F.col(last).alias("k"), F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(codes)]).alias("v")).alias("_row"),
+    # Sorting by ranges spreads a key that holds many rows over several tasks. Numbers
+    # given in that order cut each key into stretches of a bounded size.
+    order = [key, *order_keys]
+    names = [f"c{i}" for i in range(len(codes))]
+    columns = [F.col(c).alias(n) for c, n in zip(codes, names)]
+    numbered = (
+        present.select(*order, *columns, (F.col(home_column) if home_column else F.lit(home)).alias("home"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(key, *names, "home", F.monotonically_increasing_id().alias("at"))
     )
-    home_ref = F.col(home_column) if home_column else F.lit(home)
 
-    def row_summary(v: Column) -> Column:
+    def row_summary(row: Column, home: Column) -> Column:
         if len(codes) == 2:
-            return leg_summary(v["c0"], v["c1"], home_ref)
+            return leg_summary(row["c0"], row["c1"], home)
         out = empty_summary()
-        for i in range(len(codes)):
-            out = combine_summaries(out, code_summary(v[f"c{i}"], home_ref))
+        for name in names:
+            out = combine_summaries(out, code_summary(row[name], home))
         return out
 
-    # Level one: the raw codes of one range of rows of a key and its outer order
-    # values (say, one passenger, day and flight); each row's summary is built
-    # inside the fold, so only codes are collected.
-    ranges = rows_.groupBy(*groups, "_range").agg(
-        F.aggregate(
-            F.array_sort(F.collect_list("_row")),
-            empty_summary(),
-            lambda acc, x: combine_summaries(acc, row_summary(x["v"])),
-        ).alias("summary")
+    stretches = (
+        numbered.groupBy(key, F.floor(F.col("at") / ROWS_PER_STRETCH).alias("stretch"))
+        .agg(F.first("home").alias("home"), F.array_sort(F.collect_list(F.struct("at", *names))).alias("rows"))
+        .select(
+            key,
+            "stretch",
+            F.aggregate("rows", empty_summary(), lambda acc, row: combine_summaries(acc, row_summary(row, F.col("home")))).alias("summary"),
+        )
     )
-    # Then the summaries of ranges, flights and days in order, level by level.
-    folded = fold_in_order(ranges.select(key, *outer, "_range", "summary"), [key], [*outer, "_range"])
+    folded = fold_in_order(stretches, [key], ["stretch"])
     return folded.select(key, summary_score(F.col("summary")).alias("longestRun"))

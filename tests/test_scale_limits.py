@@ -40,7 +40,7 @@ def test_small_groups_are_estimated_within_five_percent(spark):
 
 
 def test_one_passenger_with_most_rows_and_no_dates(spark, monkeypatch):
-    monkeypatch.setattr("contrail.operators.runs.ROWS_PER_RANGE", 7)
+    monkeypatch.setattr("contrail.operators.runs.ROWS_PER_STRETCH", 7)
     codes = ["FR", "DE", "UK", "ES", "IT", "PT", "FR", "SE"]
     rows = [(1000, None, None, codes[i % 8], codes[(i + 1) % 8], i) for i in range(200)] + [(5, 1, "2017-01-01", "FR", "UK", 900)]
     table = spark.createDataFrame(rows, 'passengerId long, flightId long, date string, `from` string, `to` string, seq long')
