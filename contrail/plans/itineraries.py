@@ -78,7 +78,7 @@ def passenger_legs(bookings: DataFrame) -> DataFrame:
 
 
 def legs_with_previous(legs: DataFrame) -> DataFrame:
-    """Each leg with the destination and date of the passenger's previous leg
+    """Each leg with the destination, date and flight of the passenger's previous leg
     (order: date, then flight id), or nulls for the first leg.
 
     Instead of one window over a passenger's whole history (one task for a
@@ -90,6 +90,7 @@ def legs_with_previous(legs: DataFrame) -> DataFrame:
     x = legs.select(
         "*",
         F.lag("to").over(in_day).alias("_prev_to_day"),
+        F.lag("flightId").over(in_day).alias("_prev_flight_day"),
         (F.row_number().over(in_day) == 1).alias("_first_of_day"),
     )
     across = Window.partitionBy("passengerId").orderBy("d")
@@ -101,6 +102,7 @@ def legs_with_previous(legs: DataFrame) -> DataFrame:
             "d",
             F.lag(F.col("_last.to")).over(across).alias("_prev_day_to"),
             F.lag("d").over(across).alias("_prev_day"),
+            F.lag(F.col("_last.flightId")).over(across).alias("_prev_day_flight"),
         )
     )
     joined = x.join(days, ["passengerId", "d"])
@@ -112,6 +114,7 @@ def legs_with_previous(legs: DataFrame) -> DataFrame:
         "to",
         F.when(F.col("_first_of_day"), F.col("_prev_day_to")).otherwise(F.col("_prev_to_day")).alias("prev_to"),
         F.when(F.col("_first_of_day"), F.col("_prev_day")).otherwise(F.col("d")).alias("prev_d"),
+        F.when(F.col("_first_of_day"), F.col("_prev_day_flight")).otherwise(F.col("_prev_flight_day")).alias("prev_flight"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import loads
-from contrail.plans import cotravel, feed, flyers, itineraries, models, network, quality, traffic
+from contrail.plans import cotravel, encounters, feed, flyers, itineraries, models, network, quality, register, traffic
 from contrail.session import work_dir
 from contrail.sources import feed as fd
 from contrail.sources.tables import read_bookings, read_feed_lines, read_passengers
@@ -324,3 +324,26 @@ def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def booking_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.booking_volume_forecast(_b(spark, tables_dir))
+
+
+# --- who is who, and who could have met ------------------------------------------
+
+
+def passenger_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return register.passenger_master(_p(spark, tables_dir), _b(spark, tables_dir))
+
+
+def name_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return register.name_misspellings(_p(spark, tables_dir))
+
+
+def names_at_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return register.names_at_booking(_f(spark, tables_dir), _p(spark, tables_dir))
+
+
+def contact_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounters.contact_chains(_b(spark, tables_dir))
+
+
+def overlapping_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounters.overlapping_stays(_b(spark, tables_dir), _p(spark, tables_dir))
