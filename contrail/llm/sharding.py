@@ -7,7 +7,7 @@ Rows of an old shard are then laid end to end, large ones first, and cut into
 these transfers. Cuts thus fall among small rows, and new shards end up nearly
 equal however long single rows are.
 
-Only shard totals reach the driver. A null text has no bytes of its own. Repeated
+Only shard totals and cuts reach the driver. A null text has no bytes of its own. Repeated
 rows, and rows without an id, are placed like any others.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import read_table, unused_prefix, with_offsets
@@ -23,6 +23,7 @@ from contrail.operators.lineage import written
 from contrail.session import work_dir
 
 ROW_BYTES = 16
+BLOCK_BYTES = 64 << 20
 
 
 def cheapest_flow(supply: list[int], demand: list[int]) -> dict[tuple[int, int], int]:
@@ -62,17 +63,9 @@ def cheapest_flow(supply: list[int], demand: list[int]) -> dict[tuple[int, int],
     return {pair: amount for pair, amount in flow.items() if amount}
 
 
-def resharded(rows: DataFrame, shards: int, even: float = 0.001) -> DataFrame:
-    """``rows`` (``doc_id``, ``size``, ``old_shard`` from 0, and any others) with
-    the new ``shard`` and the row's ``slot`` in it, without gaps from 0; columns
-    of these two names are replaced. No rows give no rows.
-
-    New shards get equal numbers of bytes. Rows above ``even`` of a shard's
-    capacity are laid down by size before all others, which follow by the hash of
-    their id.
-    """
-    rows = written(rows.drop("shard", "slot"), "shard-rows")
-    own = unused_prefix(rows)
+def transfers(rows: DataFrame, shards: int) -> tuple[list[tuple[int, int, int, int]], int]:
+    """``(old shard, new shard, from, to)``: which bytes of every old shard go where so
+    that the new ones get equal numbers; and the sum of all sizes."""
     totals = {i: int(n) for i, n in rows.groupBy("old_shard").agg(F.sum("size")).collect()}
     supply = [totals.get(i, 0) for i in range(max(totals, default=-1) + 1)]
     total = sum(supply)
@@ -82,61 +75,101 @@ def resharded(rows: DataFrame, shards: int, even: float = 0.001) -> DataFrame:
     for (i, j), amount in sorted(cheapest_flow(supply, demand).items(), key=lambda move: (move[0][0] != move[0][1], move)):
         cuts.append((i, j, at[i], at[i] + amount))
         at[i] += amount
-    transfers = rows.sparkSession.createDataFrame(cuts, f"{own}old int, shard int, {own}from long, {own}to long")
-    spread = F.xxhash64("doc_id")
+    return cuts, total
+
+
+def _placed(rows: DataFrame, shards: int, even: float, spread: Column, own: str) -> tuple[DataFrame, Column]:
+    """``rows`` with their new ``shard``, and the size by which large rows come first."""
+    cuts, total = transfers(rows, shards)
     large = F.when(F.col("size") > F.lit(even * total / shards), F.col("size")).otherwise(0)
+    moves = rows.sparkSession.createDataFrame(cuts, f"{own}old int, shard int, {own}from long, {own}to long")
     middle = F.col(f"{own}offset") + F.floor(F.col("size") / 2)
     there = (F.col("old_shard") == F.col(f"{own}old")) & (middle >= F.col(f"{own}from")) & (middle < F.col(f"{own}to"))
-    placed = written(
-        with_offsets(rows, ["old_shard"], [-large, spread], "size", f"{own}offset")
-        .join(transfers, there)
-        .select(*rows.columns, "shard", F.lit(1).alias(f"{own}one")),
-        "shard-moves",
-    )
-    return with_offsets(placed, ["shard"], [F.col("old_shard"), spread], f"{own}one", "slot").drop(f"{own}one")
+    placed = with_offsets(rows, ["old_shard"], [-large, spread], "size", f"{own}offset").join(moves, there)
+    return placed.select(*rows.columns, "shard"), large
 
 
-def affected_shards(placed: DataFrame) -> DataFrame:
-    """The shards that gain or lose a row."""
-    moved = placed.where(F.col("old_shard") != F.col("shard"))
-    return moved.select("shard").union(moved.select("old_shard")).distinct()
-
+def resharded(rows: DataFrame, shards: int, even: float = 0.001) -> DataFrame:
+    """``rows`` (``doc_id``, ``size``, ``old_shard`` from 0, and any others) with
+    the new ``shard`` and the row's ``slot`` in it, without gaps from 0; columns
+    of these two names are replaced. No rows give no rows.
 
-def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str, key: tuple[str, ...] = ("doc_id",)) -> None:
-    """Write every shard that gains or loses a row to ``folder/shard=N``; the
-    files of all other shards stay as they are. The columns ``key`` of both tables
-    must tell every row from all others and hold no null."""
-    places = placed.join(affected_shards(placed), "shard").select(*key, "shard", "slot")
-    docs.join(places, list(key)).repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions(
-        "shard", "slot"
-    ).write.partitionBy("shard").parquet(folder)
+    New shards get equal numbers of bytes. Rows above ``even`` of a shard's
+    capacity are laid down by size before all others, which follow by the hash of
+    their id.
+    """
+    rows = written(rows.drop("shard", "slot"), "shard-rows")
+    own = unused_prefix(rows)
+    spread = F.xxhash64("doc_id")
+    placed = written(_placed(rows, shards, even, spread, own)[0].withColumn(f"{own}one", F.lit(1)), "shard-moves")
+    return with_offsets(placed, ["shard"], [F.col("old_shard"), spread], f"{own}one", "slot").drop(f"{own}one")
 
 
-def shards_query(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a table folder moved from 32 shards by id to 40 of equal
-    size. The shards are written to the work folder and described from their files."""
-    # Ids may repeat or be missing; a row's place in its file does neither.
-    key = ("file", "row")
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+def shard_cuts(rows: DataFrame, shards: int, even: float = 0.001) -> tuple[list[tuple[int, int, int, int]], int]:
+    """``(old shard, -size, spread, new shard)``: the first row of every transfer in the
+    order of an old shard, which is by ``-size`` for rows above ``even`` of a shard and 0
+    for others, then by ``spread``, a 64-bit hash; and the size above which rows are large.
+    There are fewer transfers than old and new shards together."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    placed, large = _placed(rows, shards, even, F.col("spread"), unused_prefix(rows))
+    first = placed.groupBy("old_shard", "shard").agg(F.min(F.struct((-large).cast("long").alias("lead"), "spread")).alias("first"))
+    cuts = [(r["old_shard"], r["first"]["lead"], r["first"]["spread"], r["shard"]) for r in first.collect()]
+    return sorted(cuts), int(even * total / shards)
+
+
+def with_new_shard(docs: DataFrame, cuts: list[tuple[int, int, int, int]], large: int) -> DataFrame:
+    """``docs`` (``old_shard``, ``size``, ``spread`` and any others) with the ``shard`` that
+    the cuts give each row, without a join or a shuffle."""
+    lead = F.when(F.col("size") > large, -F.col("size")).otherwise(0).cast("long")
+    listed = F.array(*[F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(c, ("int", "long", "long", "int"), ("old", "lead", "spread", "new"))]) for c in cuts])
+    before = F.filter(
+        listed,
+        lambda c: (c["old"] == F.col("old_shard")) & ((c["lead"] < lead) | ((c["lead"] == lead) & (c["spread"] <= F.col("spread")))),
     )
+    return docs.withColumn("shard", F.element_at(before, -1)["new"] if cuts else F.lit(0))
+
+
+def with_slots(rows: DataFrame, total: int, shards: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``rows`` with their ``slot`` in their ``shard``, without gaps from 0. Shards are
+    dealt into blocks of about ``block_bytes`` by ``spread``; rows are shuffled once, by
+    block, and stay in that order."""
+    blocks = max(1, -(-total // (shards * block_bytes)))
+    block = F.least(F.floor((F.col("spread").cast("double") / 2.0**64 + 0.5) * blocks), F.lit(blocks - 1)).alias("block")
+    dealt = rows.select("*", block)
+    counts = dealt.groupBy("shard", "block").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("shard", "block").orderBy("spread"))
+    numbered = dealt.repartition("shard", "block").withColumn("number", number)
+    return numbered.join(starts, ["shard", "block"]).withColumn("slot", F.col("start") + F.col("number") - 1).drop("block", "start", "number")
+
+
+def shards_query(spark: SparkSession, folder: str, old_shards: int = 32, shards: int = 40) -> DataFrame:
+    """All documents of a table folder moved from 32 shards by id to 40 of equal size. The
+    shards that gain or lose a row are written to the work folder and described from their
+    files; all others stay as they are."""
     size = (F.octet_length(F.coalesce("text", F.lit(""))) + ROW_BYTES).cast("long").alias("size")
-    rows = docs.select(*key, "doc_id", size, F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int").alias("old_shard"))
-    placed = written(resharded(rows, 40), "shard-places")
-    files = work_dir(spark, "shards")
-    rewrite_affected(docs, placed, files, key)
-    columns = ["doc_id", "text", "shard", "slot"]
-    rewritten = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(files).select(columns)
-    unmoved = placed.join(affected_shards(placed), "shard", "left_anti").select(*key, "shard", "slot")
-    # Joining with no rows would still shuffle every text.
-    if not unmoved.isEmpty():
-        rewritten = rewritten.union(docs.join(unmoved, list(key)).select(columns))
-    return rewritten.select(
+    # Ids may repeat or be missing; a row's place in its file does neither.
+    docs = read_table(spark, folder, "documents").select(
         "doc_id",
+        "text",
         size,
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(old_shards)).cast("int").alias("old_shard"),
+        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("spread"),
+    )
+    rows = written(docs.select("old_shard", "size", "spread"), "shard-rows")
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    cuts, large = shard_cuts(rows, shards)
+    placed = with_new_shard(docs, cuts, large)
+    affected = {shard for old, _, _, new in cuts if old != new for shard in (old, new)}
+    files = work_dir(spark, "shards")
+    moved = F.col("shard").isin(affected)
+    with_slots(placed.where(moved), total, shards).select("doc_id", "text", "shard", "slot").write.partitionBy("shard").parquet(files)
+    crc = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    described = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(files).select("doc_id", size, crc, "shard", "slot")
+    if len(affected) < max(shards, old_shards):
+        rest = with_slots(placed.where(~moved).select("doc_id", "size", crc, "shard", "spread"), total, shards)
+        described = described.union(rest.select("doc_id", "size", "text_crc32", "shard", "slot"))
+    return described.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -12,7 +12,7 @@ import corpus_pipeline
 from contrail.llm.chat import chat_digests, formatted_chats, parsed_turns, text_under_mask
 from contrail.llm.mixing import capped_targets, mixed, mixed_documents, permuted
 from contrail.llm.pages import main_texts
-from contrail.llm.sharding import cheapest_flow, resharded, rewrite_affected, shards_query
+from contrail.llm.sharding import cheapest_flow, resharded, shard_cuts, shards_query, with_new_shard, with_slots
 from contrail.llm.tables import merge_labels
 from contrail.llm.vectors import linked_vectors, top_products
 
@@ -76,7 +76,7 @@ def test_flow_moves_no_more_than_it_must():
     assert sum(n for (i, j), n in flow.items() if i != j) == 40
 
 
-def test_shards_are_even_and_rewritten_where_changed(spark, tmp_path):
+def test_shards_are_even_and_few_bytes_move(spark):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(90)) + 1).alias("size"), F.pmod("id", F.lit(3)).cast("int").alias("old_shard")
     )
@@ -85,9 +85,13 @@ def test_shards_are_even_and_rewritten_where_changed(spark, tmp_path):
     sizes = [x["size"] for x in shards]
     assert len(sizes) == 5 and max(sizes) - min(sizes) < 0.02 * max(sizes)
     assert all(x["n"] == x["slots"] == x["last"] + 1 for x in shards)
-    docs = rows.select("doc_id", F.col("doc_id").cast("string").alias("text"))
-    rewrite_affected(docs, placed, str(tmp_path / "shards"))
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == 3000
+    # By cuts in the order of an old shard, without a join, the same rows go the same ways.
+    spread = rows.withColumn("spread", F.xxhash64("doc_id"))
+    cut = with_slots(with_new_shard(spread, *shard_cuts(spread, 5)), sum(sizes), 5, block_bytes=4000).collect()
+    assert {(r["doc_id"], r["shard"]) for r in cut} == {(r["doc_id"], r["shard"]) for r in placed.collect()}
+    assert {(r["shard"], r["slot"]) for r in cut} == {(i["shard"], n) for i in shards for n in range(i["n"])}
+    moved = sum(r["size"] for r in cut if r["shard"] != r["old_shard"])
+    assert abs(moved - sum(sizes) * 2 / 5) < 0.01 * sum(sizes)
 
 
 def test_written_shards_hold_every_row_once(spark, tmp_path, monkeypatch):
