@@ -11,7 +11,12 @@ of 25 words, not a line.
 2. each document is joined with the first document that holds a shared key. From
    every place of a shared key the two texts are compared word by word both ways,
    over gaps of up to two changed, added or missing words;
-3. stretches of at least ``min_words`` words whose five-word shingles have a
+3. where such a comparison explains no shared key, as the first document only quotes a
+   part of the passage, all documents with that key list their windows of ``min_words``
+   words around it, and equal windows are found by their hashes. So an exact repeat
+   goes whichever earlier document holds it; a changed one is looked for in the first
+   document of each key;
+4. stretches of at least ``min_words`` words whose five-word shingles have a
    Jaccard similarity of 0.8 are removed. Every passage stays in the document with
    the smallest id that holds it. Connected components over the matching runs
    number the clusters of passages.
@@ -41,7 +46,9 @@ PARAGRAPH, KEY, SHINGLE = 25, 12, 5
 MIN_WORDS, SIMILARITY = 50, 0.8
 # Words to skip in either text where they differ, fewest first.
 GAPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)]
-SPAN = "struct<start:int,stop:int>"
+# Keys are looked up in a table of so many bits; more keys make it list more windows
+# than needed, never fewer.
+BITS = 1 << 27
 
 
 def _keys(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,9 +190,10 @@ def joined_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def compared_with_first(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, first_id, start, stop, shift)``: word runs of a document that
-    the earlier document ``first_id`` holds ``shift`` words further left."""
+    the earlier document ``first_id`` holds ``shift`` words further left. Rows of a
+    ``key`` alone name shared keys that lie in no such run."""
     keys = written(paragraph_keys(docs), "paragraphs")
     # Written, so that the join below may split a very common key.
     shared = written(
@@ -197,7 +205,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, int, int, int]] = []
+            found: list[tuple] = []
+            open_keys: set[int] = set()
             for at, part in slices(batch.column("text")):
                 sides = []
                 for column in (part, batch.column("first_text").slice(at, len(part))):
@@ -207,20 +216,85 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     sides.append([(words[first[i] : first[i + 1]], (place[cut[i] : cut[i + 1]], key[cut[i] : cut[i + 1]])) for i in range(len(part))])
                 for i, ((x, x_keys), (y, y_keys)) in enumerate(zip(*sides)):
                     pair = batch.column("doc_id")[at + i].as_py(), batch.column("first_id")[at + i].as_py()
-                    found += [(*pair, *run) for run in set(shared_passages(x, y, x_keys, y_keys, min_words))]
-            columns = list(zip(*found)) or [()] * 5
+                    runs = set(shared_passages(x, y, x_keys, y_keys, min_words))
+                    found += [(*pair, *run, None) for run in runs]
+                    place, key = x_keys
+                    unexplained = np.isin(key, y_keys[1])
+                    for start, stop, _ in runs:
+                        unexplained &= (place < start) | (place + KEY > stop)
+                    open_keys.update(key[unexplained].tolist())
+            found += [(None,) * 5 + (key,) for key in open_keys]
+            columns = list(zip(*found)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 3)],
-                ["doc_id", "first_id", "start", "stop", "shift"],
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 3 + [pa.int64()])],
+                ["doc_id", "first_id", "start", "stop", "shift", "key"],
             )
 
     return (
         meetings.join(texts, "doc_id")
         .join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
-        .mapInArrow(compare, "doc_id long, first_id long, start int, stop int, shift int")
+        .mapInArrow(compare, "doc_id long, first_id long, start int, stop int, shift int, key long")
     )
 
 
+def _window_codes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each of ``starts`` on."""
+    width = 1
+    with np.errstate(over="ignore"):
+        while 2 * width <= size:
+            words = mixed(words[:-width] * FACTOR + words[width:])
+            width *= 2
+        return mixed(words[starts] * FACTOR + words[starts + size - width])
+
+
+def equal_windows(docs: DataFrame, keys: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(doc_id, first_id, start, stop, shift)``: runs of ``min_words`` words or more around
+    one of ``keys`` that the first document with the same words holds."""
+    place = F.pmod("key", F.lit(BITS)) + 1
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    listed = np.zeros(BITS // 8, np.uint8)
+    for number, bits in bitmaps.collect():
+        listed[(number - 1) * len(bits) : number * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for at, part in slices(batch.column("text")):
+                words, first = word_hashes(*text_bytes(part))
+                text, place, key = _keys(words, first)
+                bit = key % BITS
+                wanted = (listed[bit >> 3] >> (bit & 7) & 1).astype(bool)
+                text, place = text[wanted], first[text[wanted]] + place[wanted]
+                begin, end = np.maximum(place + KEY - min_words, first[text]), np.minimum(place, first[text + 1] - min_words) + 1
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, begin[begin < end], 1)
+                np.add.at(change, end[begin < end], -1)
+                starts = np.flatnonzero(np.cumsum(change))
+                if len(starts):
+                    text = np.searchsorted(first, starts, side="right") - 1
+                    columns = [ids[at + text], (starts - first[text]).astype(np.int32), _window_codes(words, starts, min_words).view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "code"])
+
+    named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    held = written(named.mapInArrow(windows, "doc_id long, start int, code long"), "windows")
+    first = held.groupBy("code").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    repeated = held.join(first.where("first.doc_id < last"), "code").where("doc_id > first.doc_id")
+    line = ["doc_id", "first_id", "shift"]
+    repeated = repeated.select("doc_id", F.col("first.doc_id").alias("first_id"), "start", (F.col("start") - F.col("first.start")).alias("shift"))
+    # Windows that follow one another make one run.
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy(*line).orderBy("start"))
+    runs = repeated.withColumn("run", run).groupBy(*line, "run").agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("stop"))
+    return runs.select("doc_id", "first_id", "start", "stop", "shift")
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(doc_id, first_id, start, stop, shift)``: word runs of a document that
+    the earlier document ``first_id`` holds ``shift`` words further left."""
+    found = written(compared_with_first(docs, min_words), "compared-passages")
+    runs, keys = found.where("key IS NULL").drop("key"), found.where("key IS NOT NULL").select("key")
+    return runs if keys.isEmpty() else runs.union(equal_windows(docs, keys, min_words)).distinct()
+
+
 def passage_clusters(runs: DataFrame) -> DataFrame:
     """``(doc_id, clusters)``: the numbers of the clusters whose passages a
     document has lost. Matching runs, and runs that overlap in one document,
@@ -256,12 +330,13 @@ def passage_clusters(runs: DataFrame) -> DataFrame:
 
 
 def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``docs`` with the given word runs cut from ``text``, and the number of
-    words cut as ``removed_words``, which replaces a column of that name. Other
-    columns stay as they are."""
-    docs = docs.drop("removed_words")
+    """``docs`` with the given word runs cut from ``text``; adds the number of words cut as
+    ``removed_words`` and the numbers of their ``clusters`` (null where nothing was cut), in
+    place of columns of these names. Other columns stay as they are."""
+    docs = docs.drop("removed_words", "clusters")
     names, own = docs.columns, unused_prefix(docs)
-    spans = runs.groupBy(F.col("doc_id").alias(f"{own}id")).agg(F.collect_set(F.struct("start", "stop")).alias(f"{own}runs"))
+    spans = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(f"{own}runs"))
+    spans = spans.join(passage_clusters(runs), "doc_id").withColumnsRenamed({"doc_id": f"{own}id", "clusters": f"{own}clusters"})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,19 +354,19 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
                         keep = starts[stop]
                     texts[i] = b"".join([*pieces, raw[keep:]]).decode()
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], [*names, "removed_words"])
+            columns += [pa.array(removed, pa.int32()), batch.column(f"{own}clusters")]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "removed_words", "clusters"])
 
-    joined = docs.join(spans, F.col("doc_id") == F.col(f"{own}id"), "left").select(*names, f"{own}runs")
+    joined = docs.join(spans, F.col("doc_id") == F.col(f"{own}id"), "left").select(*names, f"{own}runs", f"{own}clusters")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return joined.mapInArrow(cut, f"{schema}, removed_words int")
+    return joined.mapInArrow(cut, f"{schema}, removed_words int, clusters array<bigint>")
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with passages of earlier documents removed; adds
     ``removed_words`` and ``clusters`` (null where nothing was removed), in place
     of columns of these names."""
-    runs = written(repeated_runs(docs, min_words), "repeated-runs")
-    return without_runs(docs.drop("clusters"), runs).join(passage_clusters(runs), "doc_id", "left")
+    return without_runs(docs, written(repeated_runs(docs, min_words), "repeated-runs"))
 
 
 def repeated_passages_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,6 +120,36 @@ def test_every_place_of_a_key_is_compared(spark):
     assert found == {1: early, 2: prose(5, 40)}
 
 
+def test_passages_that_only_later_documents_hold_whole(spark):
+    rows, kept = [], {}
+    for case in range(200):
+        words, quoted = [(50, 45), (50, 49), (55, 49), (60, 49)][case % 4]
+        passage, skipped = prose(case, words), case // 4 % (words - quoted + 1)
+        around = [prose(1000 * i + case, 60) for i in range(1, 4)]
+        held = passage[skipped : skipped + quoted], passage, passage
+        rows += [(1000 * i + case, " ".join(a[:30] + h + a[30:])) for i, (a, h) in enumerate(zip(around, held))]
+        kept |= {case: " ".join(around[0][:30] + held[0] + around[0][30:]), 2000 + case: " ".join(around[2])}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in without_repeated_passages(docs).collect()}
+    assert {i: found[i] for i in kept} == kept
+
+
+def test_exact_repeats_equal_brute_force(spark):
+    r = np.random.default_rng(6)
+    pieces = [prose(i, n) for i, n in enumerate(r.integers(15, 90, 40).tolist())]
+    texts = [sum((pieces[i] for i in r.integers(0, 40, 6)), []) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {x["doc_id"]: x["text"].split() for x in without_repeated_passages(docs).collect()}
+    known: set[tuple[str, ...]] = set()
+    for i, text in enumerate(texts):
+        windows = [tuple(text[at : at + 50]) for at in range(len(text) - 49)]
+        repeated = {w for at, window in enumerate(windows) if window in known for w in range(at, at + 50)}
+        known.update(windows)
+        left = [w for at, w in enumerate(text) if at not in repeated]
+        # Beyond exact repeats, a few words may go with a changed passage.
+        assert len(found[i]) <= len(left) and len(found[i]) >= len(left) - 50
+
+
 ODD_TEXTS = [
     "Hello  World's don't\n42 15", "<|startoftext|>a b<|endoftext|> x", "é É ﬁ \x00\x07 日本語", "",
     "!!! ... 's'S aaaaaaa", "   ", "a<|STARTOFTEXT|>b", "İstanbul ẞ ΟΔΟΣ", "x\x85y​ z\x1cq", "ab" * 3000,
