@@ -121,17 +121,21 @@ def test_every_place_of_a_key_is_compared(spark):
 
 
 def test_passages_that_only_later_documents_hold_whole(spark):
-    rows, kept = [], {}
+    rows, early, late = [], {}, {}
     for case in range(200):
         words, quoted = [(50, 45), (50, 49), (55, 49), (60, 49)][case % 4]
         passage, skipped = prose(case, words), case // 4 % (words - quoted + 1)
         around = [prose(1000 * i + case, 60) for i in range(1, 4)]
         held = passage[skipped : skipped + quoted], passage, passage
         rows += [(1000 * i + case, " ".join(a[:30] + h + a[30:])) for i, (a, h) in enumerate(zip(around, held))]
-        kept |= {case: " ".join(around[0][:30] + held[0] + around[0][30:]), 2000 + case: " ".join(around[2])}
+        early[case], late[2000 + case] = rows[-3][1], around[2]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in without_repeated_passages(docs).collect()}
-    assert {i: found[i] for i in kept} == kept
+    assert {i: found[i] for i in early} == early
+    # Words beside a passage may happen to be those beside its quote.
+    for i, around in late.items():
+        left = found[i].split()
+        assert len(left) >= 57 and left[:27] == around[:27] and left[-27:] == around[-27:] and set(left) <= set(around)
 
 
 def test_exact_repeats_equal_brute_force(spark):
