@@ -1,30 +0,0 @@
-"""Column expressions shared by the reports. All are built-in Spark SQL
-expressions, so they stay inside whole-stage code generation."""
-
-from contrail.functions.dates import (
-    iso_strict_date,
-    month_from_characters,
-    month_from_split,
-    readable_date,
-)
-from contrail.functions.ids import parse_int64
-from contrail.functions.text import (
-    java_split,
-    literal_pattern,
-    name_key,
-    strip_controls,
-    token_count,
-)
-
-__all__ = [
-    "iso_strict_date",
-    "java_split",
-    "literal_pattern",
-    "month_from_characters",
-    "month_from_split",
-    "name_key",
-    "parse_int64",
-    "readable_date",
-    "strip_controls",
-    "token_count",
-]

@@ -69,8 +69,3 @@ def name_key(first: Column | str, last: Column | str) -> Column:
         return squeeze_spaces(F.lower(nfc(F.coalesce(_col(c), F.lit("")))))
 
     return F.concat_ws(" ", part(first), part(last))
-
-
-def drop_containing(arr: Column | str, marker: str) -> Column:
-    """Array elements that do not contain ``marker`` as a substring."""
-    return F.filter(_col(arr), lambda x: ~x.contains(marker))

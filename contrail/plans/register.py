@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.schema import join_nested
 from contrail.functions.text import name_key, nfc, squeeze_spaces
 from contrail.operators.edit_distance import near_texts
 from contrail.operators.lineage import written
@@ -79,17 +80,14 @@ def names_at_booking(feed: DataFrame, passengers: DataFrame) -> DataFrame:
     times = corrections.union(asked).groupBy("passengerId", "received_at").agg(F.max("known").alias("known"))
     until = Window.partitionBy("passengerId").orderBy("received_at")
     as_of = times.select("passengerId", "received_at", F.last("known", True).over(until).alias("known"))
+    named = bookings.join(as_of, ["passengerId", "received_at"])
     smallest = F.min(F.struct(*[c for n in NAMES for c in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))]))
-    register = passengers.where("passengerId IS NOT NULL").groupBy("passengerId").agg(smallest.alias("registered"))
-    source = F.when(F.col("known").isNotNull(), "correction").when(F.col("registered").isNotNull(), "register").otherwise("none")
-    return (
-        bookings.join(as_of, ["passengerId", "received_at"])
-        .join(register, "passengerId", "left")
-        .select(
-            "file",
-            "line_no",
-            "passengerId",
-            *[F.when(F.col("known").isNotNull(), F.col(f"known.{n}")).otherwise(F.col(f"registered.{n}")).alias(n) for n in NAMES],
-            source.alias("source"),
-        )
+    register = passengers.where("passengerId IS NOT NULL").groupBy("passengerId").agg(smallest.alias("known"))
+    # Both sides know a name; kept apart, they can be told from each other.
+    both = join_nested(named, register, "passengerId", "left")
+    source = F.when(F.col("left.known").isNotNull(), "correction").when(F.col("right").isNotNull(), "register").otherwise("none")
+    return both.select(
+        *[f"left.{c}" for c in ("file", "line_no", "passengerId")],
+        *[F.when(F.col("left.known").isNotNull(), F.col(f"left.known.{n}")).otherwise(F.col(f"right.known.{n}")).alias(n) for n in NAMES],
+        source.alias("source"),
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from contrail.functions.schema import BOOKING, PASSENGER, conform, join_nested
-from contrail.functions.text import drop_containing
 
 
 def test_conform_casts_leniently_and_drops_extras(spark):
@@ -29,8 +28,3 @@ def test_join_nested_keeps_both_rows(spark):
     b = spark.createDataFrame([(1, "Ada"), (2, "Bo")], "passengerId bigint, firstName string")
     row = join_nested(a, b, "passengerId").first()
     assert row["left"]["n"] == 3 and row["right"]["firstName"] == "Ada"
-
-
-def test_drop_containing(spark):
-    df = spark.createDataFrame([(["FR ", " UKR", "DE"],)], "a array<string>")
-    assert df.select(drop_containing("a", "UK")).first()[0] == ["FR ", "DE"]
