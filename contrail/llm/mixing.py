@@ -8,9 +8,9 @@ of the block numbers, once through all of them before any is taken again, and
 the slots are joined with the texts by block number.
 
 A word is a run of characters other than ASCII white space. The same input gives
-the same mix. Null and empty texts have no words and take no part; nor do rows
-without an id, which could not be found again. Rows without a source form one of
-their own. Rows with the same id count as one document in the plan.
+the same mix. Null and empty texts have no words and take no part. Rows without a
+source form one of their own. Ids may be missing or shared; only rows that agree in id,
+source and text count as one document in the plan.
 """
 
 from __future__ import annotations
@@ -129,15 +129,20 @@ def block_slots(spark: SparkSession, plan: Plan, at_once: int = 10_000) -> DataF
     return lots.mapInPandas(fill, "source_no int, block long, shard int")
 
 
+def row_key() -> Column:
+    """What tells the documents of a mix apart."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def document_pieces(docs: DataFrame, plan: Plan, block: int = BLOCK_WORDS) -> DataFrame:
-    """``(doc_id, source_no, block, start, stop)``: the word runs of every
-    document that lie in each block. ``docs`` is ``(doc_id, source, size)``."""
+    """``(key, source_no, block, start, stop)``: the word runs of every
+    document that lie in each block. ``docs`` is ``(key, source, size)``."""
     numbers = docs.sparkSession.createDataFrame(list(enumerate(plan.names)), "source_no int, _source string")
     rows = docs.where("size > 0").join(numbers, F.col("source").eqNullSafe(F.col("_source")))
-    placed = with_offsets(rows.select("doc_id", "source_no", "size"), ["source_no"], [F.xxhash64("doc_id")], "size")
+    placed = with_offsets(rows.select("key", "source_no", "size"), ["source_no"], [F.xxhash64("key")], "size")
     first, last = F.floor(F.col("offset") / block), F.floor((F.col("offset") + F.col("size") - 1) / block)
     return placed.withColumn("block", F.explode(F.sequence(first, last))).select(
-        "doc_id",
+        "key",
         "source_no",
         "block",
         F.greatest(F.col("block") * block - F.col("offset"), F.lit(0)).cast("int").alias("start"),
@@ -148,12 +153,11 @@ def document_pieces(docs: DataFrame, plan: Plan, block: int = BLOCK_WORDS) -> Da
 def mixed(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 16, seed: int = 3
 ) -> tuple[Plan, DataFrame, DataFrame]:
-    """The plan of the mix, the documents as ``(doc_id, source, size)``, and the
-    word runs taken: ``(doc_id, start, stop, copies)``. ``docs`` holds
+    """The plan of the mix, the documents as ``(key, doc_id, source, size)``, and
+    the word runs taken: ``(key, start, stop, copies)``. ``docs`` holds
     ``doc_id``, ``source`` and ``text``. Only one row per source reaches the driver."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    sizes = named.select("doc_id", "source", word_count("text").alias("size"))
-    rows = written(sizes.dropDuplicates(["doc_id"]), "mix-sizes")
+    sizes = docs.select(row_key().alias("key"), "doc_id", "source", word_count("text").alias("size"))
+    rows = written(sizes.dropDuplicates(["key"]), "mix-sizes")
     totals = {r["source"]: int(r["n"]) for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     plan = drawn_plan(totals, weights, shards, seed)
     # Written, so that the join plans with its true size and not the plan's.
@@ -161,7 +165,7 @@ def mixed(
         block_slots(docs.sparkSession, plan).groupBy("source_no", "block").agg(F.count("*").alias("copies")), "mix-slots"
     )
     taken = document_pieces(rows, plan).join(slots, ["source_no", "block"])
-    return plan, rows, taken.select("doc_id", "start", "stop", "copies")
+    return plan, rows, taken.select("key", "start", "stop", "copies")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 16, seed: int = 3) -> DataFrame:
@@ -171,7 +175,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     names, own = docs.columns, unused_prefix(docs)
     runs = (
         taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .groupBy(F.col("doc_id").alias(f"{own}id"), "copy")
+        .groupBy(F.col("key").alias(f"{own}key"), "copy")
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(f"{own}runs"))
         .drop("copy")
     )
@@ -185,7 +189,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
                 texts.append(b"".join(raw[starts[r["start"]] : starts[r["stop"]]] for r in kept).decode())
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
 
-    joined = docs.join(runs, F.col("doc_id") == F.col(f"{own}id")).select(*names, f"{own}runs")
+    joined = docs.join(runs, row_key() == F.col(f"{own}key")).select(*names, f"{own}runs")
     return joined.mapInArrow(cut, docs.schema)
 
 
@@ -195,9 +199,9 @@ def mix_query(spark: SparkSession, folder: str) -> DataFrame:
     sources = spark.createDataFrame(
         list(zip(plan.names, plan.sizes, plan.targets)), "_source string, source_size long, target double"
     )
-    words = taken.groupBy("doc_id").agg(F.sum((F.col("stop") - F.col("start")) * F.col("copies")).alias("taken"))
+    words = taken.groupBy("key").agg(F.sum((F.col("stop") - F.col("start")) * F.col("copies")).alias("taken"))
     return (
         rows.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .join(words, "doc_id", "left")
+        .join(words, "key", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )

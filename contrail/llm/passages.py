@@ -23,7 +23,7 @@ of 25 words, not a line.
 
 Null texts, texts of fewer than ``min_words`` words and rows without an id never
 lose anything. Repeats within one document stay, and rows with the same id count
-as one document.
+as one document, each of whose texts loses its own passages.
 """
 
 from __future__ import annotations
@@ -191,7 +191,7 @@ def joined_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def compared_with_first(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, first_id, start, stop, shift)``: word runs of a document that
+    """``(doc_id, version, first_id, start, stop, shift)``: word runs of a document that
     the earlier document ``first_id`` holds ``shift`` words further left. Rows of a
     ``key`` alone name shared keys that lie in no such run."""
     keys = written(paragraph_keys(docs), "paragraphs")
@@ -201,7 +201,7 @@ def compared_with_first(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         "shared-paragraphs",
     )
     meetings = keys.join(shared, "key").where("doc_id > first_id").select("doc_id", "first_id").distinct()
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +215,7 @@ def compared_with_first(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                     cut = np.searchsorted(text, np.arange(len(part) + 1))
                     sides.append([(words[first[i] : first[i + 1]], (place[cut[i] : cut[i + 1]], key[cut[i] : cut[i + 1]])) for i in range(len(part))])
                 for i, ((x, x_keys), (y, y_keys)) in enumerate(zip(*sides)):
-                    pair = batch.column("doc_id")[at + i].as_py(), batch.column("first_id")[at + i].as_py()
+                    pair = [batch.column(c)[at + i].as_py() for c in ("doc_id", "version", "first_id")]
                     runs = set(shared_passages(x, y, x_keys, y_keys, min_words))
                     found += [(*pair, *run, None) for run in runs]
                     place, key = x_keys
@@ -223,17 +223,17 @@ def compared_with_first(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                     for start, stop, _ in runs:
                         unexplained &= (place < start) | (place + KEY > stop)
                     open_keys.update(key[unexplained].tolist())
-            found += [(None,) * 5 + (key,) for key in open_keys]
-            columns = list(zip(*found)) or [()] * 6
+            found += [(None,) * 6 + (key,) for key in open_keys]
+            columns = list(zip(*found)) or [()] * 7
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 3 + [pa.int64()])],
-                ["doc_id", "first_id", "start", "stop", "shift", "key"],
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.int64()])],
+                ["doc_id", "version", "first_id", "start", "stop", "shift", "key"],
             )
 
     return (
         meetings.join(texts, "doc_id")
         .join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
-        .mapInArrow(compare, "doc_id long, first_id long, start int, stop int, shift int, key long")
+        .mapInArrow(compare, "doc_id long, version long, first_id long, start int, stop int, shift int, key long")
     )
 
 
@@ -248,7 +248,7 @@ def _window_codes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
 
 
 def equal_windows(docs: DataFrame, keys: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, first_id, start, stop, shift)``: runs of ``min_words`` words or more around
+    """``(doc_id, version, first_id, start, stop, shift)``: runs of ``min_words`` words or more around
     one of ``keys`` that the first document with the same words holds."""
     place = F.pmod("key", F.lit(BITS)) + 1
     bitmaps = keys.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
@@ -258,7 +258,7 @@ def equal_windows(docs: DataFrame, keys: DataFrame, min_words: int = MIN_WORDS)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, version = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
             for at, part in slices(batch.column("text")):
                 words, first = word_hashes(*text_bytes(part))
                 text, place, key = _keys(words, first)
@@ -272,23 +272,23 @@ def equal_windows(docs: DataFrame, keys: DataFrame, min_words: int = MIN_WORDS)
                 starts = np.flatnonzero(np.cumsum(change))
                 if len(starts):
                     text = np.searchsorted(first, starts, side="right") - 1
-                    columns = [ids[at + text], (starts - first[text]).astype(np.int32), _window_codes(words, starts, min_words).view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "code"])
+                    columns = [ids[at + text], version[at + text], (starts - first[text]).astype(np.int32), _window_codes(words, starts, min_words).view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "version", "start", "code"])
 
-    named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    held = written(named.mapInArrow(windows, "doc_id long, start int, code long"), "windows")
+    named = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where("doc_id IS NOT NULL")
+    held = written(named.mapInArrow(windows, "doc_id long, version long, start int, code long"), "windows")
     first = held.groupBy("code").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
     repeated = held.join(first.where("first.doc_id < last"), "code").where("doc_id > first.doc_id")
-    line = ["doc_id", "first_id", "shift"]
-    repeated = repeated.select("doc_id", F.col("first.doc_id").alias("first_id"), "start", (F.col("start") - F.col("first.start")).alias("shift"))
+    line = ["doc_id", "version", "first_id", "shift"]
+    repeated = repeated.select("doc_id", "version", F.col("first.doc_id").alias("first_id"), "start", (F.col("start") - F.col("first.start")).alias("shift"))
     # Windows that follow one another make one run.
     run = F.col("start") - F.dense_rank().over(Window.partitionBy(*line).orderBy("start"))
     runs = repeated.withColumn("run", run).groupBy(*line, "run").agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("stop"))
-    return runs.select("doc_id", "first_id", "start", "stop", "shift")
+    return runs.select("doc_id", "version", "first_id", "start", "stop", "shift")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, first_id, start, stop, shift)``: word runs of a document that
+    """``(doc_id, version, first_id, start, stop, shift)``: word runs of a document that
     the earlier document ``first_id`` holds ``shift`` words further left."""
     found = written(compared_with_first(docs, min_words), "compared-passages")
     runs, keys = found.where("key IS NULL").drop("key"), found.where("key IS NOT NULL").select("key")
@@ -299,6 +299,7 @@ def passage_clusters(runs: DataFrame) -> DataFrame:
     """``(doc_id, clusters)``: the numbers of the clusters whose passages a
     document has lost. Matching runs, and runs that overlap in one document,
     belong to one cluster."""
+    runs = runs.drop("version").distinct()
     sides = runs.select("doc_id", "start", "stop").union(
         runs.select("first_id", F.col("start") - F.col("shift"), F.col("stop") - F.col("shift"))
     )
@@ -335,8 +336,10 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     place of columns of these names. Other columns stay as they are."""
     docs = docs.drop("removed_words", "clusters")
     names, own = docs.columns, unused_prefix(docs)
-    spans = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(f"{own}runs"))
-    spans = spans.join(passage_clusters(runs), "doc_id").withColumnsRenamed({"doc_id": f"{own}id", "clusters": f"{own}clusters"})
+    spans = runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias(f"{own}runs"))
+    spans = spans.join(passage_clusters(runs), "doc_id").withColumnsRenamed(
+        {"doc_id": f"{own}id", "version": f"{own}version", "clusters": f"{own}clusters"}
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -357,7 +360,8 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
             columns += [pa.array(removed, pa.int32()), batch.column(f"{own}clusters")]
             yield pa.RecordBatch.from_arrays(columns, [*names, "removed_words", "clusters"])
 
-    joined = docs.join(spans, F.col("doc_id") == F.col(f"{own}id"), "left").select(*names, f"{own}runs", f"{own}clusters")
+    same = (F.col("doc_id") == F.col(f"{own}id")) & (F.xxhash64("text") == F.col(f"{own}version"))
+    joined = docs.join(spans, same, "left").select(*names, f"{own}runs", f"{own}clusters")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return joined.mapInArrow(cut, f"{schema}, removed_words int, clusters array<bigint>")
 

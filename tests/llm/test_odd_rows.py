@@ -88,6 +88,16 @@ def test_rows_without_an_id_are_never_first_of_others(docs):
     assert sorted((r["class_id"] or 0, r["kept"]) for r in found if r["doc_id"] is None) == [(0, True), (1, False)]
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    rows = [(1, f"a b {PASSAGE} c", "s"), (2, f"{LONG} {PASSAGE}", "s"), (2, f"{PASSAGE} d e", "s"), (2, "f g", "s"), (None, LONG, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["text"].strip() for r in without_repeated_passages(docs).collect()}
+    assert found == {rows[0][1], LONG, "d e", "f g"}
+    # A single source is taken one and a half times, so every text at least once.
+    taken = mixed_documents(docs).groupBy("doc_id").agg(F.sum(F.size(F.split(F.trim("text"), r"\s+"))).alias("n")).collect()
+    assert {r["doc_id"] for r in taken} == {1, 2, None} and all(r["n"] >= 63 for r in taken)
+
+
 def test_stages_take_odd_rows(spark, docs):
     rows = docs.withColumn("n_chars", F.length("text").cast("long")).select(*corpus_pipeline.COLUMNS)
     for table in (rows, rows.limit(0)):

@@ -121,7 +121,7 @@ def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame([*rows, (900, None, "s1"), (901, "", None)], "doc_id long, text string, source string")
     plan, sizes, taken = mixed(docs)
     assert plan.names == ["s1", "s2", "s3", "s4", None]
-    words = {r["source"]: r["n"] for r in taken.join(sizes, "doc_id").groupBy("source").agg(F.sum((F.col("stop") - F.col("start")) * F.col("copies")).alias("n")).collect()}
+    words = {r["source"]: r["n"] for r in taken.join(sizes, "key").groupBy("source").agg(F.sum((F.col("stop") - F.col("start")) * F.col("copies")).alias("n")).collect()}
     assert all(abs(words[n] - t) <= 256 for n, t in zip(plan.names, plan.targets))
     texts = dict((i, t) for i, t, _ in rows)
     out = mixed_documents(docs).collect()
