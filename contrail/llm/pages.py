@@ -90,22 +90,22 @@ def code_of(*parts: object) -> int:
 
 @dataclass
 class Tokens:
-    """The tokens of one page or many, in order. ``names`` is null for texts and
-    ``texts`` for elements; an element's token is its role."""
+    """The tokens of one page or many, in order, each with the role it is inside.
+    ``names`` is null for texts and ``texts`` for elements; an element's token is
+    its role."""
 
     tokens: list[int] = field(default_factory=list)
-    roles: list[int] = field(default_factory=list)
-    parents: list[int] = field(default_factory=list)
+    inside: list[int] = field(default_factory=list)
     names: list[str | None] = field(default_factory=list)
     letters: list[int] = field(default_factory=list)
     linked: list[int] = field(default_factory=list)
     texts: list[str | None] = field(default_factory=list)
 
     def element(self, role: int, parent: int, name: str) -> None:
-        self.add(role, role, parent, name, 0, 0, None)
+        self.add(role, parent, name, 0, 0, None)
 
     def text(self, role: int, text: str, linked: int) -> None:
-        self.add(code_of(role, text), role, ROOT, None, len(text), min(linked, len(text)), text)
+        self.add(code_of(role, text), role, None, len(text), min(linked, len(text)), text)
 
     def add(self, *values: object) -> None:
         for column, value in zip(vars(self).values(), values):
@@ -353,7 +353,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.xxhash64("html").alias("page"), "html")
     return rows.mapInArrow(
         read,
-        "page_id long, url string, host string, page long, layout long, tokens array<long>, roles array<long>, parents array<long>, "
+        "page_id long, url string, host string, page long, layout long, tokens array<long>, inside array<long>, "
         "names array<string>, letters array<int>, linked array<int>, texts array<string>",
     )
 
@@ -395,27 +395,27 @@ def layout_templates(pages: DataFrame, broadcast_bytes: int = 64 << 20) -> DataF
     """``(host, layout, kept, edges)``: for every layout of a host the roles that
     hold the article, and the template's texts that cannot open or end its text.
     ``pages`` is the result of ``page_tokens``."""
-    parts = ["tokens", "roles", "parents", "names", "letters", "linked"]
+    parts = ["tokens", "inside", "names", "letters", "linked"]
     items = pages.select("host", "layout", "page", F.explode(F.arrays_zip(*parts)).alias("t"))
     # Page codes of 24 bits: their sums stay exact over 500 billion occurrences.
     low, high = F.col("page").bitwiseAND(0xFFFFFF), F.shiftrightunsigned("page", 24).bitwiseAND(0xFFFFFF)
     in_layouts = written(
         items.groupBy("host", "layout", F.col("t.tokens").alias("token")).agg(
-            *[F.max(f"t.{many}").alias(one) for many, one in zip(parts[1:], ["role", "parent", "name", "letters", "linked"])],
+            *[F.max(f"t.{many}").alias(one) for many, one in zip(parts[1:], ["inside", "name", "letters", "linked"])],
             F.count("*").alias("times"),
             F.sum(low).alias("low"),
             F.sum(high).alias("high"),
-            F.min("page").alias("first"),
-            F.max("page").alias("last"),
+            F.min("page").alias("page"),
         ),
         "page-tokens",
     )
     vector = ["times", "low", "high"]
     tokens = in_layouts.groupBy("host", "token").agg(
-        *[F.max(c).alias(c) for c in ("role", "name", "letters", "linked", "last")], F.min("first").alias("first"), *[F.sum(c).alias(c) for c in vector]
+        *[F.max(c).alias(c) for c in ("inside", "name", "letters", "linked")], F.min("page").alias("page"), *[F.sum(c).alias(c) for c in vector]
     )
     tokens = written(tokens, "host-tokens")
-    shared = tokens.where("first < last")
+    # What occurs on one page only, or its copies, has that page's code times its occurrences.
+    shared = tokens.where((F.col("low") != low * F.col("times")) | (F.col("high") != high * F.col("times")))
     # A class needs an element, and a second token.
     classes = shared.groupBy("host", *vector).agg(F.count("*").alias("n"), F.count("name").alias("elements")).where("n > 1 and elements > 0")
     members = shared.join(classes, ["host", *vector]).select("host", "token", F.xxhash64(*vector).alias("class"))
@@ -432,7 +432,7 @@ def layout_templates(pages: DataFrame, broadcast_bytes: int = 64 << 20) -> DataF
     letters = (
         tokens.where("name is null")
         .join(fixed, ["host", "token"], "left")
-        .groupBy("host", F.col("role").alias("token"))
+        .groupBy("host", F.col("inside").alias("token"))
         .agg(
             F.sum(F.when(~is_fixed, F.col("letters"))).alias("own"),
             F.sum(F.when(~is_fixed, F.col("linked"))).alias("own_linked"),
@@ -444,22 +444,22 @@ def layout_templates(pages: DataFrame, broadcast_bytes: int = 64 << 20) -> DataF
         in_layouts.where("name is not null")
         .join(letters, ["host", "token"], "left")
         .groupBy("host", "layout")
-        .agg(F.collect_list(F.struct("token", "parent", "name", *counts)).alias("roles"))
+        .agg(F.collect_list(F.struct("token", "inside", "name", *counts)).alias("roles"))
     )
     texts = (
         in_layouts.where("name is null")
         .join(fixed, ["host", "token"])
         .groupBy("host", "layout")
-        .agg(F.collect_list(F.struct("token", "role")).alias("texts"))
+        .agg(F.collect_list(F.struct("token", "inside")).alias("texts"))
     )
 
     def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             kept, edges = [], []
             for found, texts in zip(frame["roles"], frame["texts"]):
-                chosen, loose = article_roles([Role(*(r[k] for k in ("token", "parent", "name", "own", "own_linked", "template"))) for r in found])
+                chosen, loose = article_roles([Role(*(r[k] for k in ("token", "inside", "name", "own", "own_linked", "template"))) for r in found])
                 kept.append(sorted(chosen))
-                edges.append(sorted(t["token"] for t in (() if texts is None else texts) if t["role"] in loose))
+                edges.append(sorted(t["token"] for t in (() if texts is None else texts) if t["inside"] in loose))
             yield pd.DataFrame({"host": frame["host"], "layout": frame["layout"], "kept": kept, "edges": edges})
 
     return roles.join(texts, ["host", "layout"], "left").mapInPandas(choose, "host string, layout long, kept array<long>, edges array<long>")
@@ -477,16 +477,16 @@ def main_texts(pages: DataFrame, broadcast_bytes: int = 64 << 20) -> DataFrame:
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for tokens, roles, texts, kept, edges in zip(*(frame[c] for c in ("tokens", "roles", "texts", "kept", "edges"))):
+            for tokens, inside, texts, kept, edges in zip(*(frame[c] for c in ("tokens", "inside", "texts", "kept", "edges"))):
                 chosen, outer = set(kept.tolist()), set(edges.tolist())
-                blocks = [(t, text) for t, role, text in zip(tokens.tolist(), roles.tolist(), texts) if text is not None and role in chosen]
+                blocks = [(t, text) for t, role, text in zip(tokens.tolist(), inside.tolist(), texts) if text is not None and role in chosen]
                 inner = [i for i, (token, _) in enumerate(blocks) if token not in outer]
                 if inner:
                     blocks = blocks[inner[0] : inner[-1] + 1]
                 out.append("\n".join(text for _, text in blocks))
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": out})
 
-    blocks = parsed.select("page_id", "url", "host", "layout", "tokens", "roles", "texts")
+    blocks = parsed.select("page_id", "url", "host", "layout", "tokens", "inside", "texts")
     return with_layouts(blocks, templates, "kept", broadcast_bytes).mapInPandas(extract, "page_id long, url string, text string")
 
 
