@@ -89,16 +89,16 @@ def co_travel_edges(bookings: DataFrame) -> DataFrame:
     return expand_pairs(bookings).select("flightId", P1, P2)
 
 
-def shared_flight_counts(bookings: DataFrame, passengers: DataFrame, name: str) -> DataFrame:
-    """Flights shared by each pair of registered passengers."""
-    return pair_counts(expand_pairs(registered_bookings(bookings, passengers)), name)
+def shared_flight_counts(bookings: DataFrame, passengers: DataFrame, name: str, at_least: int = 1) -> DataFrame:
+    """Flights shared by each pair of registered passengers that shares ``at_least``."""
+    pairs = frequent_pairs(registered_bookings(bookings, passengers), at_least)
+    return pair_counts(pairs, name).where(F.col(name) >= at_least)
 
 
 def flights_together(bookings: DataFrame, passengers: DataFrame, more_than: int = 3) -> DataFrame:
     """Pairs of registered passengers booked on more than ``more_than`` of
     the same flights, smaller id first; unsorted."""
-    counts = shared_flight_counts(bookings, passengers, "numberOfFlightsTogether")
-    return counts.where(F.col("numberOfFlightsTogether") > more_than)
+    return shared_flight_counts(bookings, passengers, "numberOfFlightsTogether", more_than + 1)
 
 
 def top_co_traveller_pairs(bookings: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
