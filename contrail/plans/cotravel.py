@@ -163,12 +163,13 @@ def flown_together(bookings: DataFrame, passengers: DataFrame, more_than: int =
     with the count and the earliest and latest valid date of the flights'
     representative rows.
 
-    Only the representative's parsed date rides along with the pairs: it is
-    attached to each manifest (one row per flight) before expansion, so the
-    pair shuffle carries three longs and a date per row.
+    Only the representative's parsed date rides along with the pairs.
     """
-    dates = flight_representatives(bookings).select("flightId", readable_date(F.col("rep.date")).alias("d"))
-    rows = expand_pairs(registered_bookings(bookings, passengers), attrs=dates).select(P1, P2, "d")
+    dates = flight_representatives(bookings).select(
+        F.col("flightId").alias("flight"), readable_date(F.col("rep.date")).alias("d")
+    )
+    pairs = frequent_pairs(registered_bookings(bookings, passengers), more_than + 1)
+    rows = pairs.join(dates, F.col("flightId").eqNullSafe(F.col("flight"))).select(P1, P2, "d")
     return (
         rows.repartition(P1, P2)
         .groupBy(P1, P2)
