@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from contrail.functions.aggregates import row_count
 from contrail.functions.dates import readable_date
 from contrail.operators.lineage import written
-from contrail.operators.pairs import P1, P2, both_directions, distinct_members, expand_pairs, frequent_pairs, pair_counts, shared_groups
+from contrail.operators.pairs import P1, P2, both_directions, distinct_members, expand_pairs, frequent_pairs, pair_counts
 from contrail.operators.ranking import top_k
 from contrail.plans.flyers import registered_ids
 
@@ -181,17 +181,16 @@ def flown_together(bookings: DataFrame, passengers: DataFrame, more_than: int =
 def flown_together_detail(bookings: DataFrame, passengers: DataFrame, more_than: int = 3) -> DataFrame:
     """One row per qualifying pair and shared flight: the pair's count and
     the flight's representative route and (valid) date.
-
-    The qualifying pairs come from the pair counts; their shared flights are
-    then found by walking the smaller member's flights and probing the other
-    member's (``shared_groups``), which touches far fewer rows than joining
-    every pair row back to the counts.
     """
-    registered = registered_bookings(bookings, passengers)
-    counts = shared_flight_counts(bookings, passengers, "numberOfFlightsTogether").where(
-        F.col("numberOfFlightsTogether") > more_than
+    pairs = frequent_pairs(registered_bookings(bookings, passengers), more_than + 1)
+    shared = (
+        pairs.repartition(P1, P2)
+        .groupBy(P1, P2)
+        # In a struct, as a list leaves out nulls.
+        .agg(row_count().alias("numberOfFlightsTogether"), F.collect_list(F.struct("flightId")).alias("flights"))
+        .where(F.col("numberOfFlightsTogether") > more_than)
+        .select(P1, P2, "numberOfFlightsTogether", F.inline("flights"))
     )
-    shared = shared_groups(counts, registered).join(counts, [P1, P2])
     reps = flight_representatives(bookings).withColumnRenamed("flightId", "_f")
     return shared.join(reps, shared["flightId"].eqNullSafe(reps["_f"]), "inner").select(
         P1,
