@@ -114,6 +114,19 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_pagerank_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def edges(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([(1, 2, 5.0), (2, 3, 4.0), (1, 3, 6.0)], "a bigint, b bigint, w double")
+    pagerank(df.mapInArrow(edges, df.schema), "a", "b", "w")
+    assert made.value == 3
+
+
 def test_pagerank_matches_linear_solve(spark):
     edges = [(1, 2, 5.0), (2, 3, 4.0), (1, 3, 6.0), (4, 5, 7.0), (3, 6, 4.0)]
     df = spark.createDataFrame(edges, "a bigint, b bigint, w double")
