@@ -1,9 +1,8 @@
 """Distributed graph iterations over edge DataFrames.
 
-* ``connected_components``: min-label propagation with pointer jumping. Each
-  round a node takes the smallest label among itself and its neighbours, then
-  jumps to its label's label, which shortens chains quickly. Rounds stop when
-  no label changes.
+* ``connected_components``: contraction. Each round puts all nodes in a random
+  order and merges each into the first of itself and its neighbours. What is left
+  is a graph that shrinks by a constant share a round, until no edge remains.
 * ``pagerank``: conjugate gradients on the symmetrised PageRank system of a
   weighted undirected graph.
 * ``shortest_legs``: breadth-first expansion from every node at once; each
@@ -21,7 +20,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.lineage import RoundKeeper
+from contrail.operators.lineage import RoundKeeper, written
 
 
 def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -35,35 +34,28 @@ def undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)``: the smallest node id of each node's component,
     for every node on at least one edge."""
-    spark = edges.sparkSession
-    keeper = RoundKeeper(spark)
-    both = keeper.keep(undirected(edges, a, b))
-    labels = keeper.keep(
-        both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    )
-    while True:
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "l"), "dst")
-            .groupBy("src")
-            .agg(F.min("l").alias("m"))
-        )
-        propagated = labels.join(neighbour_min.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
-        )
-        target = propagated.select(F.col("node").alias("t"), F.col("label").alias("tl"))
-        jumped = propagated.join(target, propagated["label"] == target["t"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label")
-        )
-        jumped = keeper.keep(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    # Both directions read the edges: make them once.
+    left = written(undirected(written(edges.select(a, b), "edges"), a, b), "edges")
+    merged = []
+    while not left.isEmpty():
+        # A new order in each round keeps long chains from merging link by link.
+        order = F.xxhash64(F.lit(len(merged)), "dst")
+        own = F.struct(F.xxhash64(F.lit(len(merged)), "src").alias("order"), F.col("src").alias("dst"))
+        nearest = F.min(F.struct(order.alias("order"), "dst"))
+        into = written(left.groupBy("src").agg(nearest.alias("to")).select("src", F.least("to", own)["dst"].alias("into")), "merged")
+        merged.append(into)
+        ends = left.join(into, "src").select(F.col("into").alias("a"), "dst")
+        ends = ends.join(into.select(F.col("src").alias("dst"), F.col("into").alias("b")), "dst")
+        left = written(ends.where("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "edges")
+    if not merged:
+        return left.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    labels = merged.pop().toDF("node", "label")
+    while merged:
+        later = labels.select(F.col("node").alias("into"), "label")
+        labels = merged.pop().join(later, "into", "left").select(F.col("src").alias("node"), F.coalesce("label", "into").alias("label"))
+    labels = written(labels, "labels")
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
 
 
 def pagerank(

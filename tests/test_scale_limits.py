@@ -19,6 +19,18 @@ def test_long_chain_is_one_component(spark):
     assert found.select("component").distinct().collect() == [(0,)]
 
 
+def test_components_read_their_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(node: int) -> int:
+        read.add(1)
+        return node
+
+    edges = spark.range(50).select(F.udf(counted, "long").asNondeterministic()("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert connected_components(edges, "a", "b").where("component = 0").count() == 51
+    assert read.value == 50
+
+
 def test_every_leg_of_a_long_path_counts(spark):
     edges = spark.range(12).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert shortest_legs(edges, "a", "b").where("origin = 0").agg(F.max("legs")).first()[0] == 12
