@@ -11,6 +11,10 @@ from contrail.operators.ranking import top_k
 from contrail.operators.runs import first_seen_origins, first_seen_run, island_runs
 from contrail.plans.flyers import home_country
 
+#: The legs of a passenger with more booking rows (a placeholder account) are ordered day by day.
+MANY_ROWS = 10_000
+
+
 def _top_runs(runs: DataFrame, limit: int | None) -> DataFrame:
     if limit is None:
         return runs
@@ -77,6 +81,28 @@ def passenger_legs(bookings: DataFrame) -> DataFrame:
     ).where(F.col("from").isNotNull() & F.col("to").isNotNull() & F.col("d").isNotNull())
 
 
+def usual_and_busy(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The booking rows of passengers with up to ``MANY_ROWS`` of them, dealt out by
+    passenger, and those of the others. These are few: one in ``MANY_ROWS`` rows at most."""
+    counts = bookings.where(F.col("passengerId").isNotNull()).groupBy("passengerId").agg(row_count().alias("_n"))
+    busy = F.broadcast(counts.where(F.col("_n") > MANY_ROWS).select("passengerId"))
+    usual = bookings.join(busy, "passengerId", "left_anti").repartition("passengerId")
+    return usual, bookings.join(busy, "passengerId", "left_semi")
+
+
+def ordered_legs(bookings: DataFrame) -> DataFrame:
+    """The legs of all passengers, each with its previous one as in ``legs_with_previous``."""
+    usual, busy = usual_and_busy(bookings)
+    return _with_previous(passenger_legs(usual)).unionByName(legs_with_previous(passenger_legs(busy)))
+
+
+def _with_previous(legs: DataFrame) -> DataFrame:
+    """``legs_with_previous`` by one window over a passenger's legs."""
+    line = Window.partitionBy("passengerId").orderBy("d", "flightId")
+    previous = {"prev_to": "to", "prev_d": "d", "prev_flight": "flightId"}
+    return legs.select("*", *[F.lag(column).over(line).alias(name) for name, column in previous.items()])
+
+
 def legs_with_previous(legs: DataFrame) -> DataFrame:
     """Each leg with the destination, date and flight of the passenger's previous leg
     (order: date, then flight id), or nulls for the first leg.
@@ -138,8 +164,17 @@ def number_in_order(flagged: DataFrame, flag: str, name: str) -> DataFrame:
 def passenger_trips(bookings: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Chains of legs where each leg departs from the previous arrival within
     ``max_gap_days`` days; numbered per passenger from 1."""
-    legs = legs_with_previous(passenger_legs(bookings))
-    starts = legs.withColumn(
+    usual, busy = usual_and_busy(bookings)
+    so_far = Window.partitionBy("passengerId").orderBy("d", "flightId").rowsBetween(Window.unboundedPreceding, 0)
+    starts = _trip_starts(_with_previous(passenger_legs(usual)), max_gap_days)
+    numbered = starts.withColumn("trip", F.sum("_start").over(so_far).cast("int"))
+    busy_starts = _trip_starts(legs_with_previous(passenger_legs(busy)), max_gap_days)
+    return _trip_rows(numbered).unionByName(_trip_rows(number_in_order(busy_starts, "_start", "trip")))
+
+
+def _trip_starts(legs: DataFrame, max_gap_days: int) -> DataFrame:
+    """``legs`` with ``_start``: 1 for the first leg of a trip, else 0."""
+    return legs.withColumn(
         "_start",
         F.when(
             F.col("prev_to").isNotNull()
@@ -148,7 +183,9 @@ def passenger_trips(bookings: DataFrame, max_gap_days: int = 7) -> DataFrame:
             0,
         ).otherwise(1),
     )
-    numbered = number_in_order(starts, "_start", "trip")
+
+
+def _trip_rows(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy("passengerId", "trip").agg(
         F.min("d").alias("start_date"),
         F.max("d").alias("end_date"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import connected_components, pagerank, shortest_legs
 from contrail.operators.runs import island_runs
+from contrail.plans.itineraries import ordered_legs, passenger_trips
 from contrail.plans.traffic import approx_route_passengers
 from contrail.sources.feed import parse_lines
 
@@ -69,3 +70,17 @@ def test_feed_lines_are_not_shuffled_for_their_headers(spark):
     )
     plan = parse_lines(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(file" not in plan
+
+
+def test_busy_passengers_have_the_same_trips(spark, monkeypatch):
+    codes = ["UK", "FR", "DE", "ES"]
+    rows = [(i % 3, i, codes[i % 4], codes[(i + 1 + i % 3) % 4], f"2017-01-{1 + i % 13:02d}", i) for i in range(90)]
+    table = spark.createDataFrame(rows, "passengerId long, flightId long, `from` string, `to` string, date string, seq long")
+
+    def results():
+        return [sorted(map(tuple, df.collect())) for df in (passenger_trips(table), ordered_legs(table).where("prev_to IS NOT NULL"))]
+
+    by_passenger = results()
+    monkeypatch.setattr("contrail.plans.itineraries.MANY_ROWS", 5)
+    assert results() == by_passenger
+    assert len(by_passenger[1]) == 87
