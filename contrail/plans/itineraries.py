@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.aggregates import row_count
 from contrail.functions.dates import readable_date
+from contrail.operators.lineage import written
 from contrail.operators.ranking import top_k
 from contrail.operators.runs import first_seen_origins, first_seen_run, island_runs
 from contrail.plans.flyers import home_country
@@ -208,10 +209,9 @@ def next_destination(bookings: DataFrame) -> DataFrame:
     transition model learned from all consecutive leg pairs (destination of
     one leg to destination of the next), ties to the smallest code. Where nobody
     flew on, the prediction and its support are null."""
-    legs = passenger_legs(bookings)
+    legs = written(ordered_legs(bookings).select("passengerId", "flightId", "d", "to", "prev_to"), "legs")
     transitions = (
-        legs_with_previous(legs)
-        .select(F.col("prev_to").alias("cur"), F.col("to").alias("nxt"))
+        legs.select(F.col("prev_to").alias("cur"), F.col("to").alias("nxt"))
         .where(F.col("cur").isNotNull())
         .groupBy("cur", "nxt")
         .agg(row_count().alias("n"))
