@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.lineage import written
-from contrail.plans.itineraries import legs_with_previous, passenger_legs
+from contrail.plans.itineraries import ordered_legs
 from contrail.plans.quality import flight_register
 
 # The account that group seats are booked on stands for many people.
@@ -40,7 +40,7 @@ def contact_chains(bookings: DataFrame, start: dt.date | None = None) -> DataFra
 def passenger_stays(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Stays of registered passengers: a leg into a country, and the next leg out of it."""
     registered = passengers.where(F.col("passengerId") != PLACEHOLDER).select("passengerId")
-    legs = legs_with_previous(passenger_legs(bookings)).where(F.col("prev_to") == F.col("from"))
+    legs = ordered_legs(bookings).where(F.col("prev_to") == F.col("from"))
     return legs.join(registered, "passengerId", "left_semi").select(
         "passengerId",
         F.col("prev_flight").alias("flightId"),
