@@ -38,8 +38,11 @@ def longest_run_itinerary(bookings: DataFrame, home: str = "UK", limit: int | No
 def longest_run_by_home(bookings: DataFrame) -> DataFrame:
     """``longest_run_itinerary`` with each passenger's own home (its most
     frequent departure code) and no limit."""
-    homes = home_country(bookings).select("passengerId", "home")
-    with_home = bookings.where(F.col("passengerId").isNotNull()).join(homes, "passengerId", "inner")
+    homes = written(home_country(bookings).select("passengerId", "home"), "homes")
+    # The rows of a busy passenger stay where they are: dealt out by passenger, one task would sort them all.
+    usual, busy = usual_and_busy(bookings)
+    busy_homes = homes.join(busy.select("passengerId").distinct(), "passengerId", "left_semi")
+    with_home = usual.join(homes, "passengerId").unionByName(busy.join(F.broadcast(busy_homes), "passengerId"))
     runs = island_runs(with_home, home_column="home")
     return homes.join(runs, "passengerId", "inner").select(
         "passengerId", "home", F.col("longestRun").alias("longest_run")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import connected_components, pagerank, shortest_legs
 from contrail.operators.runs import island_runs
-from contrail.plans.itineraries import ordered_legs, passenger_trips
+from contrail.plans.itineraries import longest_run_by_home, ordered_legs, passenger_trips
 from contrail.plans.traffic import approx_route_passengers
 from contrail.sources.feed import parse_lines
 
@@ -78,7 +78,8 @@ def test_busy_passengers_have_the_same_trips(spark, monkeypatch):
     table = spark.createDataFrame(rows, "passengerId long, flightId long, `from` string, `to` string, date string, seq long")
 
     def results():
-        return [sorted(map(tuple, df.collect())) for df in (passenger_trips(table), ordered_legs(table).where("prev_to IS NOT NULL"))]
+        reports = (passenger_trips(table), ordered_legs(table).where("prev_to IS NOT NULL"), longest_run_by_home(table))
+        return [sorted(map(tuple, df.collect())) for df in reports]
 
     by_passenger = results()
     monkeypatch.setattr("contrail.plans.itineraries.MANY_ROWS", 5)
