@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.edit_distance import near_texts
+from contrail.operators.edit_distance import candidates, near_texts
 from contrail.plans.encounters import contact_chains
 from contrail.plans.feed import ingest_feed_bookings
 from contrail.plans.register import name_misspellings, names_at_booking
@@ -64,6 +64,22 @@ def test_near_texts_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, found)) == sorted(p for p in pairs if p[2] < 3)
 
 
+def test_near_texts_of_every_length_meet_once(spark, monkeypatch):
+    monkeypatch.setattr("contrail.operators.edit_distance.SHORT", 6)
+    r = random.Random(5)
+    texts = {"".join(r.choices("ab", k=k)) for k in range(11) for _ in range(12)}
+    found = near_texts(spark.createDataFrame([(t,) for t in texts], "name string"), "name").collect()
+    pairs = [(a, b, edits(a, b)) for a in texts for b in texts if a < b]
+    assert sorted(map(tuple, found)) == sorted(p for p in pairs if p[2] < 3)
+
+
+def test_names_that_share_a_part_do_not_meet(spark):
+    r = random.Random(6)
+    names = {"maria " + "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(300)} | {"mario lopez", "maria lopes"}
+    met = candidates(spark.createDataFrame([(n,) for n in names], "name string"), "name").collect()
+    assert [set(pair) for pair in met] == [{"mario lopez", "maria lopes"}]
+
+
 def test_misspelt_names_of_one_passenger(spark):
     rows = [(1, "Ana ", "LOPEZ"), (1, "Anna", "Lopez"), (2, "ana", "lopez"), (3, "Zoé", None), (4, "Zoé", "A"), (None, "Ana", "Lope")]
     found = name_misspellings(spark.createDataFrame(rows, "passengerId long, firstName string, lastName string")).collect()
