@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.aggregates import row_count
 from contrail.functions.dates import readable_date
-from contrail.operators.lineage import RoundKeeper
+from contrail.operators.lineage import written
 from contrail.plans.cotravel import companion_summary
-from contrail.plans.flyers import home_country
+from contrail.plans.flyers import country_visits, home_country
 
 SEGMENT_FEATURES = ["log_bookings", "log_countries", "home_share", "log_companions"]
 
@@ -22,15 +22,9 @@ def passenger_features(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Per flying passenger: booking rows, distinct country codes touched,
     share of departures from its home code and its number of regular
     companions (pairs sharing more than 3 flights)."""
-    per = (
-        bookings.where(F.col("passengerId").isNotNull())
-        .groupBy("passengerId")
-        .agg(
-            row_count().alias("bookings"),
-            F.size(F.array_union(F.collect_set("from"), F.collect_set("to"))).alias("countries"),
-        )
-    )
-    homes = home_country(bookings).select("passengerId", F.col("share").alias("home_share"))
+    visits = written(country_visits(bookings), "country-visits")
+    per = visits.groupBy("passengerId").agg(F.sum("n").alias("bookings"), F.count("from").alias("countries"))
+    homes = home_country(bookings, visits).select("passengerId", F.col("share").alias("home_share"))
     comps = companion_summary(bookings, passengers).select("passengerId", "companions")
     return (
         per.join(homes, "passengerId", "left")
@@ -56,7 +50,7 @@ def passenger_segments(bookings: DataFrame, passengers: DataFrame, k: int = 4, s
         F.log1p("companions").alias("log_companions"),
     )
     # The features feed several passes (scaling, k-means rounds): compute once.
-    feats = RoundKeeper(bookings.sparkSession).keep(feats)
+    feats = written(feats, "passenger-features")
     vec = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
