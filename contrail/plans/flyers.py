@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.aggregates import row_count
+from contrail.functions.aggregates import row_count, spread
 from contrail.functions.dates import readable_date
 from contrail.functions.text import name_key
 from contrail.operators.ranking import top_k, top_k_per_group
@@ -62,12 +62,14 @@ def repeat_bookings(bookings: DataFrame, passengers: DataFrame, more_than: int =
     """Per registered passenger, the number of flights (null flight id one
     value) on which it holds more than ``more_than`` booking rows; zeros
     dropped; one row per register row; sorted by the count descending."""
-    per_flight = bookings.groupBy("passengerId", "flightId").agg(row_count().alias("n"))
+    known = bookings.select("passengerId", "flightId").where(F.col("passengerId").isNotNull())
     per_passenger = (
-        per_flight.where(F.col("passengerId").isNotNull())
+        spread(known, "passengerId", "flightId")
+        .groupBy("passengerId", "flightId")
+        .agg(row_count().alias("n"))
+        .where(F.col("n") > more_than)
         .groupBy("passengerId")
-        .agg(F.count_if(F.col("n") > more_than).cast("int").alias("numberOfFlightsTogether"))
-        .where(F.col("numberOfFlightsTogether") > 0)
+        .agg(row_count().cast("int").alias("numberOfFlightsTogether"))
     )
     joined = per_passenger.join(
         passengers.select("passengerId").where(F.col("passengerId").isNotNull()), "passengerId", "inner"
