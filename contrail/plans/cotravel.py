@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.aggregates import row_count
+from contrail.functions.aggregates import row_count, spread
 from contrail.functions.dates import readable_date
 from contrail.operators.lineage import written
 from contrail.operators.pairs import (
@@ -81,10 +81,13 @@ def approx_manifest_size_quantiles(
 def busiest_flights(bookings: DataFrame, k: int = 100) -> DataFrame:
     """The k flights with the most distinct passengers (ties by smaller id),
     with their row count, ranked 1..k."""
+    known = bookings.select("flightId", "passengerId").where(F.col("flightId").isNotNull())
     per = (
-        bookings.where(F.col("flightId").isNotNull())
+        spread(known, "flightId", "passengerId")
+        .groupBy("flightId", "passengerId")
+        .agg(row_count().alias("rows"))
         .groupBy("flightId")
-        .agg(F.count_distinct("passengerId").alias("passengers"), row_count().alias("rows"))
+        .agg(F.count("passengerId").alias("passengers"), F.sum("rows").alias("rows"))
     )
     return top_k(per, [F.desc("passengers"), F.asc("flightId")], k, rank="rank").select(
         "flightId", "passengers", "rows", "rank"

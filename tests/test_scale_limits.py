@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import connected_components, pagerank, shortest_legs
 from contrail.operators.runs import island_runs
+from contrail.plans.cotravel import busiest_flights
 from contrail.plans.flyers import repeat_bookings
 from contrail.plans.itineraries import longest_run_by_home, ordered_legs, passenger_trips
 from contrail.plans.traffic import approx_route_passengers
@@ -88,7 +89,7 @@ def test_busy_passengers_have_the_same_trips(spark, monkeypatch):
     assert len(by_passenger[1]) == 87
 
 
-@pytest.mark.parametrize("report", [lambda b: repeat_bookings(b, b.select("passengerId"), 1)])
+@pytest.mark.parametrize("report", [lambda b: repeat_bookings(b, b.select("passengerId"), 1), busiest_flights])
 def test_nearly_distinct_keys_are_counted_in_small_shares(spark, report):
     rows = spark.range(4000).select((F.col("id") % 40).alias("passengerId"), (F.col("id") % 1000).alias("flightId"))
     plan = report(rows)._jdf.queryExecution().executedPlan().toString()
