@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from contrail.operators.lineage import RoundKeeper
 
 SUMMARY_SCHEMA = "key bigint, count bigint, rows bigint"
+#: Min-hash values computed in one aggregation.
+HASHES_AT_ONCE = 80
 
 
 def _misra_gries(k: int, key: str):
@@ -73,11 +75,25 @@ def heavy_hitters(df: DataFrame, key: str, phi: float) -> DataFrame:
     )
 
 
-def minhash_signatures(memberships: DataFrame, member: str, item: str, hashes: int, seed: int = 7) -> DataFrame:
-    """``(member, sig)``: ``hashes`` min-hash values of each member's item set."""
-    mins = [F.min(F.xxhash64(F.lit(seed + i), F.col(item))).alias(f"_h{i}") for i in range(hashes)]
-    sig = memberships.groupBy(member).agg(*mins)
-    return sig.select(member, F.array(*[F.col(f"_h{i}") for i in range(hashes)]).alias("sig"))
+def minhash_buckets(
+    memberships: DataFrame, member: str, item: str, bands: int, rows: int, seed: int = 7
+) -> DataFrame:
+    """``(member, bucket)``, one row per band: a hash of the band and of the ``rows``
+    min-hash values that each member's item set has in it.
+
+    Spark compiles no aggregation of more than 100 columns, so the bands are dealt into
+    parts that are aggregated as groups of their own."""
+    parts = math.ceil(bands * rows / HASHES_AT_ONCE)
+    in_part = math.ceil(bands / parts)
+    dealt = memberships.select(member, item, F.explode(F.array(*[F.lit(i) for i in range(parts)])).alias("_part"))
+    first = F.col("_part") * in_part
+    mins = [F.min(F.xxhash64(first * rows + (seed + i), F.col(item))).alias(f"_h{i}") for i in range(in_part * rows)]
+    # One number, not band and hash: rows are sorted by it without comparing any further.
+    buckets = [F.xxhash64(first + j, *[f"_h{j * rows + i}" for i in range(rows)]) for j in range(in_part)]
+    signed = dealt.groupBy(member, "_part").agg(*mins)
+    return signed.select(member, first.alias("_first"), F.posexplode(F.array(*buckets)).alias("_at", "bucket")).where(
+        F.col("_first") + F.col("_at") < bands
+    ).select(member, "bucket")
 
 
 def minhash_candidates(
@@ -86,13 +102,7 @@ def minhash_candidates(
     """Distinct candidate pairs ``(a, b)`` with a < b that agree on all min-hash
     values of at least one band. A pair with Jaccard similarity J becomes a
     candidate with probability 1 - (1 - J^rows)^bands."""
-    sig = minhash_signatures(memberships, member, item, bands * rows, seed)
-    buckets = sig.select(
-        member,
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", j * rows + 1, rows)) for j in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    left = buckets.select(F.col(member).alias("a"), "band", "bucket")
-    right = buckets.select(F.col(member).alias("b"), "band", "bucket")
-    return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    buckets = minhash_buckets(memberships, member, item, bands, rows, seed)
+    left = buckets.select(F.col(member).alias("a"), "bucket")
+    right = buckets.select(F.col(member).alias("b"), "bucket")
+    return left.join(right, "bucket").where(F.col("a") < F.col("b")).select("a", "b").distinct()

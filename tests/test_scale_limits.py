@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import connected_components, pagerank, shortest_legs
 from contrail.operators.runs import island_runs
+from contrail.operators.sketches import minhash_candidates
 from contrail.plans.cotravel import busiest_flights
 from contrail.plans.flyers import repeat_bookings
 from contrail.plans.itineraries import longest_run_by_home, ordered_legs, passenger_trips
@@ -95,3 +96,14 @@ def test_nearly_distinct_keys_are_counted_in_small_shares(spark, report):
     plan = report(rows)._jdf.queryExecution().executedPlan().toString()
     # Adaptive execution leaves partitions of a given number as they are.
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_min_hashes_are_computed_in_compiled_code(spark):
+    rows = spark.range(100).select(F.col("id").alias("m"), F.explode(F.sequence(F.lit(0), F.lit(5))).alias("i"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = minhash_candidates(rows, "m", "i")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    steps = [line for line in plan.splitlines() if "HashAggregate(" in line]
+    assert steps and all("*(" in line for line in steps)
