@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.aggregates import row_count
 from contrail.functions.dates import readable_date
-from contrail.operators.lineage import written
+from contrail.operators.lineage import RoundKeeper, written
 from contrail.plans.cotravel import companion_summary
 from contrail.plans.flyers import country_visits, home_country
 
@@ -50,7 +50,8 @@ def passenger_segments(bookings: DataFrame, passengers: DataFrame, k: int = 4, s
         F.log1p("companions").alias("log_companions"),
     )
     # The features feed several passes (scaling, k-means rounds): compute once.
-    feats = written(feats, "passenger-features")
+    # In order of id, as k-means draws its first centres by position.
+    feats = RoundKeeper(bookings.sparkSession).keep(feats.sortWithinPartitions("passengerId"))
     vec = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
